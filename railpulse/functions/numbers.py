@@ -22,3 +22,8 @@ def operator_of_railway(col: Column) -> Column:
     return F.when(
         F.instr(col, "Railway:") > 0, F.substring_index(F.substring_index(col, "Railway:", -1), ".", 1)
     )
+
+
+def array_len(col: Column) -> Column:
+    """Number of elements; 0 for a null array (``size`` would give -1 or null depending on settings)."""
+    return F.when(col.isNull(), F.lit(0)).otherwise(F.size(col))

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Small katakana KE (U+30F6) and the large form it is often written as (U+30B1).
 SMALL_KE = "ヶ"
@@ -39,41 +40,37 @@ def to_decimal_number(col: Column) -> Column:
     return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
 
 
-def _normalize_name(value: str | None) -> str | None:
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKC", value)
-    text = "".join(ch for ch in text if not ch.isspace())
-    return text.replace(SMALL_KE, LARGE_KE)
-
-
-def _normalize_post(value: str | None) -> str | None:
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKC", value)
-    return "".join(ch for ch in text if not ch.isspace()).replace("-", "")
+def _vectorized(fold_kana: bool, drop_hyphens: bool):
+    """A pandas UDF that NFKC-normalizes text and removes white space, optionally folding small ヶ to ケ
+    and removing ASCII hyphens.
 
+    The function is built here, not at module level, so Spark ships it to Python workers by value and the
+    workers need no installed copy of this package.
+    """
 
-@F.pandas_udf("string")
-def _normalize_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(_normalize_name, na_action="ignore")
+    def normalize(values: pd.Series) -> pd.Series:
+        def one(value: str) -> str:
+            text = "".join(ch for ch in unicodedata.normalize("NFKC", value) if not ch.isspace())
+            if fold_kana:
+                text = text.replace(SMALL_KE, LARGE_KE)
+            if drop_hyphens:
+                text = text.replace("-", "")
+            return text
 
+        return values.map(one, na_action="ignore")
 
-@F.pandas_udf("string")
-def _normalize_post_udf(posts: pd.Series) -> pd.Series:
-    return posts.map(_normalize_post, na_action="ignore")
+    return F.pandas_udf(normalize, StringType())
 
 
 def normalize_name(col: Column) -> Column:
     """Comparable station name: Unicode NFKC, all white space removed, small ヶ written as large ケ.
 
-    Spark has no Unicode normalization expression, so this runs as an Arrow-batched pandas UDF. Apply it
-    to distinct names, not to every row, so the Python work stays proportional to the vocabulary.
+    Spark has no Unicode normalization expression, so this runs as an Arrow-batched pandas UDF.
     """
-    return _normalize_name_udf(col)
+    return _vectorized(fold_kana=True, drop_hyphens=False)(col)
 
 
 def normalize_post(col: Column) -> Column:
     """Comparable postal code: NFKC (full-width digits and hyphens become ASCII), white space and ASCII
     hyphens removed."""
-    return _normalize_post_udf(col)
+    return _vectorized(fold_kana=False, drop_hyphens=True)(col)

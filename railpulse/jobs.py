@@ -1,37 +1,150 @@
 """Jobs: each reads the raw tables of one source folder (``<folder>/<table>.parquet``) and runs one
 build, check, report or analysis, returning its result as a DataFrame.
 
-Jobs that must store tables write them below a fresh folder inside the session's shared checkpoint folder
-(``spark.checkpoint.dir``) and return what was written, read back from storage.
+Jobs that store tables write them below a fresh folder inside the session's shared checkpoint folder
+(``spark.checkpoint.dir``) and return what was stored, read back from storage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railpulse.plans import reports, tables
+from railpulse import schemas
+from railpulse.plans import census, merges, models, quality, reports, ridership, service, stations, tables, warehouse
+from railpulse.session import work_dir
+from railpulse.sources import store
 from railpulse.sources.raw import RawTables
+from railpulse.streaming import ingest
+
+RAW_TABLES = list(schemas.RAW)
+
+
+def _raw(spark: SparkSession, source_dir: str) -> RawTables:
+    return RawTables(spark, source_dir)
+
+
+def _inputs(raw: RawTables) -> dict[str, DataFrame]:
+    return {name: getattr(raw, name) for name in RAW_TABLES}
 
 
 def _stations(raw: RawTables) -> DataFrame:
     return tables.build_stations(raw.station_feed, raw.station_address, raw.postal_code)
 
 
+def _figures(raw: RawTables) -> DataFrame:
+    return ridership.latest_figures(raw.survey_feed)
+
+
+# Warehouse tables -------------------------------------------------------------------------------------
+def _store_and_read(spark: SparkSession, df: DataFrame, name: str, label: str) -> DataFrame:
+    folder = work_dir(spark, label)
+    warehouse.write_table(df, folder, name)
+    return store.read_warehouse_table(spark, folder, name)
+
+
+def build_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the stations table; returns the stored rows."""
+    return _store_and_read(spark, _stations(_raw(spark, source_dir)), "stations", "stations")
+
+
+def build_timetables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the timetables table; returns the stored rows."""
+    raw = _raw(spark, source_dir)
+    return _store_and_read(spark, tables.build_timetables(raw.timetable_feed), "timetables", "timetables")
+
+
+def build_population(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the population table; returns the stored rows."""
+    raw = _raw(spark, source_dir)
+    return _store_and_read(spark, tables.build_population(raw.census), "population", "population")
+
+
+def build_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the passengers table (a folder per year); returns the stored rows."""
+    raw = _raw(spark, source_dir)
+    return _store_and_read(spark, tables.build_passengers(raw.survey_feed), "passengers", "passengers")
+
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh: build, store and check the four tables; fails naming every empty table."""
+    raw = _raw(spark, source_dir)
+    return warehouse.build_warehouse(spark, _inputs(raw), work_dir(spark, "warehouse"))
+
+
+def _built_warehouse(spark: SparkSession, source_dir: str) -> str:
+    folder = work_dir(spark, "warehouse")
+    warehouse.build_warehouse(spark, _inputs(_raw(spark, source_dir)), folder, fail_on_error=False)
+    return folder
+
+
+def check_nonempty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The default checks (every stored table has rows) on a freshly built warehouse."""
+    folder = _built_warehouse(spark, source_dir)
+    return quality.as_table_checks(warehouse.check_stored(spark, folder))
+
+
+# Rules shipped with the warehouse beyond non-emptiness: row counts and value ranges.
+DEFAULT_RULES = [
+    quality.Rule("stations_nonempty", "stations", "SELECT COUNT(*) AS n FROM stations", "n", ">", 0),
+    quality.Rule("timetables_nonempty", "timetables", "SELECT COUNT(*) AS n FROM timetables", "n", ">", 0),
+    quality.Rule("population_nonempty", "population", "SELECT COUNT(*) AS n FROM population", "n", ">", 0),
+    quality.Rule("passengers_nonempty", "passengers", "SELECT COUNT(*) AS n FROM passengers", "n", ">", 0),
+    quality.Rule(
+        "no_negative_passengers", "passengers", "SELECT COUNT(*) AS n FROM passengers WHERE passengers < 0", "n", "=", 0
+    ),
+    quality.Rule(
+        "stations_have_area", "stations", "SELECT COUNT(*) AS n FROM stations WHERE area_code IS NULL", "n", "=", 0
+    ),
+    quality.Rule(
+        "survey_years_before_2030", "passengers", "SELECT max(year) AS y FROM passengers", "y", "<", 2030
+    ),
+    quality.Rule(
+        "population_has_total", "population", "SELECT max(population) AS p FROM population", "p", "!=", 0
+    ),
+]
+
+
+def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Evaluate the warehouse's declarative rules on a freshly built warehouse and report every outcome."""
+    folder = _built_warehouse(spark, source_dir)
+    return warehouse.check_stored(spark, folder, DEFAULT_RULES)
+
+
+def sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL over the stored tables: departures per railway and train type from the ``timetables`` view."""
+    folder = _built_warehouse(spark, source_dir)
+    return store.sql_over_warehouse(
+        spark,
+        folder,
+        "SELECT railway, train_type, COUNT(*) AS departures FROM timetables GROUP BY railway, train_type",
+    )
+
+
+def passengers_of_year(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
+    """One year's stored passengers rows, read from that year's folder only."""
+    raw = _raw(spark, source_dir)
+    folder = work_dir(spark, "passengers")
+    warehouse.write_table(tables.build_passengers(raw.survey_feed), folder, "passengers")
+    return warehouse.passengers_of_year(spark, folder, year)
+
+
+# Area reports ----------------------------------------------------------------------------------------
 def top_areas_by_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten census areas by stations-table rows."""
-    raw = RawTables(spark, source_dir)
+    raw = _raw(spark, source_dir)
     return reports.top_areas_by_stations(tables.build_population(raw.census), _stations(raw), k=10)
 
 
 def top_areas_by_distinct_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten census areas by distinct stations."""
-    raw = RawTables(spark, source_dir)
+    raw = _raw(spark, source_dir)
     return reports.top_areas_by_distinct_stations(tables.build_population(raw.census), _stations(raw), k=10)
 
 
 def day_night_gap_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
     """2021 passengers over the stations rows of the ten areas with the largest day/night gap."""
-    raw = RawTables(spark, source_dir)
+    raw = _raw(spark, source_dir)
     return reports.day_night_gap_ridership(
         tables.build_population(raw.census), _stations(raw), tables.build_passengers(raw.survey_feed), 2021, 10
     )
@@ -39,21 +152,344 @@ def day_night_gap_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def day_night_gap_municipalities(spark: SparkSession, source_dir: str) -> DataFrame:
     """As day_night_gap_ridership, among municipalities only."""
-    raw = RawTables(spark, source_dir)
-    census = raw.census
+    raw = _raw(spark, source_dir)
+    c = raw.census
     return reports.day_night_gap_municipalities(
-        census, tables.build_population(census), _stations(raw), tables.build_passengers(raw.survey_feed), 2021, 10
+        c, tables.build_population(c), _stations(raw), tables.build_passengers(raw.survey_feed), 2021, 10
+    )
+
+
+def day_night_gap_ridership_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gap-ranked areas with each survey's current 2021 figure counted once per area."""
+    raw = _raw(spark, source_dir)
+    return reports.day_night_gap_ridership_dedup(
+        tables.build_population(raw.census), _stations(raw), _figures(raw), 2021, 10
     )
 
 
 def station_density_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct stations per municipality and per 100,000 residents."""
-    raw = RawTables(spark, source_dir)
-    census = raw.census
-    return reports.station_density_by_area(census, tables.build_population(census), _stations(raw))
+    raw = _raw(spark, source_dir)
+    c = raw.census
+    return reports.station_density_by_area(c, tables.build_population(c), _stations(raw))
 
 
 def approx_distinct_stations_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct stations per census area."""
-    raw = RawTables(spark, source_dir)
+    raw = _raw(spark, source_dir)
     return reports.approx_distinct_stations_by_area(tables.build_population(raw.census), _stations(raw))
+
+
+# Census ----------------------------------------------------------------------------------------------
+def daytime_ratio_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census.daytime_ratio_by_area(_raw(spark, source_dir).census)
+
+
+def census_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census.census_long(_raw(spark, source_dir).census)
+
+
+def census_population_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census.census_population_trend(_raw(spark, source_dir).census)
+
+
+def census_subtotal_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return census.census_subtotal_reconciliation(_raw(spark, source_dir).census)
+
+
+# Stations --------------------------------------------------------------------------------------------
+def current_station_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.current_station_records(_raw(spark, source_dir).station_feed)
+
+
+def transfer_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.transfer_stations(_raw(spark, source_dir).station_feed)
+
+
+def station_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.station_groups(_raw(spark, source_dir).station_feed)
+
+
+def stations_per_railway(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.stations_per_railway(_raw(spark, source_dir).station_feed)
+
+
+def postal_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.postal_code_conflicts(_raw(spark, source_dir).postal_code)
+
+
+def area_centroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.area_centroids(raw.station_feed, raw.station_address, raw.postal_code)
+
+
+def lost_stations_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.lost_stations_report(raw.station_feed, raw.station_address, raw.postal_code)
+
+
+def station_area_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.station_area_resolution(raw.station_feed, raw.station_address, raw.postal_code)
+
+
+def unmatched_station_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.unmatched_station_names(raw.station_feed, raw.station_address)
+
+
+def normalized_name_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.normalized_name_match(raw.station_feed, raw.station_address, raw.postal_code)
+
+
+def closed_stations_in_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.closed_stations_in_feed(raw.station_feed, raw.station_address)
+
+
+def stations_without_timetables(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return stations.stations_without_timetables(raw.station_feed, raw.timetable_feed)
+
+
+def nearest_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.nearest_stations(_raw(spark, source_dir).station_address, k=3)
+
+
+def station_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stations.station_clusters(_raw(spark, source_dir).station_address)
+
+
+# Timetable service -----------------------------------------------------------------------------------
+def timetable_latest_issue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.timetable_latest_issue(_raw(spark, source_dir).timetable_feed)
+
+
+def departures_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.departures_per_hour(_raw(spark, source_dir).timetable_feed)
+
+
+def first_last_departure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.first_last_departure(_raw(spark, source_dir).timetable_feed)
+
+
+def headway_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.headway_stats(_raw(spark, source_dir).timetable_feed)
+
+
+def headway_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.headway_quantiles_approx(_raw(spark, source_dir).timetable_feed)
+
+
+def peak_hour_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.peak_hour_service(_raw(spark, source_dir).timetable_feed)
+
+
+def train_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.train_type_mix(_raw(spark, source_dir).timetable_feed)
+
+
+def express_stop_stations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.express_stop_stations(_raw(spark, source_dir).timetable_feed)
+
+
+def railway_service_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.railway_service_summary(_raw(spark, source_dir).timetable_feed)
+
+
+def late_night_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.late_night_service(_raw(spark, source_dir).timetable_feed)
+
+
+def departures_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.departures_by_calendar(_raw(spark, source_dir).timetable_feed)
+
+
+def departures_per_area_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return service.departures_per_area_hour(raw.timetable_feed, _stations(raw))
+
+
+def timetable_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.timetable_changes(_raw(spark, source_dir).timetable_feed)
+
+
+def sample_timetables_by_railway(spark: SparkSession, source_dir: str) -> DataFrame:
+    return service.sample_timetables_by_railway(_raw(spark, source_dir).timetable_feed, fraction=0.1, seed=42)
+
+
+# Ridership -------------------------------------------------------------------------------------------
+def passengers_latest_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.passengers_latest_figures(_raw(spark, source_dir).survey_feed)
+
+
+def ridership_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return ridership.ridership_by_area_year(_figures(raw), _stations(raw))
+
+
+def ridership_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.ridership_yoy_change(_figures(_raw(spark, source_dir)))
+
+
+def ridership_pandemic_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.ridership_pandemic_drop(_figures(_raw(spark, source_dir)))
+
+
+def top_stations_by_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.top_stations_by_ridership(_figures(_raw(spark, source_dir)), k=10)
+
+
+def ridership_rank_within_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return ridership.ridership_rank_within_area(_figures(raw), _stations(raw), 2021)
+
+
+def ridership_per_resident(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    c = raw.census
+    by_area = ridership.ridership_by_area_year(_figures(raw), _stations(raw))
+    return ridership.ridership_per_resident(c, tables.build_population(c), by_area, 2021)
+
+
+def ridership_per_departure(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return ridership.ridership_per_departure(_figures(raw), raw.station_feed, raw.timetable_feed, 2021)
+
+
+def ridership_rollup_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return ridership.ridership_rollup_by_group(ridership.ridership_by_area_year(_figures(raw), _stations(raw)), 2021)
+
+
+def ridership_cube_operator_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.ridership_cube_operator_year(_figures(_raw(spark, source_dir)))
+
+
+def ridership_outlier_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ridership.ridership_outlier_years(_figures(_raw(spark, source_dir)))
+
+
+def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train, store and apply the 2021 ridership model."""
+    raw = _raw(spark, source_dir)
+    return models.ridership_forecast(spark, raw.survey_feed, work_dir(spark, "forecast-model"))
+
+
+def ridership_service_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regress 2021 station ridership on weekday departures and area population."""
+    raw = _raw(spark, source_dir)
+    c = raw.census
+    features = models.service_features(
+        _figures(raw), raw.station_feed, raw.timetable_feed, _stations(raw), tables.build_population(c)
+    )
+    return models.ridership_service_model(features, work_dir(spark, "service-model"))
+
+
+# Quality ---------------------------------------------------------------------------------------------
+def quarantine_bad_departures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store good departures as the timetables table and bad ones in a quarantine; returns the quarantine."""
+    raw = _raw(spark, source_dir)
+    good, bad = quality.split_departures(raw.timetable_feed)
+    folder = work_dir(spark, "departures")
+    warehouse.write_table(good, folder, "timetables")
+    store.overwrite_table(bad, f"{folder}/timetables_quarantine")
+    return spark.read.parquet(f"{folder}/timetables_quarantine")
+
+
+def _validated(spark: SparkSession, valid: DataFrame, failing: DataFrame, label: str) -> DataFrame:
+    folder = work_dir(spark, label)
+    store.overwrite_table(valid, f"{folder}/valid")
+    store.overwrite_table(failing, f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def validate_station_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    valid, failing = quality.validate_station_feed(_raw(spark, source_dir).station_feed)
+    return _validated(spark, valid, failing, "station-feed")
+
+
+def validate_survey_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    valid, failing = quality.validate_survey_feed(_raw(spark, source_dir).survey_feed)
+    return _validated(spark, valid, failing, "survey-feed")
+
+
+def validate_address_postal(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return quality.validate_address_postal(raw.station_address, raw.postal_code)
+
+
+def feed_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.feed_profile(_inputs(_raw(spark, source_dir)))
+
+
+def duplicate_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return quality.duplicate_record_report(
+        {"station_feed": raw.station_feed, "timetable_feed": raw.timetable_feed, "survey_feed": raw.survey_feed}
+    )
+
+
+def survey_reference_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return quality.survey_reference_integrity(raw.station_feed, raw.survey_feed)
+
+
+def timetable_station_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return quality.timetable_station_integrity(raw.timetable_feed, raw.station_feed)
+
+
+# Incremental maintenance -----------------------------------------------------------------------------
+def merge_station_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the delivered station records into a new station dimension store; returns the dimension."""
+    versions = merges.station_version_store(spark, work_dir(spark, "station-versions"))
+    merges.merge_station_versions(versions, _raw(spark, source_dir).station_feed)
+    return merges.station_dimension(versions.current())
+
+
+def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the type-2 station history; returns the stored history."""
+    folder = work_dir(spark, "station-history")
+    store.overwrite_table(merges.station_history(_raw(spark, source_dir).station_feed), folder)
+    return spark.read.parquet(folder)
+
+
+# Streaming -------------------------------------------------------------------------------------------
+def stream_timetable_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the timetable feed into the timetables table until caught up; returns the table."""
+    folder = work_dir(spark, "stream-timetables")
+    stream = ingest.read_feed_stream(spark, "timetable_feed", source_dir, "timetable_feed.parquet")
+    ingest.ingest_timetables(stream, f"{folder}/timetables", f"{folder}/_checkpoint")
+    return store.read_table(spark, f"{folder}/timetables", schemas.TIMETABLES)
+
+
+def stream_passengers_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the survey feed into the passengers table (stored by year) until caught up."""
+    folder = work_dir(spark, "stream-passengers")
+    stream = ingest.read_feed_stream(spark, "survey_feed", source_dir, "survey_feed.parquet")
+    ingest.ingest_passengers(stream, f"{folder}/passengers", f"{folder}/_checkpoint")
+    return store.read_table(spark, f"{folder}/passengers", schemas.PASSENGERS)
+
+
+def stream_latest_timetables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the current version of every timetable from the streamed feed; returns it."""
+    folder = work_dir(spark, "stream-latest")
+    table = store.SnapshotTable(spark, f"{folder}/current", schemas.TIMETABLE_FEED)
+    stream = ingest.read_feed_stream(spark, "timetable_feed", source_dir, "timetable_feed.parquet")
+    ingest.maintain_latest_timetables(stream, table, f"{folder}/_checkpoint")
+    return ingest.latest_timetables_view(table)
+
+
+def stream_feed_updates_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly update counts of the three feeds read as streams; returns the maintained counts."""
+    folder = work_dir(spark, "stream-updates")
+    table = store.SnapshotTable(spark, f"{folder}/counts", spark.createDataFrame([], ingest.UPDATE_COUNT_SCHEMA).schema)
+    events = ingest.feed_update_events(
+        ingest.read_feed_stream(spark, "station_feed", source_dir, "station_feed.parquet"),
+        ingest.read_feed_stream(spark, "timetable_feed", source_dir, "timetable_feed.parquet"),
+        ingest.read_feed_stream(spark, "survey_feed", source_dir, "survey_feed.parquet"),
+    )
+    ingest.count_feed_updates_hourly(events, table, f"{folder}/_checkpoint")
+    return table.current()
