@@ -110,3 +110,39 @@ def station_history(station_feed: DataFrame) -> DataFrame:
         F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+STATION_DIMENSION_SQL = """
+WITH v AS (SELECT same_as, count(DISTINCT (uri, updated_at)) AS versions, min(updated_at) AS first_seen
+           FROM station_feed GROUP BY same_as),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY same_as ORDER BY updated_at DESC, uri DESC) AS rk
+                       FROM station_feed) WHERE rk = 1)
+SELECT cur.same_as AS station_id, cur.title, cur.station_code, cur.passenger_survey, cur.updated_at, v.first_seen,
+       CAST(v.versions AS BIGINT) AS versions
+FROM cur JOIN v ON v.same_as = cur.same_as
+"""
+
+STATION_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT same_as, uri, updated_at, title, station_code, railway, passenger_survey FROM station_feed),
+o AS (
+  SELECT *, row_number() OVER w AS rn, lag(title) OVER w AS pt, lag(station_code) OVER w AS pc,
+         lag(railway) OVER w AS pr, lag(passenger_survey) OVER w AS ps
+  FROM d WINDOW w AS (PARTITION BY same_as ORDER BY updated_at, uri)),
+k AS (
+  SELECT * FROM o WHERE rn = 1 OR NOT (title IS NOT DISTINCT FROM pt AND station_code IS NOT DISTINCT FROM pc
+                                       AND railway IS NOT DISTINCT FROM pr AND passenger_survey IS NOT DISTINCT FROM ps))
+SELECT same_as AS station_id, uri, title, station_code, passenger_survey, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY same_as ORDER BY updated_at, uri) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY same_as ORDER BY updated_at, uri) IS NULL AS is_current
+FROM k
+"""
+
+CURRENT_DEPARTURES_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY same_as ORDER BY issued_on DESC, updated_at DESC, uri DESC) AS rk
+                 FROM timetable_feed) WHERE rk = 1)
+SELECT same_as AS timetable_id, CAST(pos AS INTEGER) AS seq_no, uri AS id, station, d.departure_time AS departure_time,
+       d.train_type AS train_type
+FROM (SELECT same_as, uri, station, unnest(departures) AS d, unnest(range(1, coalesce(len(departures), 0) + 1)) AS pos FROM cur)
+"""

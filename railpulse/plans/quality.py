@@ -285,3 +285,104 @@ def timetable_station_integrity(timetable_feed: DataFrame, station_feed: DataFra
     per_station = timetable_feed.groupBy("station").agg(F.count(F.lit(1)).alias("timetable_rows"))
     known = station_feed.select(F.col("same_as").alias("station")).distinct()
     return per_station.join(known, "station", "left_anti")
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+# White space as Java's Unicode-aware \s (what the Spark validator trims), spelled out for RE2.
+_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+VALIDATE_STATION_FEED_SQL = f"""
+WITH c AS (
+  SELECT uri, same_as, updated_at, title, regexp_replace(title, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS trimmed,
+         station_code, passenger_survey FROM station_feed),
+r AS (
+  SELECT uri, same_as, updated_at,
+         list_filter([
+           CASE WHEN title IS NULL OR trimmed = '' THEN 'no_title' END,
+           CASE WHEN NOT (title IS NULL OR trimmed = '') AND trimmed <> title THEN 'title_space' END,
+           CASE WHEN NOT coalesce(regexp_full_match(station_code, '[A-Z][0-9]{{2}}|[A-Z]-[0-9]{{2}}'), false) THEN 'bad_code' END,
+           CASE WHEN coalesce(len(passenger_survey), 0) = 0 THEN 'no_survey' END], lambda x: x IS NOT NULL) AS reasons
+  FROM c)
+SELECT uri, same_as, updated_at, reasons FROM r WHERE len(reasons) > 0
+"""
+
+VALIDATE_SURVEY_FEED_SQL = """
+WITH r AS (
+  SELECT uri, same_as, updated_at,
+         list_filter([
+           CASE WHEN coalesce(len(surveys), 0) = 0 THEN 'no_figures' END,
+           CASE WHEN coalesce(len(list_filter(surveys, lambda x: x IS NULL OR x.survey_year IS NULL OR x.passenger_journeys IS NULL)), 0) > 0
+                THEN 'null_figure' END,
+           CASE WHEN coalesce(len(list_filter(list_transform(surveys, lambda x: x.survey_year), lambda y: y IS NOT NULL)), 0)
+                     > coalesce(len(list_distinct(list_filter(list_transform(surveys, lambda x: x.survey_year), lambda y: y IS NOT NULL))), 0)
+                THEN 'repeated_year' END,
+           CASE WHEN coalesce(len(list_filter(surveys, lambda x: x.passenger_journeys < 0)), 0) > 0 THEN 'negative' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM survey_feed)
+SELECT uri, same_as, updated_at, reasons FROM r WHERE len(reasons) > 0
+"""
+
+VALIDATE_ADDRESS_POSTAL_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'station_address' AS source, station_cd AS row_key, 'bad_post' AS reason FROM station_address
+  WHERE post IS NULL OR NOT regexp_full_match(replace(post, '-', ''), '[0-9]{7}')
+  UNION ALL
+  SELECT 'postal_code', zip_code, 'bad_zip' FROM postal_code WHERE NOT coalesce(regexp_full_match(zip_code, '[0-9]{7}'), false)
+  UNION ALL
+  SELECT 'postal_code', zip_code, 'bad_area' FROM postal_code WHERE NOT coalesce(regexp_full_match(area_code, '[0-9]{5}'), false)
+  UNION ALL
+  SELECT 'postal_code', zip_code, 'zip_conflict' FROM postal_code GROUP BY zip_code HAVING count(DISTINCT area_code) >= 2)
+"""
+
+QUARANTINE_BAD_DEPARTURES_SQL = """
+SELECT id, timetable_id, station, departure_time,
+       CASE WHEN departure_time IS NULL THEN 'missing_time' ELSE 'bad_time' END AS reason
+FROM (SELECT uri AS id, same_as AS timetable_id, station, d.departure_time AS departure_time
+      FROM (SELECT uri, same_as, station, unnest(departures) AS d FROM timetable_feed))
+WHERE NOT coalesce(regexp_full_match(departure_time, '([0-9]|[01][0-9]|2[0-9]):[0-5][0-9]'), false)
+"""
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS nulls, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values "
+        f"FROM {table}"
+        for c in columns
+    )
+
+
+def _duplicates_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(sum(copies) AS BIGINT) AS row_count, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS exact_copies,
+       CAST((SELECT count(*) FROM (SELECT uri FROM (SELECT DISTINCT * FROM {table}) GROUP BY uri HAVING count(*) >= 2)) AS BIGINT) AS repeated_ids,
+       CAST(count(*) - count(DISTINCT uri) AS BIGINT) AS extra_versions
+FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL)"""
+
+
+def _feed_profile_sql() -> str:
+    from railpulse import schemas
+
+    return " UNION ALL ".join(_profile_sql(name, s.fieldNames()) for name, s in schemas.RAW.items())
+
+
+FEED_PROFILE_SQL = _feed_profile_sql()
+
+DUPLICATE_RECORD_REPORT_SQL = " UNION ALL ".join(
+    _duplicates_sql(t) for t in ("station_feed", "timetable_feed", "survey_feed")
+)
+
+SURVEY_REFERENCE_INTEGRITY_SQL = """
+WITH r AS (SELECT DISTINCT s AS survey_id FROM (SELECT unnest(passenger_survey) AS s FROM station_feed) WHERE s IS NOT NULL),
+v AS (SELECT DISTINCT same_as AS survey_id FROM survey_feed)
+SELECT survey_id, 'missing_survey' AS status FROM r WHERE survey_id NOT IN (SELECT survey_id FROM v)
+UNION ALL
+SELECT survey_id, 'unreferenced' FROM v WHERE survey_id NOT IN (SELECT survey_id FROM r)
+"""
+
+TIMETABLE_STATION_INTEGRITY_SQL = """
+SELECT station, CAST(count(*) AS BIGINT) AS timetable_rows FROM timetable_feed
+WHERE station NOT IN (SELECT same_as FROM station_feed)
+GROUP BY station
+"""

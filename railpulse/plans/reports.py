@@ -220,3 +220,22 @@ FROM population p LEFT JOIN stations s ON s.area_code = p.area_code
 WHERE p.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
 GROUP BY p.area_code, p.area_name, p.population
 """
+
+
+def _gap_dedup_sql() -> str:
+    from railpulse.plans.ridership import LATEST_FIGURES_SQL
+
+    return f"""{_WITH_TABLES},
+figures AS ({LATEST_FIGURES_SQL}),
+chosen AS (
+  SELECT area_code, area_name, daytime_population - population AS population_diff
+  FROM population ORDER BY population_diff DESC NULLS LAST, area_code LIMIT 10),
+sv AS (SELECT DISTINCT c.area_code, s.survey_id FROM chosen c JOIN stations s ON s.area_code = c.area_code)
+SELECT c.area_code, c.area_name, c.population_diff, CAST(sum(f.passengers) AS BIGINT) AS total_passengers
+FROM chosen c JOIN sv ON sv.area_code = c.area_code JOIN figures f ON f.survey_id = sv.survey_id AND f.year = 2021
+GROUP BY c.area_code, c.area_name, c.population_diff
+ORDER BY c.population_diff DESC, c.area_code
+"""
+
+
+DAY_NIGHT_GAP_RIDERSHIP_DEDUP_SQL = _gap_dedup_sql()

@@ -315,3 +315,17 @@ SELECT d.survey_id, d.year, d.passengers, CAST(d.median AS DOUBLE) AS median, CA
 FROM d JOIN mad ON mad.survey_id = d.survey_id
 WHERE mad.mad > 0 AND d.dev > 3 * mad.mad
 """
+
+RIDERSHIP_PER_DEPARTURE_SQL = f"""{service._ELEMS},
+figures AS ({LATEST_FIGURES_SQL}),
+wd AS (SELECT station, count(*) AS n FROM valid WHERE calendar = '{service.WEEKDAY}' GROUP BY station),
+ss AS (SELECT DISTINCT same_as AS station, s AS survey_id
+       FROM (SELECT same_as, unnest(passenger_survey) AS s FROM station_feed) WHERE s IS NOT NULL),
+per AS (SELECT ss.survey_id, count(*) AS stations, coalesce(sum(wd.n), 0) AS deps
+        FROM ss LEFT JOIN wd ON wd.station = ss.station GROUP BY ss.survey_id)
+SELECT f.survey_id, f.passengers, CAST(coalesce(per.stations, 0) AS BIGINT) AS stations,
+       CAST(coalesce(per.deps, 0) AS BIGINT) AS weekday_departures,
+       CASE WHEN coalesce(per.deps, 0) <> 0 THEN f.passengers / per.deps::DOUBLE END AS per_departure
+FROM figures f LEFT JOIN per ON per.survey_id = f.survey_id
+WHERE f.year = 2021 AND f.passengers IS NOT NULL
+"""

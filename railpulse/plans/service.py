@@ -375,7 +375,7 @@ FROM per
 EXPRESS_STOP_STATIONS_SQL = f"""{_CUR}
 SELECT station, railway, calendar,
        CAST(sum(len(list_filter(coalesce(departures, []),
-            x -> x.train_type IS NOT NULL AND NOT ends_with(x.train_type, '.Local')))) AS BIGINT) AS non_local_departures,
+            lambda x: x.train_type IS NOT NULL AND NOT ends_with(x.train_type, '.Local')))) AS BIGINT) AS non_local_departures,
        CAST(sum(coalesce(len(departures), 0)) AS BIGINT) AS departures
 FROM cur GROUP BY ALL HAVING non_local_departures > 0
 """
@@ -420,3 +420,19 @@ SELECT pairs.same_as AS timetable_id, pairs.uri, pairs.issued_on, pairs.updated_
        CAST(coalesce(agg.added, 0) AS BIGINT) AS added, CAST(coalesce(agg.removed, 0) AS BIGINT) AS removed
 FROM pairs LEFT JOIN agg ON agg.uri = pairs.uri
 """
+
+
+def _departures_per_area_hour_sql() -> str:
+    from railpulse.plans.tables import STATIONS_SQL
+
+    return f"""{_ELEMS},
+stations AS ({STATIONS_SQL}),
+areas AS (SELECT DISTINCT station_id AS station, area_code FROM stations)
+SELECT a.area_code, CAST(v.wh % 24 AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS departures
+FROM valid v JOIN areas a ON a.station = v.station
+WHERE v.calendar = '{WEEKDAY}'
+GROUP BY ALL
+"""
+
+
+DEPARTURES_PER_AREA_HOUR_SQL = _departures_per_area_hour_sql()

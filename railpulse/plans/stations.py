@@ -271,3 +271,128 @@ def station_clusters(station_address: DataFrame, k: int = 20, seed: int = 7) ->
         F.sqrt(F.pow(F.col("x") - F.col("cx"), 2) + F.pow(F.col("y") - F.col("cy"), 2)).alias("distance_km"),
         "district_size",
     )
+
+
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+_DEC = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
+
+CURRENT_STATION_RECORDS_SQL = """
+SELECT uri, same_as, title, railway, operator, station_code, passenger_survey, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY same_as ORDER BY updated_at DESC, uri DESC) AS rk FROM station_feed)
+WHERE rk = 1
+"""
+
+TRANSFER_STATIONS_SQL = """
+SELECT title AS station_name, CAST(count(DISTINCT railway) AS BIGINT) AS railways,
+       CAST(count(DISTINCT operator) AS BIGINT) AS operators, list_sort(list(DISTINCT same_as)) AS station_ids
+FROM station_feed WHERE title IS NOT NULL
+GROUP BY title HAVING count(DISTINCT railway) >= 2
+"""
+
+STATION_GROUPS_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT same_as, 't:' || title AS attr FROM station_feed WHERE title IS NOT NULL
+  UNION
+  SELECT DISTINCT same_as, 's:' || s FROM (SELECT same_as, unnest(passenger_survey) AS s FROM station_feed) WHERE s IS NOT NULL),
+e AS (SELECT DISTINCT a.same_as AS src, b.same_as AS dst FROM m a JOIN m b ON a.attr = b.attr),
+reach(node, label) AS (
+  SELECT DISTINCT same_as, same_as FROM station_feed
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN e ON e.src = r.node),
+comp AS (SELECT node, min(label) AS group_id FROM reach GROUP BY node)
+SELECT node AS station_id, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size FROM comp
+"""
+
+STATIONS_PER_RAILWAY_SQL = """
+SELECT railway, operator, CAST(count(DISTINCT same_as) AS BIGINT) AS stations,
+       CAST(count(DISTINCT CASE WHEN coalesce(len(passenger_survey), 0) > 0 THEN same_as END) AS BIGINT) AS with_survey
+FROM station_feed GROUP BY ALL
+"""
+
+POSTAL_CODE_CONFLICTS_SQL = """
+SELECT zip_code, list_sort(list(DISTINCT area_code) FILTER (WHERE area_code IS NOT NULL)) AS area_codes,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM postal_code GROUP BY zip_code HAVING count(DISTINCT area_code) >= 2
+"""
+
+AREA_CENTROIDS_SQL = f"""
+WITH t AS (SELECT DISTINCT title FROM station_feed WHERE title IS NOT NULL AND len(passenger_survey) > 0),
+loc AS (
+  SELECT DISTINCT a.station_cd, p.area_code FROM station_address a
+  JOIN postal_code p ON replace(a.post, '-', '') = p.zip_code
+  WHERE a.station_name IN (SELECT title FROM t)),
+c AS (
+  SELECT station_cd,
+         CASE WHEN regexp_full_match(lon, '{_DEC}') THEN TRY_CAST(lon AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(lat, '{_DEC}') THEN TRY_CAST(lat AS DOUBLE) END AS lat
+  FROM station_address)
+SELECT loc.area_code, CAST(count(*) AS BIGINT) AS address_rows, avg(c.lon) AS lon, avg(c.lat) AS lat
+FROM loc JOIN c ON c.station_cd = loc.station_cd
+WHERE c.lon IS NOT NULL AND c.lat IS NOT NULL
+GROUP BY loc.area_code
+"""
+
+LOST_STATIONS_REPORT_SQL = """
+WITH names_addr AS (SELECT DISTINCT station_name FROM station_address WHERE station_name IS NOT NULL),
+names_postal AS (
+  SELECT DISTINCT a.station_name FROM station_address a JOIN postal_code p ON replace(a.post, '-', '') = p.zip_code),
+r AS (
+  SELECT f.same_as, f.title, coalesce(len(f.passenger_survey), 0) > 0 AS has_survey,
+         coalesce(f.title IN (SELECT station_name FROM names_addr), false) AS addr,
+         coalesce(f.title IN (SELECT station_name FROM names_postal), false) AS postal
+  FROM station_feed f),
+per AS (
+  SELECT same_as, bool_or(title IS NOT NULL) AS any_title, bool_or(addr) AS any_addr, bool_or(postal) AS any_postal,
+         bool_or(postal AND has_survey) AS produced
+  FROM r GROUP BY same_as)
+SELECT same_as AS station_id,
+       CASE WHEN NOT any_title THEN 'no_title' WHEN NOT any_addr THEN 'no_address'
+            WHEN NOT any_postal THEN 'no_postal' ELSE 'no_survey' END AS reason
+FROM per WHERE NOT produced
+"""
+
+STATION_AREA_RESOLUTION_SQL = """
+SELECT f.same_as AS station_id, p.area_code, CAST(count(DISTINCT a.station_cd) AS BIGINT) AS n_address_rows
+FROM (SELECT DISTINCT same_as, title FROM station_feed WHERE title IS NOT NULL) f
+JOIN station_address a ON a.station_name = f.title
+JOIN postal_code p ON replace(a.post, '-', '') = p.zip_code
+GROUP BY ALL
+"""
+
+CLOSED_STATIONS_IN_FEED_SQL = """
+WITH m AS (
+  SELECT DISTINCT f.same_as, a.station_cd, a.e_status, a.close_ymd
+  FROM (SELECT DISTINCT same_as, title FROM station_feed WHERE title IS NOT NULL) f
+  JOIN station_address a ON a.station_name = f.title)
+SELECT same_as AS station_id, CAST(count(DISTINCT station_cd) AS BIGINT) AS matched_rows,
+       CAST(count(DISTINCT station_cd) FILTER (WHERE e_status = '2') AS BIGINT) AS closed_rows,
+       max(close_ymd) FILTER (WHERE e_status = '2') AS last_close
+FROM m GROUP BY same_as HAVING count(DISTINCT station_cd) FILTER (WHERE e_status = '2') > 0
+"""
+
+STATIONS_WITHOUT_TIMETABLES_SQL = f"""
+SELECT same_as AS station_id, railway FROM ({CURRENT_STATION_RECORDS_SQL})
+WHERE same_as NOT IN (SELECT station FROM timetable_feed WHERE station IS NOT NULL)
+"""
+
+NEAREST_STATIONS_SQL = f"""
+WITH raw AS (
+  SELECT station_g_cd, station_cd,
+         CASE WHEN regexp_full_match(lon, '{_DEC}') THEN TRY_CAST(lon AS DOUBLE) END AS lon,
+         CASE WHEN regexp_full_match(lat, '{_DEC}') THEN TRY_CAST(lat AS DOUBLE) END AS lat
+  FROM station_address WHERE pref_cd = '71'),
+pts AS (
+  SELECT station_g_cd, lon, lat FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_g_cd ORDER BY TRY_CAST(station_cd AS DECIMAL(38,0)), station_cd) AS rk
+    FROM raw WHERE lon IS NOT NULL AND lat IS NOT NULL) WHERE rk = 1),
+pairs AS (
+  SELECT a.station_g_cd, b.station_g_cd AS neighbor_g_cd,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) AS distance_km
+  FROM pts a JOIN pts b ON a.station_g_cd <> b.station_g_cd)
+SELECT station_g_cd, rank_no, neighbor_g_cd, distance_km FROM (
+  SELECT station_g_cd, CAST(row_number() OVER (PARTITION BY station_g_cd
+           ORDER BY distance_km, TRY_CAST(neighbor_g_cd AS DECIMAL(38,0)), neighbor_g_cd) AS INTEGER) AS rank_no,
+         neighbor_g_cd, distance_km
+  FROM pairs) WHERE rank_no <= 3
+"""

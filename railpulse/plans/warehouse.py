@@ -89,3 +89,16 @@ def replace_passenger_years(passengers: DataFrame, warehouse_dir: str) -> None:
     store.replace_partitions(
         passengers.select(*schemas.PASSENGERS.fieldNames()), table_path(warehouse_dir, "passengers"), ["year"]
     )
+
+
+# Reference SQL (DuckDB): the non-empty checks, counted over the tables as built from the raw tables.
+NONEMPTY_CHECKS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS observed, '>' AS comparison, CAST(0 AS BIGINT) AS expected, "
+    f"count(*) > 0 AS passed FROM ({sql})"
+    for name, sql in [
+        ("stations", tables.STATIONS_SQL),
+        ("timetables", tables.TIMETABLES_SQL),
+        ("population", tables.POPULATION_SQL),
+        ("passengers", tables.PASSENGERS_SQL),
+    ]
+)

@@ -135,3 +135,18 @@ def count_feed_updates_hourly(
     if until_caught_up:
         _run(query)
     return query
+
+
+# Reference SQL (DuckDB) over the raw tables: the counts once every row has been consumed.
+FEED_UPDATES_HOURLY_SQL = """
+SELECT feed, operator, date_trunc('hour', updated_at) AS window_start, CAST(count(*) AS BIGINT) AS updates FROM (
+  SELECT 'station' AS feed, CASE WHEN strpos(operator, 'Operator:') > 0 THEN split_part(operator, 'Operator:', 2) END AS operator,
+         updated_at FROM station_feed
+  UNION ALL
+  SELECT 'timetable', CASE WHEN strpos(railway, 'Railway:') > 0 THEN split_part(split_part(railway, 'Railway:', 2), '.', 1) END,
+         updated_at FROM timetable_feed
+  UNION ALL
+  SELECT 'survey', CASE WHEN strpos(operator, 'Operator:') > 0 THEN split_part(operator, 'Operator:', 2) END,
+         updated_at FROM survey_feed)
+GROUP BY ALL
+"""
