@@ -8,7 +8,6 @@ Jobs that store tables write them below a fresh folder inside the session's shar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.plans import census, merges, models, quality, reports, ridership, service, stations, tables, warehouse
@@ -84,41 +83,16 @@ def check_nonempty(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.as_table_checks(warehouse.check_stored(spark, folder))
 
 
-# Rules shipped with the warehouse beyond non-emptiness: row counts and value ranges.
-DEFAULT_RULES = [
-    quality.Rule("stations_nonempty", "stations", "SELECT COUNT(*) AS n FROM stations", "n", ">", 0),
-    quality.Rule("timetables_nonempty", "timetables", "SELECT COUNT(*) AS n FROM timetables", "n", ">", 0),
-    quality.Rule("population_nonempty", "population", "SELECT COUNT(*) AS n FROM population", "n", ">", 0),
-    quality.Rule("passengers_nonempty", "passengers", "SELECT COUNT(*) AS n FROM passengers", "n", ">", 0),
-    quality.Rule(
-        "no_negative_passengers", "passengers", "SELECT COUNT(*) AS n FROM passengers WHERE passengers < 0", "n", "=", 0
-    ),
-    quality.Rule(
-        "stations_have_area", "stations", "SELECT COUNT(*) AS n FROM stations WHERE area_code IS NULL", "n", "=", 0
-    ),
-    quality.Rule(
-        "survey_years_before_2030", "passengers", "SELECT max(year) AS y FROM passengers", "y", "<", 2030
-    ),
-    quality.Rule(
-        "population_has_total", "population", "SELECT max(population) AS p FROM population", "p", "!=", 0
-    ),
-]
-
-
 def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Evaluate the warehouse's declarative rules on a freshly built warehouse and report every outcome."""
     folder = _built_warehouse(spark, source_dir)
-    return warehouse.check_stored(spark, folder, DEFAULT_RULES)
+    return warehouse.check_stored(spark, folder, warehouse.STANDARD_RULES)
 
 
 def sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """SQL over the stored tables: departures per railway and train type from the ``timetables`` view."""
     folder = _built_warehouse(spark, source_dir)
-    return store.sql_over_warehouse(
-        spark,
-        folder,
-        "SELECT railway, train_type, COUNT(*) AS departures FROM timetables GROUP BY railway, train_type",
-    )
+    return store.sql_over_warehouse(spark, folder, warehouse.DEPARTURES_BY_TRAIN_TYPE_SQL)
 
 
 def passengers_of_year(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:

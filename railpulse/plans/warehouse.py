@@ -16,6 +16,27 @@ from railpulse.sources import store
 
 TABLE_NAMES = list(schemas.WAREHOUSE)
 
+# Rules shipped with the warehouse: every table has rows, and basic value checks.
+STANDARD_RULES = [
+    quality.Rule("stations_nonempty", "stations", "SELECT COUNT(*) AS n FROM stations", "n", ">", 0),
+    quality.Rule("timetables_nonempty", "timetables", "SELECT COUNT(*) AS n FROM timetables", "n", ">", 0),
+    quality.Rule("population_nonempty", "population", "SELECT COUNT(*) AS n FROM population", "n", ">", 0),
+    quality.Rule("passengers_nonempty", "passengers", "SELECT COUNT(*) AS n FROM passengers", "n", ">", 0),
+    quality.Rule(
+        "no_negative_passengers", "passengers", "SELECT COUNT(*) AS n FROM passengers WHERE passengers < 0", "n", "=", 0
+    ),
+    quality.Rule(
+        "stations_have_area", "stations", "SELECT COUNT(*) AS n FROM stations WHERE area_code IS NULL", "n", "=", 0
+    ),
+    quality.Rule("survey_years_before_2030", "passengers", "SELECT max(year) AS y FROM passengers", "y", "<", 2030),
+    quality.Rule("population_has_total", "population", "SELECT max(population) AS p FROM population", "p", "!=", 0),
+]
+
+# A user query over the registered warehouse views: departures per railway and train type.
+DEPARTURES_BY_TRAIN_TYPE_SQL = (
+    "SELECT railway, train_type, COUNT(*) AS departures FROM timetables GROUP BY railway, train_type"
+)
+
 
 def build_tables(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four warehouse tables (lazy) from raw inputs keyed by raw table name."""
@@ -102,3 +123,29 @@ NONEMPTY_CHECKS_SQL = " UNION ALL ".join(
         ("passengers", tables.PASSENGERS_SQL),
     ]
 )
+
+
+def _standard_rules_sql() -> str:
+    """The standard rules evaluated by DuckDB over the tables as built from the raw tables."""
+    views = (
+        f"WITH stations AS ({tables.STATIONS_SQL}), timetables AS ({tables.TIMETABLES_SQL}), "
+        f"population AS ({tables.POPULATION_SQL}), passengers AS ({tables.PASSENGERS_SQL}) "
+    )
+    ops = {"=": "=", "!=": "<>", ">": ">", "<": "<"}
+    parts = []
+    for r in STANDARD_RULES:
+        observed = f"(SELECT CAST({r.target} AS DOUBLE) FROM ({r.sql}) LIMIT 1)"
+        parts.append(
+            f"SELECT '{r.name}' AS rule, '{r.table_name}' AS table_name, {observed} AS observed, "
+            f"'{r.comparison}' AS comparison, CAST({r.expected} AS DOUBLE) AS expected, "
+            f"coalesce({observed} {ops[r.comparison]} {float(r.expected)}, false) AS passed"
+        )
+    return views + " UNION ALL ".join(parts)
+
+
+STANDARD_RULES_SQL = _standard_rules_sql()
+
+DEPARTURES_BY_TRAIN_TYPE_REFERENCE_SQL = (
+    f"WITH timetables AS ({tables.TIMETABLES_SQL}) "
+    "SELECT railway, train_type, CAST(COUNT(*) AS BIGINT) AS departures FROM timetables GROUP BY railway, train_type"
+)
