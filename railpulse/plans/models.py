@@ -120,7 +120,10 @@ def ridership_service_model(features: DataFrame, model_path: str | None = None)
             LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted", regParam=0.0),
         ]
     )
+    # Fitting reads the features several times; keep them (one row per survey) for the duration of the fit.
+    data = data.persist()
     model = pipeline.fit(data)
+    data.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(data)

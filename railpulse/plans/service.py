@@ -255,36 +255,45 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
     """For each reissued timetable version, departure times added and removed against the previous version
     (multisets of non-null times; order of versions: issued_on, updated_at, uri).
 
-    The version order needs a window per timetable id, but it runs over the narrow version keys only (one
-    row per distinct ``uri``); departure times are compared by exploding them and joining on
-    ``(version, time)``, whose keys are spread evenly.
+    Departure times are counted once per ``(version, time)`` and joined to a small link table that names,
+    for every version, the pair(s) it takes part in (as the newer or the older side), so each count is read
+    once. Exact copies of a document are divided out rather than removed up front, which avoids sorting the
+    nested documents. The version order needs a window per timetable id, but only over the narrow version
+    keys.
     """
-    versions = timetable_feed.select("same_as", "uri", "issued_on", "updated_at").distinct()
+    versions = timetable_feed.groupBy("same_as", "uri", "issued_on", "updated_at").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     w = Window.partitionBy("same_as").orderBy("issued_on", "updated_at", "uri")
-    pairs = versions.withColumn("prev_uri", F.lag("uri").over(w)).where(F.col("prev_uri").isNotNull())
-    one_copy = timetable_feed.select("uri", "departures").dropDuplicates(["uri"])
+    ordered = versions.withColumn("prev_uri", F.lag("uri").over(w)).withColumn("prev_copies", F.lag("copies").over(w))
+    pairs = ordered.where(F.col("prev_uri").isNotNull())
+    link = pairs.select(
+        F.col("uri").alias("v"), F.col("uri").alias("pair"), F.lit(True).alias("newer"), "copies"
+    ).unionByName(
+        pairs.select(
+            F.col("prev_uri").alias("v"), F.col("uri").alias("pair"), F.lit(False).alias("newer"),
+            F.col("prev_copies").alias("copies"),
+        )
+    )
     counts = (
-        one_copy.select(F.col("uri").alias("v"), F.explode("departures.departure_time").alias("t"))
+        timetable_feed.select(F.col("uri").alias("v"), F.explode("departures.departure_time").alias("t"))
         .where(F.col("t").isNotNull())
         .groupBy("v", "t")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    links = pairs.select(F.col("uri").alias("cur_v"), F.col("prev_uri").alias("prev_v"))
-    cur = counts.join(links, counts["v"] == links["cur_v"], "left_semi").select(
-        F.col("v").alias("uri"), "t", F.col("n").alias("c")
-    )
-    prev = counts.join(links, counts["v"] == links["prev_v"]).select(
-        F.col("cur_v").alias("uri"), "t", F.col("n").alias("p")
-    )
-    diff = (
-        cur.join(prev, ["uri", "t"], "full_outer")
-        .select("uri", F.coalesce("c", F.lit(0)).alias("c"), F.coalesce("p", F.lit(0)).alias("p"))
-        .groupBy("uri")
+    per_time = (
+        counts.join(link, "v")
+        .select("pair", "t", "newer", (F.col("n") / F.col("copies")).cast("bigint").alias("n"))
+        .groupBy("pair", "t")
         .agg(
-            F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).alias("added"),
-            F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).alias("removed"),
+            F.sum(F.when(F.col("newer"), F.col("n")).otherwise(0)).alias("c"),
+            F.sum(F.when(~F.col("newer"), F.col("n")).otherwise(0)).alias("p"),
         )
     )
+    diff = per_time.groupBy(F.col("pair").alias("uri")).agg(
+        F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).alias("added"),
+        F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).alias("removed"),
+    )
     return pairs.join(diff, "uri", "left").select(
         F.col("same_as").alias("timetable_id"),
         "uri",
