@@ -9,10 +9,11 @@ nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse import schemas
+from railpulse.operators.sequence import neighbour_in_key
 from railpulse.plans.service import current_timetables
 from railpulse.sources.store import SnapshotTable
 
@@ -89,27 +90,30 @@ def station_history(station_feed: DataFrame) -> DataFrame:
     """Type-2 history: one validity interval per distinct version of each station id.
 
     Distinct rows of an id are walked by ``updated_at`` then ``uri``; a row whose title, code, railway and
-    surveys all equal the previous row's is not a new version. The window is per station id over distinct
-    rows only, so its size follows the number of real versions of one station, not the delivery volume.
+    surveys all equal the previous row's is not a new version. Previous and next rows are found with
+    :func:`railpulse.operators.sequence.neighbour_in_key`, so a station with very many deliveries is spread
+    over many tasks.
     """
-    rows = station_feed.select(*STATION_VERSION_COLUMNS).distinct()
-    w = Window.partitionBy("same_as").orderBy("updated_at", "uri")
     attrs = ["title", "station_code", "railway", "passenger_survey"]
-    same_as_prev = None
+    order = ["updated_at", "uri"]
+    rows = station_feed.select(*STATION_VERSION_COLUMNS).distinct().withColumn("_row", F.lit(True))
+    with_prev = neighbour_in_key(rows, "same_as", order, attrs + ["_row"])
+    unchanged = None
     for a in attrs:
-        cond = F.col(a).eqNullSafe(F.lag(a).over(w))
-        same_as_prev = cond if same_as_prev is None else same_as_prev & cond
-    first = F.row_number().over(w) == 1
-    kept = rows.withColumn("_keep", first | ~same_as_prev).where("_keep")
-    return kept.select(
+        cond = F.col(a).eqNullSafe(F.col(f"prev_{a}"))
+        unchanged = cond if unchanged is None else unchanged & cond
+    kept = with_prev.where(F.col("prev__row").isNull() | ~unchanged).select(*STATION_VERSION_COLUMNS)
+    closed = neighbour_in_key(kept, "same_as", order, ["updated_at"], direction="next", prefix="next_")
+    return closed.select(
         F.col("same_as").alias("station_id"),
         "uri",
         "title",
         "station_code",
         "passenger_survey",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        F.col("next_updated_at").alias("valid_to"),
+        F.col("next_updated_at").isNull().alias("is_current"),
+    )
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.

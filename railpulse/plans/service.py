@@ -22,6 +22,7 @@ from railpulse.functions.times import (
     written_hour_sql,
 )
 from railpulse.operators.latest import latest_by_key
+from railpulse.operators.sequence import neighbour_in_key
 
 WEEKDAY = "tx.Calendar:Weekday"
 
@@ -258,14 +259,14 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
     Departure times are counted once per ``(version, time)`` and joined to a small link table that names,
     for every version, the pair(s) it takes part in (as the newer or the older side), so each count is read
     once. Exact copies of a document are divided out rather than removed up front, which avoids sorting the
-    nested documents. The version order needs a window per timetable id, but only over the narrow version
-    keys.
+    nested documents. The previous version of each version is found with
+    :func:`railpulse.operators.sequence.neighbour_in_key`, so a timetable republished constantly is spread
+    over many tasks instead of one window partition.
     """
     versions = timetable_feed.groupBy("same_as", "uri", "issued_on", "updated_at").agg(
         F.count(F.lit(1)).alias("copies")
     )
-    w = Window.partitionBy("same_as").orderBy("issued_on", "updated_at", "uri")
-    ordered = versions.withColumn("prev_uri", F.lag("uri").over(w)).withColumn("prev_copies", F.lag("copies").over(w))
+    ordered = neighbour_in_key(versions, "same_as", ["issued_on", "updated_at", "uri"], ["uri", "copies"])
     pairs = ordered.where(F.col("prev_uri").isNotNull())
     link = pairs.select(
         F.col("uri").alias("v"), F.col("uri").alias("pair"), F.lit(True).alias("newer"), "copies"
