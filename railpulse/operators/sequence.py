@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.session import ensure_checkpoint_dir
+
 
 def neighbour_in_key(
     df: DataFrame,
@@ -32,7 +34,11 @@ def neighbour_in_key(
         raise ValueError("direction is 'previous' or 'next'")
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    # Range sampling and the two uses of the slices below would each recompute the input; materialize it
+    # once in the shared checkpoint folder (callers pass narrow rows: keys and a few columns).
+    ensure_checkpoint_dir(spark)
+    source = df.checkpoint()
+    ranged = source.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
 
     backward = direction == "previous"
     shift = F.lag if backward else F.lead
@@ -47,9 +53,9 @@ def neighbour_in_key(
     payload = F.struct(*[F.col(c) for c in carry])
     ordering = F.struct(*[F.col(c) for c in order])
     # The row a neighbouring slice needs from this (slice, key) group: its last row going forward, its first
-    # row going backward.
+    # row going backward. Grouping ``local`` reuses its (slice, key) partitioning, so no new shuffle.
     pick = F.max_by(payload, ordering) if backward else F.min_by(payload, ordering)
-    ends = ranged.groupBy("_slice", key).agg(pick.alias("_end"))
+    ends = local.groupBy("_slice", key).agg(pick.alias("_end"))
     across = ends.select(
         "_slice", key, shift("_end").over(Window.partitionBy(key).orderBy("_slice")).alias("_other")
     )

@@ -25,6 +25,7 @@ from railpulse.operators.latest import latest_by_key
 from railpulse.operators.sequence import neighbour_in_key
 
 WEEKDAY = "tx.Calendar:Weekday"
+JOIN_HINT = "merge"
 
 def valid_departures_array():
     """Valid departures of a document, in service (array) order."""
@@ -267,14 +268,22 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies")
     )
     ordered = neighbour_in_key(versions, "same_as", ["issued_on", "updated_at", "uri"], ["uri", "copies"])
-    pairs = ordered.where(F.col("prev_uri").isNotNull())
-    link = pairs.select(
-        F.col("uri").alias("v"), F.col("uri").alias("pair"), F.lit(True).alias("newer"), "copies"
-    ).unionByName(
-        pairs.select(
-            F.col("prev_uri").alias("v"), F.col("uri").alias("pair"), F.lit(False).alias("newer"),
-            F.col("prev_copies").alias("copies"),
+    # One link row per version and side of a pair: the newer version itself and its predecessor.
+    link = (
+        ordered.where(F.col("prev_uri").isNotNull())
+        .select(
+            "same_as",
+            F.col("uri").alias("pair"),
+            "issued_on",
+            "updated_at",
+            F.explode(
+                F.array(
+                    F.struct(F.col("uri").alias("v"), F.lit(True).alias("newer"), F.col("copies").alias("copies")),
+                    F.struct(F.col("prev_uri").alias("v"), F.lit(False).alias("newer"), F.col("prev_copies").alias("copies")),
+                )
+            ).alias("l"),
         )
+        .select("same_as", "pair", "issued_on", "updated_at", "l.v", "l.newer", "l.copies")
     )
     counts = (
         timetable_feed.select(F.col("uri").alias("v"), F.explode("departures.departure_time").alias("t"))
@@ -282,27 +291,24 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
         .groupBy("v", "t")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    keys = ["pair", "same_as", "issued_on", "updated_at"]
+    n = (F.col("n") / F.col("copies")).cast("bigint")
+    # Counts meet the (smaller) link table in an inner join, so the link side is the one built or broadcast;
+    # one zero row per link row keeps versions without any departure time.
+    matched = counts.join(link.hint(JOIN_HINT), "v").select(*keys, "t", "newer", n.alias("n"))
+    zeros = link.select(*keys, F.lit(None).cast("string").alias("t"), "newer", F.lit(0).cast("bigint").alias("n"))
     per_time = (
-        counts.join(link, "v")
-        .select("pair", "t", "newer", (F.col("n") / F.col("copies")).cast("bigint").alias("n"))
-        .groupBy("pair", "t")
+        matched.unionByName(zeros)
+        .groupBy(*keys, "t")
         .agg(
             F.sum(F.when(F.col("newer"), F.col("n")).otherwise(0)).alias("c"),
             F.sum(F.when(~F.col("newer"), F.col("n")).otherwise(0)).alias("p"),
         )
     )
-    diff = per_time.groupBy(F.col("pair").alias("uri")).agg(
-        F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).alias("added"),
-        F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).alias("removed"),
-    )
-    return pairs.join(diff, "uri", "left").select(
-        F.col("same_as").alias("timetable_id"),
-        "uri",
-        "issued_on",
-        "updated_at",
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
-    )
+    return per_time.groupBy(*keys).agg(
+        F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).cast("bigint").alias("added"),
+        F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).cast("bigint").alias("removed"),
+    ).select(F.col("same_as").alias("timetable_id"), F.col("pair").alias("uri"), "issued_on", "updated_at", "added", "removed")
 
 
 def sample_timetables_by_railway(timetable_feed: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
