@@ -37,3 +37,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/railpulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+MIB = 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 128 * MIB) -> dict[str, str]:
+    """Spark SQL settings sized for reading ``input_bytes`` of feeds on ``total_cores`` task slots.
+
+    Input splits and shuffle partitions target ``partition_bytes`` so each task's data fits comfortably in
+    executor memory; AQE coalesces small shuffle partitions, splits skewed ones (a hub station or a
+    constantly republished timetable) and broadcasts join sides that turn out small at run time. Apply with
+    ``SparkSession.builder.config(map=scale_settings(...))`` or ``spark.conf.set`` per key.
+    """
+    shuffle = max(2 * total_cores, min(input_bytes // partition_bytes, 200_000))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * MIB),
+        "spark.sql.shuffle.partitions": str(int(shuffle)),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
