@@ -154,6 +154,23 @@ def approx_distinct_stations_by_area(spark: SparkSession, source_dir: str) -> Da
     return reports.approx_distinct_stations_by_area(tables.build_population(raw.census), _stations(raw))
 
 
+def area_service_per_resident(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekday departures per municipality, per 1,000 residents and per 1,000 daytime people."""
+    raw = _raw(spark, source_dir)
+    c = raw.census
+    return reports.area_service_per_resident(
+        c, tables.build_population(c), _stations(raw), service.weekday_departures_per_station(raw.timetable_feed)
+    )
+
+
+def gap_ridership_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, correlation across municipalities of ridership with the day/night population gap."""
+    raw = _raw(spark, source_dir)
+    c = raw.census
+    by_area = ridership.ridership_by_area_year(_figures(raw), _stations(raw))
+    return reports.gap_ridership_correlation(c, tables.build_population(c), by_area)
+
+
 # Census ----------------------------------------------------------------------------------------------
 def daytime_ratio_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return census.daytime_ratio_by_area(_raw(spark, source_dir).census)
@@ -345,6 +362,12 @@ def ridership_outlier_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return ridership.ridership_outlier_years(_figures(_raw(spark, source_dir)))
 
 
+def operator_share_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each operator's share of every municipality's ridership per year."""
+    raw = _raw(spark, source_dir)
+    return ridership.operator_share_by_area(_figures(raw), _stations(raw))
+
+
 def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, store and apply the 2021 ridership model."""
     raw = _raw(spark, source_dir)

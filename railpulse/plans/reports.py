@@ -239,3 +239,96 @@ ORDER BY c.population_diff DESC, c.area_code
 
 
 DAY_NIGHT_GAP_RIDERSHIP_DEDUP_SQL = _gap_dedup_sql()
+
+
+def area_service_per_resident(
+    census: DataFrame, population: DataFrame, stations: DataFrame, weekday_per_station: DataFrame
+) -> DataFrame:
+    """Weekday train service of every municipality relative to who lives and works there.
+
+    ``weekday_per_station`` is ``station, hour_of_day, departures`` (see
+    :func:`railpulse.plans.service.weekday_departures_per_station`). A station's municipalities are the
+    distinct area codes of its stations-table rows. Municipalities without service get 0 departures.
+    """
+    municipalities = census.where(F.col("area_level") == "2").select("area_code")
+    per_station = weekday_per_station.groupBy("station").agg(F.sum("departures").alias("departures"))
+    areas = stations.select(F.col("station_id").alias("station"), "area_code").distinct()
+    per_area = per_station.join(areas, "station").groupBy("area_code").agg(F.sum("departures").alias("d"))
+    return (
+        population.join(municipalities, "area_code", "left_semi")
+        .join(per_area, "area_code", "left")
+        .select(
+            "area_code",
+            "area_name",
+            F.coalesce("d", F.lit(0)).cast("bigint").alias("weekday_departures"),
+            "population",
+            "daytime_population",
+        )
+        .withColumn(
+            "per_1000_residents",
+            F.when(F.col("population") != 0, F.col("weekday_departures") * 1000.0 / F.col("population")),
+        )
+        .withColumn(
+            "per_1000_daytime",
+            F.when(
+                F.col("daytime_population") != 0, F.col("weekday_departures") * 1000.0 / F.col("daytime_population")
+            ),
+        )
+    )
+
+
+def gap_ridership_correlation(census: DataFrame, population: DataFrame, by_area_year: DataFrame) -> DataFrame:
+    """Per survey year, the Pearson correlation across municipalities of ridership with the day/night gap,
+    with daytime population and with resident population.
+
+    ``by_area_year`` is the municipal ridership per year (each survey once per area). Only municipalities
+    with ridership and both population counts take part.
+    """
+    municipalities = census.where(F.col("area_level") == "2").select("area_code")
+    rows = (
+        by_area_year.join(municipalities, "area_code", "left_semi")
+        .join(population.select("area_code", "daytime_population", "population"), "area_code")
+        .where(F.col("daytime_population").isNotNull() & F.col("population").isNotNull())
+        .withColumn("gap", F.col("daytime_population") - F.col("population"))
+    )
+    return rows.groupBy("year").agg(
+        F.count(F.lit(1)).alias("municipalities"),
+        F.corr("gap", "passengers").alias("corr_gap"),
+        F.corr("daytime_population", "passengers").alias("corr_daytime"),
+        F.corr("population", "passengers").alias("corr_resident"),
+    )
+
+
+def _area_service_sql() -> str:
+    from railpulse.plans.service import _ELEMS, WEEKDAY
+
+    return f"""{_ELEMS},
+stations AS ({tables.STATIONS_SQL}), population AS ({tables.POPULATION_SQL}),
+per_station AS (SELECT station, count(*) AS d FROM valid WHERE calendar = '{WEEKDAY}' GROUP BY station),
+areas AS (SELECT DISTINCT station_id AS station, area_code FROM stations),
+per_area AS (SELECT a.area_code, sum(p.d) AS d FROM per_station p JOIN areas a ON a.station = p.station GROUP BY a.area_code)
+SELECT p.area_code, p.area_name, CAST(coalesce(x.d, 0) AS BIGINT) AS weekday_departures, p.population, p.daytime_population,
+       CASE WHEN p.population <> 0 THEN coalesce(x.d, 0) * 1000.0 / p.population END AS per_1000_residents,
+       CASE WHEN p.daytime_population <> 0 THEN coalesce(x.d, 0) * 1000.0 / p.daytime_population END AS per_1000_daytime
+FROM population p LEFT JOIN per_area x ON x.area_code = p.area_code
+WHERE p.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
+"""
+
+
+def _gap_correlation_sql() -> str:
+    from railpulse.plans.ridership import RIDERSHIP_BY_AREA_YEAR_SQL
+
+    return f"""WITH r AS ({RIDERSHIP_BY_AREA_YEAR_SQL}), population AS ({tables.POPULATION_SQL}),
+m AS (
+  SELECT r.year, r.passengers, p.daytime_population, p.population, p.daytime_population - p.population AS gap
+  FROM r JOIN population p ON p.area_code = r.area_code
+  WHERE r.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
+    AND p.daytime_population IS NOT NULL AND p.population IS NOT NULL)
+SELECT year, CAST(count(*) AS BIGINT) AS municipalities, corr(gap, passengers) AS corr_gap,
+       corr(daytime_population, passengers) AS corr_daytime, corr(population, passengers) AS corr_resident
+FROM m GROUP BY year
+"""
+
+
+AREA_SERVICE_PER_RESIDENT_SQL = _area_service_sql()
+GAP_RIDERSHIP_CORRELATION_SQL = _gap_correlation_sql()

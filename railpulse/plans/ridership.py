@@ -329,3 +329,29 @@ SELECT f.survey_id, f.passengers, CAST(coalesce(per.stations, 0) AS BIGINT) AS s
 FROM figures f LEFT JOIN per ON per.survey_id = f.survey_id
 WHERE f.year = 2021 AND f.passengers IS NOT NULL
 """
+
+
+def operator_share_by_area(figures: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each operator's surveys, passengers and share of a municipality's ridership per year (each survey
+    counted once per area)."""
+    known = figures.where(F.col("passengers").isNotNull()).select("survey_id", "year", "passengers", "operator")
+    per = (
+        known.join(survey_areas(stations), "survey_id")
+        .groupBy("area_code", "year", "operator")
+        .agg(F.count(F.lit(1)).alias("surveys"), F.sum("passengers").cast("bigint").alias("passengers"))
+    )
+    # After aggregation there is one row per area, year and operator, so this window is small.
+    total = F.sum("passengers").over(Window.partitionBy("area_code", "year"))
+    return per.withColumn("share", safe_ratio(F.col("passengers"), total))
+
+
+OPERATOR_SHARE_BY_AREA_SQL = f"""{_FIG_ST},
+per AS (
+  SELECT a.area_code, f.year, f.operator, CAST(count(*) AS BIGINT) AS surveys, CAST(sum(f.passengers) AS BIGINT) AS passengers
+  FROM figures f JOIN survey_areas a ON a.survey_id = f.survey_id
+  WHERE f.passengers IS NOT NULL GROUP BY ALL)
+SELECT area_code, year, operator, surveys, passengers,
+       CASE WHEN sum(passengers) OVER (PARTITION BY area_code, year) <> 0
+            THEN passengers / (sum(passengers) OVER (PARTITION BY area_code, year))::DOUBLE END AS share
+FROM per
+"""
