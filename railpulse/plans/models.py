@@ -46,16 +46,15 @@ def train_growth_model(features: DataFrame, holdout_fraction: float = 0.2, seed:
 
 
 def predict(features: DataFrame, model: DataFrame) -> DataFrame:
-    """``survey_id, predicted``: 2021 passengers for every survey with a 2020 figure; never negative."""
-    overall = model.where(F.col("operator") == ALL_OPERATORS).select(F.col("ratio").alias("ratio_all"))
+    """``survey_id, predicted``: 2021 passengers for every survey with a 2020 figure; never negative.
+
+    Surveys of an operator the model has not seen use the overall ratio, a single stored number.
+    """
+    overall = model.where(F.col("operator") == ALL_OPERATORS).select("ratio").first()
+    fallback = F.lit(overall["ratio"] if overall and overall["ratio"] is not None else 1.0)
     per_op = model.where(F.col("operator") != ALL_OPERATORS).select("operator", F.col("ratio").alias("ratio_op"))
-    # The model has one row per operator plus one overall row: a small, bounded table.
-    scored = (
-        features.where(F.col("p2020").isNotNull())
-        .join(F.broadcast(per_op), "operator", "left")
-        .crossJoin(F.broadcast(overall))
-    )
-    ratio = F.coalesce(F.col("ratio_op"), F.col("ratio_all"), F.lit(1.0))
+    scored = features.where(F.col("p2020").isNotNull()).join(per_op, "operator", "left")
+    ratio = F.coalesce(F.col("ratio_op"), fallback)
     return scored.select("survey_id", F.greatest(F.lit(0.0), F.col("p2020") * ratio).alias("predicted"))
 
 

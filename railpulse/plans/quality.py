@@ -78,17 +78,24 @@ def check_rules(spark: SparkSession, tables: dict[str, DataFrame | None], rules:
             df.createOrReplaceTempView(name)
     parts = []
     for r in rules:
-        meta = spark.createDataFrame(
-            [(r.name, r.table_name, r.comparison, float(r.expected))],
-            "rule string, table_name string, comparison string, expected double",
-        )
         try:
-            observed = spark.sql(r.sql).select(F.col(r.target).cast("double").alias("observed")).limit(1)
-            row = meta.join(observed, F.lit(True), "left")
+            # A global aggregate over at most one row always yields exactly one row (null when none).
+            observed = (
+                spark.sql(r.sql)
+                .select(F.col(r.target).cast("double").alias("o"))
+                .limit(1)
+                .agg(F.first("o").alias("observed"))
+            )
         except AnalysisException:
-            row = meta.withColumn("observed", F.lit(None).cast("double"))
+            observed = spark.range(1).select(F.lit(None).cast("double").alias("observed"))
         parts.append(
-            row.select("rule", "table_name", "observed", "comparison", "expected", _compare(F.col("observed"), r.comparison).alias("passed"))
+            observed.select(
+                F.lit(r.name).alias("rule"),
+                F.lit(r.table_name).alias("table_name"),
+                "observed",
+                F.lit(r.comparison).alias("comparison"),
+                F.lit(float(r.expected)).alias("expected"),
+            ).withColumn("passed", _compare(F.col("observed"), r.comparison))
         )
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)

@@ -3,9 +3,9 @@ snapshots for upserts, and SQL over registered views."""
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse import schemas
@@ -78,43 +78,44 @@ class SnapshotTable:
     """A table whose every rewrite lands in a new version folder ``<path>/v<number>``.
 
     Spark cannot overwrite a folder it is reading, and an in-place overwrite that stops part way loses the
-    old contents. Upserts therefore write the merged result to the next version; a version counts only
-    once Spark's job commit has written its ``_SUCCESS`` marker, so a stopped write is simply ignored and
-    redone. Readers always see the newest committed version.
+    old contents. Upserts therefore write the merged result to the next version folder and only then record
+    the version in a small commit log (``<path>/_commits``, one row per commit). A version counts once it is
+    in the log, so a write that stopped part way is ignored and simply redone; readers always see the newest
+    committed version. Old versions are kept, which also lets a reader go back in time.
     """
 
-    _VERSION = re.compile(r"^v(\d{8})$")
-
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.log_path = f"{self.path}/_commits"
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root.getFileSystem(conf), root
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long").parquet(self.log_path)
+        except AnalysisException:
+            return None
 
     def committed_versions(self) -> list[int]:
-        jvm, fs, root = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = self._VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        log = self._log()
+        return [] if log is None else sorted(r.version for r in log.collect())
+
+    def latest_version(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v{version:08d}"
 
     def current(self) -> DataFrame:
-        versions = self.committed_versions()
-        if not versions:
+        latest = self.latest_version()
+        if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return read_table(self.spark, f"{self.path}/v{versions[-1]:08d}", self.schema)
+        return read_table(self.spark, self.version_path(latest), self.schema)
 
     def commit(self, df: DataFrame) -> int:
-        versions = self.committed_versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v{nxt:08d}")
+        latest = self.latest_version()
+        nxt = (latest or 0) + 1
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(nxt))
+        self.spark.createDataFrame([(nxt,)], "version long").coalesce(1).write.mode("append").parquet(self.log_path)
         return nxt
