@@ -1,12 +1,14 @@
 """Command line: build the warehouse, run any job, or query the stored tables with SQL.
 
     spark-submit -m railpulse build-warehouse --source /data/raw --warehouse /data/warehouse
+    spark-submit -m railpulse build-warehouse --inputs inputs.json --warehouse /data/warehouse
     spark-submit -m railpulse run day_night_gap_ridership --source /data/raw --show 20
     spark-submit -m railpulse run departures_per_hour --source /data/raw --output /data/reports/dph
     spark-submit -m railpulse sql --warehouse /data/warehouse "SELECT * FROM population LIMIT 5"
     spark-submit -m railpulse list
 
-``--source`` is a folder holding the raw tables as ``<table>.parquet``. Jobs that store intermediate tables
+``--source`` is a folder holding the raw tables as ``<table>.parquet``; ``--inputs`` names a JSON spec of
+formats and paths per raw table (see :mod:`railpulse.sources.inputs`), for feeds delivered as JSON or CSV. Jobs that store intermediate tables
 write them below the session's ``spark.checkpoint.dir``, which must be a folder every executor can reach.
 """
 
@@ -14,12 +16,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import jobs
 from railpulse.plans import warehouse
 from railpulse.sources import store
+from railpulse.sources.inputs import read_inputs
 from railpulse.sources.raw import RawTables
 
 
@@ -42,7 +46,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="railpulse", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     b = sub.add_parser("build-warehouse", help="build, store and check the four tables")
-    b.add_argument("--source", required=True)
+    src = b.add_mutually_exclusive_group(required=True)
+    src.add_argument("--source")
+    src.add_argument("--inputs")
     b.add_argument("--warehouse", required=True)
     r = sub.add_parser("run", help="run one job and show or store its result")
     r.add_argument("job", choices=job_names())
@@ -62,8 +68,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"railpulse {args.command}").getOrCreate()
     if args.command == "build-warehouse":
-        raw = RawTables(spark, args.source)
-        inputs = {name: getattr(raw, name) for name in jobs.RAW_TABLES}
+        if args.inputs:
+            with open(args.inputs, encoding="utf-8") as f:
+                inputs = read_inputs(spark, json.load(f))
+        else:
+            raw = RawTables(spark, args.source)
+            inputs = {name: getattr(raw, name) for name in jobs.RAW_TABLES}
         warehouse.build_warehouse(spark, inputs, args.warehouse).show(truncate=False)
     elif args.command == "run":
         _emit(getattr(jobs, args.job)(spark, args.source), args.output, args.show)
