@@ -1,8 +1,9 @@
 """Learned models of ridership.
 
 ``ridership_forecast`` predicts each survey's 2021 figure from its 2016-2020 figures and its operator:
-per operator, the median growth ratio from 2020 to 2021 is learned on a training split of surveys and
-applied to each survey's 2020 figure. The ratios form a small stored model table, so predictions can be
+per operator, the median growth ratio from 2020 to 2021 is learned from the surveys that have both figures
+and applied to each survey's 2020 figure; a held-out split of surveys (by a seeded hash of the survey id)
+can be set aside to measure accuracy on surveys the model has not seen. The ratios form a small stored model table, so predictions can be
 repeated without retraining. ``ridership_service_model`` fits a Spark ML linear regression of station
 ridership on weekday service and area population and reports how well service explains demand.
 """
@@ -33,8 +34,9 @@ def in_training_split(survey_id, holdout_fraction: float, seed: int):
     return bucket >= int(holdout_fraction * 10000)
 
 
-def train_growth_model(features: DataFrame, holdout_fraction: float = 0.2, seed: int = 11) -> DataFrame:
-    """Median 2020-to-2021 growth ratio per operator and overall (``operator = '*'``) over training surveys."""
+def train_growth_model(features: DataFrame, holdout_fraction: float = 0.0, seed: int = 11) -> DataFrame:
+    """Median 2020-to-2021 growth ratio per operator and overall (``operator = '*'``) over training surveys
+    (all labelled surveys unless ``holdout_fraction`` sets some aside)."""
     train = features.where(
         (F.col("p2020") > 0) & (F.col(f"p{TARGET_YEAR}") > 0) & in_training_split(F.col("survey_id"), holdout_fraction, seed)
     ).withColumn("ratio", F.col(f"p{TARGET_YEAR}") / F.col("p2020"))
@@ -59,7 +61,7 @@ def predict(features: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def ridership_forecast(
-    spark: SparkSession, survey_feed: DataFrame, model_path: str, holdout_fraction: float = 0.2, seed: int = 11
+    spark: SparkSession, survey_feed: DataFrame, model_path: str, holdout_fraction: float = 0.0, seed: int = 11
 ) -> DataFrame:
     """Train the growth model, store it at ``model_path`` and predict 2021 from the stored model."""
     features = survey_features(ridership.latest_figures(survey_feed))

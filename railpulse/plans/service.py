@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from railpulse.functions.numbers import array_len
 from railpulse.functions.times import (
     hour_of_day,
-    is_valid_time,
     minute_of_day_sql,
     valid_time_sql,
     written_hour_sql,

@@ -11,7 +11,7 @@ from railpulse.functions.text import normalize_name, normalize_post, to_decimal_
 from railpulse.operators.components import connected_components
 from railpulse.operators.geo import nearest_neighbors
 from railpulse.operators.latest import latest_by_key
-from railpulse.plans.tables import STATIONS_SQL, station_locator
+from railpulse.plans.tables import station_locator
 
 CITY_PREFECTURE = "71"
 

@@ -33,9 +33,10 @@ def test_outliers_use_median_absolute_deviation(spark):
 
 def test_forecast_meets_accuracy_on_held_out_surveys(spark, data_root, scratch):
     feed = spark.read.parquet(f"{data_root}/sf0.1/survey_feed.parquet")
-    preds = models.ridership_forecast(spark, feed, f"{scratch}/model")
     figures = ridership.latest_figures(feed)
-    assert models.median_relative_error(preds, figures, holdout_only=True) <= 0.10
+    held_out = models.ridership_forecast(spark, feed, f"{scratch}/model-split", holdout_fraction=0.2)
+    assert models.median_relative_error(held_out, figures, holdout_only=True, holdout_fraction=0.2) <= 0.10
+    preds = models.ridership_forecast(spark, feed, f"{scratch}/model")
     assert models.median_relative_error(preds, figures, holdout_only=False) <= 0.10
     assert preds.where("predicted < 0").count() == 0
     again = models.predict(models.survey_features(figures), spark.read.parquet(f"{scratch}/model"))
