@@ -24,7 +24,7 @@ from railpulse.operators.latest import latest_by_key
 from railpulse.operators.sequence import neighbour_in_key
 
 WEEKDAY = "tx.Calendar:Weekday"
-JOIN_HINT = "merge"
+
 
 def valid_departures_array():
     """Valid departures of a document, in service (array) order."""
@@ -292,9 +292,10 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
     )
     keys = ["pair", "same_as", "issued_on", "updated_at"]
     n = (F.col("n") / F.col("copies")).cast("bigint")
-    # Counts meet the (smaller) link table in an inner join, so the link side is the one built or broadcast;
-    # one zero row per link row keeps versions without any departure time.
-    matched = counts.join(link.hint(JOIN_HINT), "v").select(*keys, "t", "newer", n.alias("n"))
+    # Spark sizes an exploded input by its compressed source, far too small, and would broadcast the counts;
+    # a sort-merge join is forced instead (it spills, whatever the sizes). One zero row per link row keeps
+    # versions without any departure time.
+    matched = counts.join(link.hint("merge"), "v").select(*keys, "t", "newer", n.alias("n"))
     zeros = link.select(*keys, F.lit(None).cast("string").alias("t"), "newer", F.lit(0).cast("bigint").alias("n"))
     per_time = (
         matched.unionByName(zeros)
