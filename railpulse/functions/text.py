@@ -40,6 +40,15 @@ def to_decimal_number(col: Column) -> Column:
     return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
 
 
+COORDINATE = "decimal(24,12)"
+
+
+def to_exact_decimal(col: Column) -> Column:
+    """Exact decimal (12 places) from text such as ``140.436601``; other text gives null. Sums of these are
+    exact, so means computed from them do not depend on summation order."""
+    return F.when(col.rlike(DECIMAL_TEXT), col.try_cast(COORDINATE))
+
+
 def _vectorized(fold_kana: bool, drop_hyphens: bool):
     """A pandas UDF that NFKC-normalizes text and removes white space, optionally folding small ヶ to ケ
     and removing ASCII hyphens.

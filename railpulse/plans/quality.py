@@ -76,6 +76,8 @@ def check_rules(spark: SparkSession, tables: dict[str, DataFrame | None], rules:
     for name, df in tables.items():
         if df is not None:
             df.createOrReplaceTempView(name)
+        else:
+            spark.catalog.dropTempView(name)  # never let a rule read an earlier table under this name
     parts = []
     for r in rules:
         try:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.functions.numbers import exact_pearson_sums, pearson_from_sums
 from railpulse.operators.topk import top_k
 from railpulse.plans import tables
 
@@ -215,7 +216,7 @@ ORDER BY c.population_diff DESC, c.area_code
 
 STATION_DENSITY_BY_AREA_SQL = f"""{_WITH_TABLES}
 SELECT p.area_code, p.area_name, CAST(count(DISTINCT s.station_id) AS BIGINT) AS stations, p.population,
-       CASE WHEN p.population <> 0 THEN count(DISTINCT s.station_id) * 100000.0 / p.population END AS per_100k
+       CASE WHEN p.population <> 0 THEN CAST(count(DISTINCT s.station_id) AS DOUBLE) * 100000.0::DOUBLE / p.population END AS per_100k
 FROM population p LEFT JOIN stations s ON s.area_code = p.area_code
 WHERE p.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
 GROUP BY p.area_code, p.area_name, p.population
@@ -282,7 +283,8 @@ def gap_ridership_correlation(census: DataFrame, population: DataFrame, by_area_
     with daytime population and with resident population.
 
     ``by_area_year`` is the municipal ridership per year (each survey once per area). Only municipalities
-    with ridership and both population counts take part.
+    with ridership and both population counts take part. The correlation is computed from exact integer
+    sums, so it is the same however the rows are partitioned.
     """
     municipalities = census.where(F.col("area_level") == "2").select("area_code")
     rows = (
@@ -291,11 +293,19 @@ def gap_ridership_correlation(census: DataFrame, population: DataFrame, by_area_
         .where(F.col("daytime_population").isNotNull() & F.col("population").isNotNull())
         .withColumn("gap", F.col("daytime_population") - F.col("population"))
     )
-    return rows.groupBy("year").agg(
+    sums = rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("municipalities"),
-        F.corr("gap", "passengers").alias("corr_gap"),
-        F.corr("daytime_population", "passengers").alias("corr_daytime"),
-        F.corr("population", "passengers").alias("corr_resident"),
+        *exact_pearson_sums(F.col("gap"), F.col("passengers"), "gap"),
+        *exact_pearson_sums(F.col("daytime_population"), F.col("passengers"), "day"),
+        *exact_pearson_sums(F.col("population"), F.col("passengers"), "res"),
+    )
+    n = F.col("municipalities")
+    return sums.select(
+        "year",
+        "municipalities",
+        pearson_from_sums(n, "gap").alias("corr_gap"),
+        pearson_from_sums(n, "day").alias("corr_daytime"),
+        pearson_from_sums(n, "res").alias("corr_resident"),
     )
 
 
@@ -308,13 +318,20 @@ per_station AS (SELECT station, count(*) AS d FROM valid WHERE calendar = '{WEEK
 areas AS (SELECT DISTINCT station_id AS station, area_code FROM stations),
 per_area AS (SELECT a.area_code, sum(p.d) AS d FROM per_station p JOIN areas a ON a.station = p.station GROUP BY a.area_code)
 SELECT p.area_code, p.area_name, CAST(coalesce(x.d, 0) AS BIGINT) AS weekday_departures, p.population, p.daytime_population,
-       CASE WHEN p.population <> 0 THEN coalesce(x.d, 0) * 1000.0 / p.population END AS per_1000_residents,
-       CASE WHEN p.daytime_population <> 0 THEN coalesce(x.d, 0) * 1000.0 / p.daytime_population END AS per_1000_daytime
+       CASE WHEN p.population <> 0 THEN CAST(coalesce(x.d, 0) AS DOUBLE) * 1000.0::DOUBLE / p.population END AS per_1000_residents,
+       CASE WHEN p.daytime_population <> 0 THEN CAST(coalesce(x.d, 0) AS DOUBLE) * 1000.0::DOUBLE / p.daytime_population END AS per_1000_daytime
 FROM population p LEFT JOIN per_area x ON x.area_code = p.area_code
 WHERE p.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
 """
 
 
+def _pearson_sql(sx: str, sxx: str, sxy: str) -> str:
+    num = f"(n::HUGEINT * {sxy} - {sx} * sy)"
+    dx = f"(n::HUGEINT * {sxx} - {sx} * {sx})"
+    dy = "(n::HUGEINT * syy - sy * sy)"
+    return f"CASE WHEN {dx} > 0 AND {dy} > 0 THEN CAST({num} AS DOUBLE) / sqrt(CAST({dx} AS DOUBLE) * CAST({dy} AS DOUBLE)) END"
+
+
 def _gap_correlation_sql() -> str:
     from railpulse.plans.ridership import RIDERSHIP_BY_AREA_YEAR_SQL
 
@@ -323,10 +340,21 @@ m AS (
   SELECT r.year, r.passengers, p.daytime_population, p.population, p.daytime_population - p.population AS gap
   FROM r JOIN population p ON p.area_code = r.area_code
   WHERE r.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
-    AND p.daytime_population IS NOT NULL AND p.population IS NOT NULL)
-SELECT year, CAST(count(*) AS BIGINT) AS municipalities, corr(gap, passengers) AS corr_gap,
-       corr(daytime_population, passengers) AS corr_daytime, corr(population, passengers) AS corr_resident
-FROM m GROUP BY year
+    AND p.daytime_population IS NOT NULL AND p.population IS NOT NULL),
+s AS (
+  SELECT year, count(*) AS n,
+         sum(gap::HUGEINT) AS gsx, sum(daytime_population::HUGEINT) AS dsx, sum(population::HUGEINT) AS rsx,
+         sum(passengers::HUGEINT) AS sy, sum(passengers::HUGEINT * passengers) AS syy,
+         sum(gap::HUGEINT * passengers) AS gsxy, sum(daytime_population::HUGEINT * passengers) AS dsxy,
+         sum(population::HUGEINT * passengers) AS rsxy,
+         sum(gap::HUGEINT * gap) AS gsxx, sum(daytime_population::HUGEINT * daytime_population) AS dsxx,
+         sum(population::HUGEINT * population) AS rsxx
+  FROM m GROUP BY year)
+SELECT year, CAST(n AS BIGINT) AS municipalities,
+       {_pearson_sql("gsx", "gsxx", "gsxy")} AS corr_gap,
+       {_pearson_sql("dsx", "dsxx", "dsxy")} AS corr_daytime,
+       {_pearson_sql("rsx", "rsxx", "rsxy")} AS corr_resident
+FROM s
 """
 
 

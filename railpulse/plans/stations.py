@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.numbers import array_len
-from railpulse.functions.text import normalize_name, normalize_post, to_decimal_number
+from railpulse.functions.text import normalize_name, normalize_post, to_decimal_number, to_exact_decimal
 from railpulse.operators.components import connected_components
 from railpulse.operators.geo import nearest_neighbors
 from railpulse.operators.latest import latest_by_key
@@ -84,13 +84,19 @@ def area_centroids(station_feed: DataFrame, station_address: DataFrame, postal_c
     ).distinct()
     located = station_locator(station_address, postal_code).join(titles, "station_name", "left_semi")
     coords = station_address.select(
-        "station_cd", to_decimal_number(F.col("lon")).alias("lon"), to_decimal_number(F.col("lat")).alias("lat")
+        "station_cd", to_exact_decimal(F.col("lon")).alias("lon"), to_exact_decimal(F.col("lat")).alias("lat")
     )
     rows = located.select("station_cd", "area_code").distinct().join(coords, "station_cd")
+    n = F.count(F.lit(1))
+    # Exact decimal sums divided once: the mean does not depend on how rows were split or ordered.
     return (
         rows.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .groupBy("area_code")
-        .agg(F.count(F.lit(1)).alias("address_rows"), F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
+        .agg(
+            n.alias("address_rows"),
+            (F.sum("lon").cast("double") / n).alias("lon"),
+            (F.sum("lat").cast("double") / n).alias("lat"),
+        )
     )
 
 
@@ -323,10 +329,11 @@ loc AS (
   WHERE a.station_name IN (SELECT title FROM t)),
 c AS (
   SELECT station_cd,
-         CASE WHEN regexp_full_match(lon, '{_DEC}') THEN TRY_CAST(lon AS DOUBLE) END AS lon,
-         CASE WHEN regexp_full_match(lat, '{_DEC}') THEN TRY_CAST(lat AS DOUBLE) END AS lat
+         CASE WHEN regexp_full_match(lon, '{_DEC}') THEN TRY_CAST(lon AS DECIMAL(24,12)) END AS lon,
+         CASE WHEN regexp_full_match(lat, '{_DEC}') THEN TRY_CAST(lat AS DECIMAL(24,12)) END AS lat
   FROM station_address)
-SELECT loc.area_code, CAST(count(*) AS BIGINT) AS address_rows, avg(c.lon) AS lon, avg(c.lat) AS lat
+SELECT loc.area_code, CAST(count(*) AS BIGINT) AS address_rows,
+       CAST(sum(c.lon) AS DOUBLE) / count(*) AS lon, CAST(sum(c.lat) AS DOUBLE) / count(*) AS lat
 FROM loc JOIN c ON c.station_cd = loc.station_cd
 WHERE c.lon IS NOT NULL AND c.lat IS NOT NULL
 GROUP BY loc.area_code
