@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import schemas
-from railpulse.plans import census, merges, models, quality, reports, ridership, service, stations, tables, warehouse
+from railpulse.plans import census, merges, models, quality, reports, ridership, service, stations, steps, tables, warehouse
 from railpulse.session import work_dir
 from railpulse.sources import store
 from railpulse.sources.raw import RawTables
@@ -490,3 +490,125 @@ def stream_feed_updates_hourly(spark: SparkSession, source_dir: str) -> DataFram
     )
     ingest.count_feed_updates_hourly(events, table, f"{folder}/_checkpoint")
     return table.current()
+
+
+# Individual steps -------------------------------------------------------------------------------------
+def project_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station deliveries narrowed to the columns the stations table is built from."""
+    return steps.project_columns(_raw(spark, source_dir).station_feed)
+
+
+def project_rename(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Timetable document columns under their warehouse names."""
+    return steps.project_rename(_raw(spark, source_dir).timetable_feed)
+
+
+def filter_equals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers rows of survey year 2021."""
+    return steps.filter_equals(tables.build_passengers(_raw(spark, source_dir).survey_feed), 2021)
+
+
+def normalize_postal_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address postal codes cleaned to the lookup's form."""
+    return steps.normalize_postal_codes(_raw(spark, source_dir).station_address)
+
+
+def join_inner_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station records matched to address rows by exact name."""
+    raw = _raw(spark, source_dir)
+    return steps.join_inner_name(raw.station_feed, raw.station_address)
+
+
+def join_inner_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address rows resolved to municipalities by postal code."""
+    raw = _raw(spark, source_dir)
+    return steps.join_inner_lookup(raw.station_address, raw.postal_code)
+
+
+def join_left(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Census areas with their stations rows, areas without stations kept."""
+    raw = _raw(spark, source_dir)
+    return steps.join_left(tables.build_population(raw.census), _stations(raw))
+
+
+def join_left_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top-gap areas walked to stations rows and 2021 passengers rows."""
+    raw = _raw(spark, source_dir)
+    return steps.join_left_chain(
+        tables.build_population(raw.census), _stations(raw), tables.build_passengers(raw.survey_feed), 2021, 10
+    )
+
+
+def agg_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the four warehouse tables as built."""
+    return steps.agg_row_count(warehouse.build_tables(_inputs(_raw(spark, source_dir))))
+
+
+def agg_group_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per census area after the left join, null-padded rows included."""
+    raw = _raw(spark, source_dir)
+    return steps.agg_group_count(tables.build_population(raw.census), _stations(raw))
+
+
+def agg_group_sum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """2021 passengers summed per area over its stations rows."""
+    raw = _raw(spark, source_dir)
+    return steps.agg_group_sum(
+        tables.build_population(raw.census), _stations(raw), tables.build_passengers(raw.survey_feed), 2021
+    )
+
+
+def topk_by_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten areas by the plain row count after the left join."""
+    raw = _raw(spark, source_dir)
+    return steps.topk_by_aggregate(tables.build_population(raw.census), _stations(raw), 10)
+
+
+def topk_cte(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten areas by day/night gap."""
+    return steps.topk_cte(tables.build_population(_raw(spark, source_dir).census), 10)
+
+
+def sort_desc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All areas ordered by day/night gap."""
+    return steps.sort_desc(tables.build_population(_raw(spark, source_dir).census))
+
+
+def union_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both operators' station deliveries concatenated by column name."""
+    return steps.union_of_operators(_raw(spark, source_dir).station_feed)
+
+
+def explode_scalars(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per survey id of every station record."""
+    return steps.explode_scalars(_raw(spark, source_dir).station_feed)
+
+
+def explode_structs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per departure record with all its fields."""
+    return steps.explode_structs(_raw(spark, source_dir).timetable_feed)
+
+
+def struct_field(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First departure time and train type of every timetable document."""
+    return steps.struct_field(_raw(spark, source_dir).timetable_feed)
+
+
+def numeric_difference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daytime minus resident population of every area."""
+    return steps.numeric_difference(tables.build_population(_raw(spark, source_dir).census))
+
+
+def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the warehouse, then read the stored stations table back."""
+    folder = _built_warehouse(spark, source_dir)
+    return store.read_warehouse_table(spark, folder, "stations")
+
+
+def sink_parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the stations table twice in the same place; the second write replaces the first."""
+    raw = _raw(spark, source_dir)
+    folder = work_dir(spark, "overwrite")
+    for _ in range(2):
+        warehouse.write_table(_stations(raw), folder, "stations")
+    return store.read_warehouse_table(spark, folder, "stations")

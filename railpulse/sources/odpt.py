@@ -86,7 +86,7 @@ def timetables_from_json(df: DataFrame) -> DataFrame:
             _field(x, "odpt:departureTime").alias("departure_time"),
             _field(x, "odpt:trainType").alias("train_type"),
             _field(x, "odpt:trainNumber").alias("train_number"),
-            F.element_at(_field(x, "odpt:destinationStation"), 1).alias("destination"),
+            F.try_element_at(_field(x, "odpt:destinationStation"), F.lit(1)).alias("destination"),
         )
 
     cols = [
