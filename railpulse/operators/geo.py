@@ -5,7 +5,10 @@ its own and the eight surrounding cells (an equi-join on the cell id). If its ``
 than the nearest point that could lie outside that 3 x 3 block, the answer is final; otherwise the point is
 retried at the next level with cells twice as large. The first cell size is chosen from the data's extent
 and count so that a cell holds a handful of points on average, so the work per level follows the number of
-points, not its square. The last level uses one cell, which only isolated points still pending reach.
+points, not its square. Where points cluster, the first cells are made smaller until no cell holds more
+than a fixed number of points, so a dense district is never compared with itself as a whole. The last
+level uses one cell, which only isolated points still pending reach. (Places at exactly the same
+coordinates cannot be separated by any grid; such a pile is compared within itself.)
 """
 
 from __future__ import annotations
@@ -41,7 +44,14 @@ def _covered_km(lat: Column, cell_deg: float) -> Column:
     return F.least(F.lit(along_lat), along_lon)
 
 
-def nearest_neighbors(points: DataFrame, k: int, points_per_cell: float = 4.0) -> DataFrame:
+def _max_occupancy(pts: DataFrame, cell: float) -> int:
+    cells = pts.groupBy(F.floor(F.col("lon") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy")).count()
+    return cells.agg(F.max("count")).first()[0] or 0
+
+
+def nearest_neighbors(
+    points: DataFrame, k: int, points_per_cell: float = 4.0, max_per_cell: int = 64, min_cell: float = 1e-6
+) -> DataFrame:
     """For every point, its ``k`` nearest other points by great-circle distance.
 
     ``points`` has ``id`` (string), ``order_key`` (any orderable tie-break, smaller wins), ``lat``, ``lon``.
@@ -59,8 +69,12 @@ def nearest_neighbors(points: DataFrame, k: int, points_per_cell: float = 4.0) -
         pts.unpersist()
         return points.sparkSession.createDataFrame([], "id string, rank_no int, neighbor_id string, distance_km double")
     n = stats["n"]
-    extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"], 1e-6)
-    cell = max(extent * math.sqrt(points_per_cell / n), 1e-6)
+    extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"], min_cell)
+    cell = max(extent * math.sqrt(points_per_cell / n), min_cell)
+    # Dense clusters: shrink the first cells until none holds more than ``max_per_cell`` points, so no
+    # block compares a large cluster with itself; sparse points are picked up by the widening levels.
+    while cell / 2 >= min_cell and _max_occupancy(pts, cell) > max_per_cell:
+        cell /= 2
     others_available = n - 1
 
     done: list[DataFrame] = []

@@ -164,3 +164,14 @@ def test_station_groups_match_union_find(spark, sf01):
 def test_haversine_matches_known_distance(spark):
     row = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0)).alias("d")).first()
     assert abs(row.d - 6371.0 * math.pi / 180) < 1e-9
+
+
+def test_nearest_neighbours_with_a_dense_cluster_match_brute_force(spark):
+    rng = random.Random(9)
+    pts = [(f"c{i}", i, 35.68 + rng.random() * 0.001, 139.76 + rng.random() * 0.001) for i in range(300)]
+    pts += [(f"s{i}", 1000 + i, 35.0 + rng.random() * 1.5, 139.0 + rng.random() * 1.5) for i in range(60)]
+    df = spark.createDataFrame(pts, "id string, order_key int, lat double, lon double")
+    got = {}
+    for r in nearest_neighbors(df, 3, max_per_cell=16).orderBy("id", "rank_no").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    assert got == _brute_knn(pts, 3)
