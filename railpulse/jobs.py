@@ -600,8 +600,9 @@ def numeric_difference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scan_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and store the warehouse, then read the stored stations table back."""
-    folder = _built_warehouse(spark, source_dir)
+    """Store the stations table, then read it back from storage with its declared schema."""
+    folder = work_dir(spark, "stations-scan")
+    warehouse.write_table(_stations(_raw(spark, source_dir)), folder, "stations")
     return store.read_warehouse_table(spark, folder, "stations")
 
 
