@@ -28,11 +28,6 @@ def hour_of_day(col: Column) -> Column:
     return F.pmod(written_hour(col), F.lit(24))
 
 
-def minute_of_day(col: Column) -> Column:
-    """60 * written hour + minute of a valid time."""
-    return written_hour(col) * 60 + F.substring_index(col, ":", -1).cast("int")
-
-
 # The same rules for lambda variables inside array expressions (SQL text, applied to ``x``).
 def valid_time_sql(x: str) -> str:
     return f"coalesce({x} rlike '{VALID_TIME}', false)"

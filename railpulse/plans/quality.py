@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railpulse.functions.numbers import array_len
-from railpulse.functions.text import EDGE_SPACE
+from railpulse.functions.text import trim_space
 from railpulse.functions.times import is_valid_time
 
 COMPARATORS = ("=", "!=", ">", "<")
@@ -134,7 +134,7 @@ def _reasons(*checks) -> F.Column:
 
 def validate_station_feed(station_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check station records: ``no_title``, ``title_space``, ``bad_code``, ``no_survey``."""
-    trimmed = F.regexp_replace(F.col("title"), EDGE_SPACE, "")
+    trimmed = trim_space(F.col("title"))
     no_title = F.col("title").isNull() | (trimmed == "")
     code_ok = F.coalesce(F.col("station_code").rlike(r"^[A-Z][0-9]{2}$|^[A-Z]-[0-9]{2}$"), F.lit(False))
     reasons = _reasons(

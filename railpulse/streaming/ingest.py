@@ -20,10 +20,11 @@ from railpulse.sources.store import SnapshotTable
 
 
 def read_feed_stream(
-    spark: SparkSession, name: str, source_dir: str, file_glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, name: str, source_dir: str, file_glob: str | None = None, files_per_batch: int = 100
 ) -> DataFrame:
     """Stream the Parquet files of one raw feed from ``source_dir`` (optionally only files matching
-    ``file_glob``), oldest first."""
+    ``file_glob``), oldest first, at most ``files_per_batch`` files per micro-batch so a backlog is worked
+    off in bounded batches."""
     reader = spark.readStream.schema(schemas.RAW[name]).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
