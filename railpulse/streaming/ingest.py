@@ -140,7 +140,8 @@ def count_feed_updates_hourly(
 
 # Reference SQL (DuckDB) over the raw tables: the counts once every row has been consumed.
 FEED_UPDATES_HOURLY_SQL = """
-SELECT feed, operator, date_trunc('hour', updated_at) AS window_start, CAST(count(*) AS BIGINT) AS updates FROM (
+SELECT feed, operator, to_timestamp(floor(epoch(updated_at) / 3600) * 3600) AS window_start,
+       CAST(count(*) AS BIGINT) AS updates FROM (
   SELECT 'station' AS feed, CASE WHEN strpos(operator, 'Operator:') > 0 THEN split_part(operator, 'Operator:', 2) END AS operator,
          updated_at FROM station_feed
   UNION ALL
