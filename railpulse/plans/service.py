@@ -283,6 +283,7 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
             ).alias("l"),
         )
         .select("same_as", "pair", "issued_on", "updated_at", "l.v", "l.newer", "l.copies")
+        .checkpoint()  # narrow; used twice below, so the version ordering runs once
     )
     counts = (
         timetable_feed.select(F.col("uri").alias("v"), F.explode("departures.departure_time").alias("t"))
