@@ -6,9 +6,9 @@ than the nearest point that could lie outside that 3 x 3 block, the answer is fi
 retried at the next level with cells twice as large. The first cell size is chosen from the data's extent
 and count so that a cell holds a handful of points on average, so the work per level follows the number of
 points, not its square. Where points cluster, the first cells are made smaller until no cell holds more
-than a fixed number of points, so a dense district is never compared with itself as a whole. The last
-level uses one cell, which only isolated points still pending reach. (Places at exactly the same
-coordinates cannot be separated by any grid; such a pile is compared within itself.)
+than a fixed number of points, so a dense district is never compared with itself as a whole; places at
+exactly the same coordinates, which no grid separates, are answered from their own pile. The last level
+uses one cell, which only isolated points still pending reach.
 """
 
 from __future__ import annotations
@@ -59,8 +59,24 @@ def nearest_neighbors(
     fewer other points.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    pts = points.select("id", "order_key", "lat", "lon").cache()
-    stats = pts.agg(
+    everything = points.select("id", "order_key", "lat", "lon")
+    # Points at exactly the same place form a pile: within it every distance is 0 and ties go to the smaller
+    # key, so no point elsewhere can ever pick more than the pile's k + 1 smallest keys. Only those stay
+    # candidates (the limit runs map-side), and members of a pile larger than k take their k nearest from
+    # the pile itself. This keeps a pile of any size from being compared with itself.
+    ranked = top_k_per_group(everything, ["lat", "lon"], [F.asc("order_key"), F.asc("id")], k + 1, "pile_rank")
+    pts = ranked.drop("pile_rank").cache()
+    pile_size = everything.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("pile"))
+    in_piles = everything.join(pile_size, ["lat", "lon"]).where(F.col("pile") > k)
+    pile_answers = (
+        in_piles.select("id", "lat", "lon")
+        .join(pts.select(F.col("id").alias("neighbor_id"), F.col("order_key").alias("n_key"), "lat", "lon"), ["lat", "lon"])
+        .where(F.col("id") != F.col("neighbor_id"))
+    )
+    pile_answers = top_k_per_group(pile_answers, ["id"], [F.asc("n_key"), F.asc("neighbor_id")], k).select(
+        "id", "rank_no", "neighbor_id", F.lit(0.0).alias("distance_km")
+    )
+    stats = everything.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
         F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
@@ -71,14 +87,14 @@ def nearest_neighbors(
     n = stats["n"]
     extent = max(stats["lat1"] - stats["lat0"], stats["lon1"] - stats["lon0"], min_cell)
     cell = max(extent * math.sqrt(points_per_cell / n), min_cell)
-    # Dense clusters: shrink the first cells until none holds more than ``max_per_cell`` points, so no
+    # Dense clusters: shrink the first cells until none holds more than ``max_per_cell`` candidates, so no
     # block compares a large cluster with itself; sparse points are picked up by the widening levels.
     while cell / 2 >= min_cell and _max_occupancy(pts, cell) > max_per_cell:
         cell /= 2
     others_available = n - 1
 
-    done: list[DataFrame] = []
-    pending = pts
+    done: list[DataFrame] = [pile_answers]
+    pending = everything.join(in_piles.select("id"), "id", "left_anti")
     while True:
         final = cell >= 360.0
         size = 360.0 if final else cell

@@ -175,3 +175,15 @@ def test_nearest_neighbours_with_a_dense_cluster_match_brute_force(spark):
     for r in nearest_neighbors(df, 3, max_per_cell=16).orderBy("id", "rank_no").collect():
         got.setdefault(r.id, []).append(r.neighbor_id)
     assert got == _brute_knn(pts, 3)
+
+
+def test_nearest_neighbours_with_a_pile_at_one_place_match_brute_force(spark):
+    rng = random.Random(4)
+    pts = [(f"pile{i:02d}", i, 35.7, 139.7) for i in range(50)]  # fifty places at exactly one point
+    pts += [("pair_a", 500, 35.9, 139.9), ("pair_b", 501, 35.9, 139.9)]
+    pts += [(f"s{i}", 1000 + i, 35.0 + rng.random(), 139.0 + rng.random()) for i in range(40)]
+    df = spark.createDataFrame(pts, "id string, order_key int, lat double, lon double")
+    got = {}
+    for r in nearest_neighbors(df, 3).orderBy("id", "rank_no").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    assert got == _brute_knn(pts, 3)
