@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import schemas
-from railpulse.plans import census, merges, models, quality, reports, ridership, service, stations, steps, tables, warehouse
+from railpulse.plans import (
+    census, matching, merges, models, quality, reports, ridership, service, stations, steps, tables, warehouse,
+)
 from railpulse.session import work_dir
 from railpulse.sources import store
 from railpulse.sources.raw import RawTables
@@ -35,6 +37,19 @@ def _figures(raw: RawTables) -> DataFrame:
     return ridership.latest_figures(raw.survey_feed)
 
 
+def _area_rows(raw: RawTables) -> DataFrame:
+    """Stations rows per area and survey, computed from the feeds without building the stations table."""
+    return matching.area_survey_rows(raw.station_feed, raw.station_address, raw.postal_code)
+
+
+def _station_areas(raw: RawTables) -> DataFrame:
+    return matching.station_area_pairs(raw.station_feed, raw.station_address, raw.postal_code)
+
+
+def _survey_areas(raw: RawTables) -> DataFrame:
+    return matching.survey_area_pairs(_area_rows(raw))
+
+
 # Warehouse tables -------------------------------------------------------------------------------------
 def _store_and_read(spark: SparkSession, df: DataFrame, name: str, label: str) -> DataFrame:
     folder = work_dir(spark, label)
@@ -107,20 +122,20 @@ def passengers_of_year(spark: SparkSession, source_dir: str, year: int = 2021) -
 def top_areas_by_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten census areas by stations-table rows."""
     raw = _raw(spark, source_dir)
-    return reports.top_areas_by_stations(tables.build_population(raw.census), _stations(raw), k=10)
+    return reports.top_areas_by_stations(tables.build_population(raw.census), _area_rows(raw), k=10)
 
 
 def top_areas_by_distinct_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten census areas by distinct stations."""
     raw = _raw(spark, source_dir)
-    return reports.top_areas_by_distinct_stations(tables.build_population(raw.census), _stations(raw), k=10)
+    return reports.top_areas_by_distinct_stations(tables.build_population(raw.census), _station_areas(raw), k=10)
 
 
 def day_night_gap_ridership(spark: SparkSession, source_dir: str) -> DataFrame:
     """2021 passengers over the stations rows of the ten areas with the largest day/night gap."""
     raw = _raw(spark, source_dir)
     return reports.day_night_gap_ridership(
-        tables.build_population(raw.census), _stations(raw), tables.build_passengers(raw.survey_feed), 2021, 10
+        tables.build_population(raw.census), _area_rows(raw), tables.build_passengers(raw.survey_feed), 2021, 10
     )
 
 
@@ -129,7 +144,7 @@ def day_night_gap_municipalities(spark: SparkSession, source_dir: str) -> DataFr
     raw = _raw(spark, source_dir)
     c = raw.census
     return reports.day_night_gap_municipalities(
-        c, tables.build_population(c), _stations(raw), tables.build_passengers(raw.survey_feed), 2021, 10
+        c, tables.build_population(c), _area_rows(raw), tables.build_passengers(raw.survey_feed), 2021, 10
     )
 
 
@@ -137,7 +152,7 @@ def day_night_gap_ridership_dedup(spark: SparkSession, source_dir: str) -> DataF
     """Gap-ranked areas with each survey's current 2021 figure counted once per area."""
     raw = _raw(spark, source_dir)
     return reports.day_night_gap_ridership_dedup(
-        tables.build_population(raw.census), _stations(raw), _figures(raw), 2021, 10
+        tables.build_population(raw.census), _survey_areas(raw), _figures(raw), 2021, 10
     )
 
 
@@ -145,13 +160,13 @@ def station_density_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct stations per municipality and per 100,000 residents."""
     raw = _raw(spark, source_dir)
     c = raw.census
-    return reports.station_density_by_area(c, tables.build_population(c), _stations(raw))
+    return reports.station_density_by_area(c, tables.build_population(c), _station_areas(raw))
 
 
 def approx_distinct_stations_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct stations per census area."""
     raw = _raw(spark, source_dir)
-    return reports.approx_distinct_stations_by_area(tables.build_population(raw.census), _stations(raw))
+    return reports.approx_distinct_stations_by_area(tables.build_population(raw.census), _station_areas(raw))
 
 
 def area_service_per_resident(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +174,7 @@ def area_service_per_resident(spark: SparkSession, source_dir: str) -> DataFrame
     raw = _raw(spark, source_dir)
     c = raw.census
     return reports.area_service_per_resident(
-        c, tables.build_population(c), _stations(raw), service.weekday_departures_per_station(raw.timetable_feed)
+        c, tables.build_population(c), _station_areas(raw), service.weekday_departures_per_station(raw.timetable_feed)
     )
 
 
@@ -167,7 +182,7 @@ def gap_ridership_correlation(spark: SparkSession, source_dir: str) -> DataFrame
     """Per year, correlation across municipalities of ridership with the day/night population gap."""
     raw = _raw(spark, source_dir)
     c = raw.census
-    by_area = ridership.ridership_by_area_year(_figures(raw), _stations(raw))
+    by_area = ridership.ridership_by_area_year(_figures(raw), _survey_areas(raw))
     return reports.gap_ridership_correlation(c, tables.build_population(c), by_area)
 
 
@@ -299,7 +314,7 @@ def departures_by_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def departures_per_area_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
-    return service.departures_per_area_hour(raw.timetable_feed, _stations(raw))
+    return service.departures_per_area_hour(raw.timetable_feed, _station_areas(raw))
 
 
 def timetable_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,7 +332,7 @@ def passengers_latest_figures(spark: SparkSession, source_dir: str) -> DataFrame
 
 def ridership_by_area_year(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
-    return ridership.ridership_by_area_year(_figures(raw), _stations(raw))
+    return ridership.ridership_by_area_year(_figures(raw), _survey_areas(raw))
 
 
 def ridership_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,13 +349,13 @@ def top_stations_by_ridership(spark: SparkSession, source_dir: str) -> DataFrame
 
 def ridership_rank_within_area(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
-    return ridership.ridership_rank_within_area(_figures(raw), _stations(raw), 2021)
+    return ridership.ridership_rank_within_area(_figures(raw), _survey_areas(raw), 2021)
 
 
 def ridership_per_resident(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     c = raw.census
-    by_area = ridership.ridership_by_area_year(_figures(raw), _stations(raw))
+    by_area = ridership.ridership_by_area_year(_figures(raw), _survey_areas(raw))
     return ridership.ridership_per_resident(c, tables.build_population(c), by_area, 2021)
 
 
@@ -351,7 +366,7 @@ def ridership_per_departure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ridership_rollup_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
-    return ridership.ridership_rollup_by_group(ridership.ridership_by_area_year(_figures(raw), _stations(raw)), 2021)
+    return ridership.ridership_rollup_by_group(ridership.ridership_by_area_year(_figures(raw), _survey_areas(raw)), 2021)
 
 
 def ridership_cube_operator_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,7 +380,7 @@ def ridership_outlier_years(spark: SparkSession, source_dir: str) -> DataFrame:
 def operator_share_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each operator's share of every municipality's ridership per year."""
     raw = _raw(spark, source_dir)
-    return ridership.operator_share_by_area(_figures(raw), _stations(raw))
+    return ridership.operator_share_by_area(_figures(raw), _survey_areas(raw))
 
 
 def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,7 +394,7 @@ def ridership_service_model(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     c = raw.census
     features = models.service_features(
-        _figures(raw), raw.station_feed, raw.timetable_feed, _stations(raw), tables.build_population(c)
+        _figures(raw), raw.station_feed, raw.timetable_feed, _survey_areas(raw), tables.build_population(c)
     )
     return models.ridership_service_model(features, work_dir(spark, "service-model"))
 

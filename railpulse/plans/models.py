@@ -84,14 +84,14 @@ def service_features(
     figures: DataFrame,
     station_feed: DataFrame,
     timetable_feed: DataFrame,
-    stations: DataFrame,
+    survey_areas: DataFrame,
     population: DataFrame,
     year: int = TARGET_YEAR,
 ) -> DataFrame:
     """Per surveyed station: passengers of ``year``, weekday departures at its stations, and the mean
     daytime and resident population of its municipalities."""
     per_dep = ridership.ridership_per_departure(figures, station_feed, timetable_feed, year)
-    areas = ridership.survey_areas(stations).join(
+    areas = survey_areas.join(
         population.select("area_code", "daytime_population", "population"), "area_code"
     )
     area_pop = areas.groupBy("survey_id").agg(

@@ -23,44 +23,45 @@ def _count_per_area(population: DataFrame, per_area: DataFrame, value: str, out:
     )
 
 
-def top_areas_by_stations(population: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:
+def top_areas_by_stations(population: DataFrame, area_rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` census areas with the most stations-table rows (``area_code, area_name, n_stations``).
 
-    Rows are counted, so a station matched through several address rows, postal rows or surveys counts
-    several times. Areas without stations count 0; ties go to the lower area code. Stations are counted per
-    area before the join, so the join sees one row per area instead of every stations row.
+    ``area_rows`` is ``area_code, survey_id, rows`` (:mod:`railpulse.plans.matching`, from the feeds or
+    from a stored stations table). Rows are counted, so a station matched through several address rows,
+    postal rows or surveys counts several times. Areas without stations count 0; ties go to the lower area
+    code. The join with the census sees one row per area.
     """
-    per_area = stations.groupBy("area_code").agg(F.count(F.lit(1)).alias("n"))
+    per_area = area_rows.groupBy("area_code").agg(F.sum("rows").alias("n"))
     ranked = _count_per_area(population, per_area, "n", "n_stations")
     return top_k(ranked, [F.desc("n_stations"), F.asc("area_code")], k)
 
 
-def top_areas_by_distinct_stations(population: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:
-    """As :func:`top_areas_by_stations`, counting distinct station ids instead of rows."""
-    per_area = stations.where(F.col("station_id").isNotNull()).groupBy("area_code").agg(
-        F.count_distinct("station_id").alias("n")
-    )
+def top_areas_by_distinct_stations(population: DataFrame, station_areas: DataFrame, k: int = 10) -> DataFrame:
+    """As :func:`top_areas_by_stations`, counting distinct station ids instead of rows; ``station_areas``
+    holds the distinct ``station_id, area_code`` pairs."""
+    per_area = station_areas.groupBy("area_code").agg(F.count(F.lit(1)).alias("n"))
     ranked = _count_per_area(population, per_area, "n", "n_stations")
     return top_k(ranked, [F.desc("n_stations"), F.asc("area_code")], k)
 
 
-def approx_distinct_stations_by_area(population: DataFrame, stations: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_stations_by_area(population: DataFrame, station_areas: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct stations per census area with a HyperLogLog++ sketch.
 
     Sketches merge map-side and are a few kilobytes per area whatever the data volume. With ``rsd=0.01`` the
     standard error is 1%, and small counts are exact in the sketch's sparse mode. Areas without stations
     get 0.
     """
-    per_area = stations.groupBy("area_code").agg(F.approx_count_distinct("station_id", rsd).alias("n"))
+    per_area = station_areas.groupBy("area_code").agg(F.approx_count_distinct("station_id", rsd).alias("n"))
     return population.join(per_area, "area_code", "left").select(
         "area_code", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("approx_stations")
     )
 
 
-def station_density_by_area(census: DataFrame, population: DataFrame, stations: DataFrame) -> DataFrame:
-    """Distinct stations per municipality and per 100,000 residents."""
+def station_density_by_area(census: DataFrame, population: DataFrame, station_areas: DataFrame) -> DataFrame:
+    """Distinct stations per municipality and per 100,000 residents (``station_areas``: distinct
+    ``station_id, area_code`` pairs)."""
     municipalities = census.where(F.col("area_level") == "2").select("area_code").distinct()
-    per_area = stations.groupBy("area_code").agg(F.count_distinct("station_id").alias("n"))
+    per_area = station_areas.groupBy("area_code").agg(F.count(F.lit(1)).alias("n"))
     return (
         population.join(municipalities, "area_code", "left_semi")
         .join(per_area, "area_code", "left")
@@ -89,13 +90,13 @@ def gap_ranked_areas(population: DataFrame, k: int, municipalities: DataFrame |
     return top_k(gaps, [F.desc_nulls_last("population_diff"), F.asc("area_code")], k)
 
 
-def _ridership_of_chosen(chosen: DataFrame, stations: DataFrame, per_survey: DataFrame) -> DataFrame:
-    """Sum ``per_survey.passengers`` over the stations rows of each chosen area; areas without any
-    pair drop out."""
-    # ``chosen`` has at most k rows, a proven bound, so it is broadcast to the stations scan.
-    rows = stations.select("area_code", "survey_id").join(F.broadcast(chosen.select("area_code")), "area_code")
+def _ridership_of_chosen(chosen: DataFrame, area_rows: DataFrame, per_survey: DataFrame) -> DataFrame:
+    """Sum ``per_survey.passengers`` over the stations rows of each chosen area (a survey's sum counts once
+    per stations row); areas without any pair drop out."""
+    # ``chosen`` has at most k rows, a proven bound, so it is broadcast.
+    rows = area_rows.join(F.broadcast(chosen.select("area_code")), "area_code")
     paired = rows.join(per_survey, "survey_id")
-    totals = paired.groupBy("area_code").agg(F.sum("passengers").alias("total_passengers"))
+    totals = paired.groupBy("area_code").agg(F.sum(F.col("rows") * F.col("passengers")).alias("total_passengers"))
     return (
         chosen.join(totals, "area_code")
         .select("area_code", "area_name", "population_diff", F.col("total_passengers").cast("bigint"))
@@ -104,14 +105,14 @@ def _ridership_of_chosen(chosen: DataFrame, stations: DataFrame, per_survey: Dat
 
 
 def day_night_gap_ridership(
-    population: DataFrame, stations: DataFrame, passengers: DataFrame, year: int = 2021, k: int = 10
+    population: DataFrame, area_rows: DataFrame, passengers: DataFrame, year: int = 2021, k: int = 10
 ) -> DataFrame:
     """Passengers of ``year`` over the stations rows of the ``k`` areas with the largest day/night gap.
 
     The top ``k`` is taken before any join, so a chosen area without a station or a figure for the year
     drops out and fewer than ``k`` rows can result. Every stations row pairs with every passengers row of its
-    survey and year; passengers are first summed per survey (one row per survey instead of every pair), which
-    gives the same total without materializing the pairs.
+    survey and year; passengers are first summed per survey and stations rows counted per area and survey
+    (``area_rows``), and the total is the sum of their products, without materializing any pair.
     """
     chosen = gap_ranked_areas(population, k)
     per_survey = (
@@ -119,13 +120,13 @@ def day_night_gap_ridership(
         .groupBy("survey_id")
         .agg(F.sum("passengers").alias("passengers"))
     )
-    return _ridership_of_chosen(chosen, stations, per_survey)
+    return _ridership_of_chosen(chosen, area_rows, per_survey)
 
 
 def day_night_gap_municipalities(
     census: DataFrame,
     population: DataFrame,
-    stations: DataFrame,
+    area_rows: DataFrame,
     passengers: DataFrame,
     year: int = 2021,
     k: int = 10,
@@ -138,23 +139,20 @@ def day_night_gap_municipalities(
         .groupBy("survey_id")
         .agg(F.sum("passengers").alias("passengers"))
     )
-    return _ridership_of_chosen(chosen, stations, per_survey)
+    return _ridership_of_chosen(chosen, area_rows, per_survey)
 
 
 def day_night_gap_ridership_dedup(
-    population: DataFrame, stations: DataFrame, figures: DataFrame, year: int = 2021, k: int = 10
+    population: DataFrame, survey_areas: DataFrame, figures: DataFrame, year: int = 2021, k: int = 10
 ) -> DataFrame:
     """Gap-ranked areas with each survey's current figure for ``year`` counted once per area.
 
     ``figures`` is one current figure per survey and year (see
-    :func:`railpulse.plans.ridership.latest_figures`).
+    :func:`railpulse.plans.ridership.latest_figures`); ``survey_areas`` the distinct ``survey_id, area_code``
+    pairs of the stations table.
     """
     chosen = gap_ranked_areas(population, k)
-    surveys = (
-        stations.select("area_code", "survey_id")
-        .join(F.broadcast(chosen.select("area_code")), "area_code")
-        .distinct()
-    )
+    surveys = survey_areas.join(F.broadcast(chosen.select("area_code")), "area_code")
     of_year = figures.where(F.col("year") == year).select("survey_id", "passengers")
     totals = surveys.join(of_year, "survey_id").groupBy("area_code").agg(
         F.sum("passengers").alias("total_passengers")
@@ -243,17 +241,18 @@ DAY_NIGHT_GAP_RIDERSHIP_DEDUP_SQL = _gap_dedup_sql()
 
 
 def area_service_per_resident(
-    census: DataFrame, population: DataFrame, stations: DataFrame, weekday_per_station: DataFrame
+    census: DataFrame, population: DataFrame, station_areas: DataFrame, weekday_per_station: DataFrame
 ) -> DataFrame:
     """Weekday train service of every municipality relative to who lives and works there.
 
     ``weekday_per_station`` is ``station, hour_of_day, departures`` (see
     :func:`railpulse.plans.service.weekday_departures_per_station`). A station's municipalities are the
-    distinct area codes of its stations-table rows. Municipalities without service get 0 departures.
+    distinct area codes of its stations-table rows (``station_areas``). Municipalities without service get
+    0 departures.
     """
     municipalities = census.where(F.col("area_level") == "2").select("area_code")
     per_station = weekday_per_station.groupBy("station").agg(F.sum("departures").alias("departures"))
-    areas = stations.select(F.col("station_id").alias("station"), "area_code").distinct()
+    areas = station_areas.select(F.col("station_id").alias("station"), "area_code")
     per_area = per_station.join(areas, "station").groupBy("area_code").agg(F.sum("departures").alias("d"))
     return (
         population.join(municipalities, "area_code", "left_semi")

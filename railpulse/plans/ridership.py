@@ -56,18 +56,14 @@ def passengers_latest_figures(survey_feed: DataFrame) -> DataFrame:
     return latest_figures(survey_feed).select("survey_id", "year", "passengers", "updated_at")
 
 
-def survey_areas(stations: DataFrame) -> DataFrame:
-    """``survey_id, area_code``: the distinct municipalities of each survey's stations-table rows."""
-    return stations.select("survey_id", "area_code").distinct()
-
-
-def ridership_by_area_year(figures: DataFrame, stations: DataFrame) -> DataFrame:
-    """Daily passengers per municipality and year, each survey counted once per area it lies in."""
+def ridership_by_area_year(figures: DataFrame, survey_areas: DataFrame) -> DataFrame:
+    """Daily passengers per municipality and year, each survey counted once per area it lies in
+    (``survey_areas``: distinct ``survey_id, area_code`` pairs of the stations table)."""
     known = figures.where(F.col("passengers").isNotNull()).select("survey_id", "year", "passengers")
     # (survey, year) is unique in ``known`` and (survey, area) in survey_areas, so counting rows counts
     # distinct surveys.
     return (
-        known.join(survey_areas(stations), "survey_id")
+        known.join(survey_areas, "survey_id")
         .groupBy("area_code", "year")
         .agg(F.count(F.lit(1)).alias("surveys"), F.sum("passengers").cast("bigint").alias("passengers"))
     )
@@ -113,11 +109,11 @@ def top_stations_by_ridership(figures: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("year", F.col("rank_no").cast("int"), "survey_id", "passengers")
 
 
-def ridership_rank_within_area(figures: DataFrame, stations: DataFrame, year: int = 2021) -> DataFrame:
+def ridership_rank_within_area(figures: DataFrame, survey_areas: DataFrame, year: int = 2021) -> DataFrame:
     """Surveys ranked within each municipality by one year's figure (equal figures share a rank), with
     each one's share of the area total."""
     known = figures.where((F.col("year") == year) & F.col("passengers").isNotNull()).select("survey_id", "passengers")
-    rows = known.join(survey_areas(stations), "survey_id")
+    rows = known.join(survey_areas, "survey_id")
     # One row per area and survey: the window's size follows the number of surveys in an area.
     w = Window.partitionBy("area_code")
     return rows.select(
@@ -331,12 +327,12 @@ WHERE f.year = 2021 AND f.passengers IS NOT NULL
 """
 
 
-def operator_share_by_area(figures: DataFrame, stations: DataFrame) -> DataFrame:
+def operator_share_by_area(figures: DataFrame, survey_areas: DataFrame) -> DataFrame:
     """Each operator's surveys, passengers and share of a municipality's ridership per year (each survey
     counted once per area)."""
     known = figures.where(F.col("passengers").isNotNull()).select("survey_id", "year", "passengers", "operator")
     per = (
-        known.join(survey_areas(stations), "survey_id")
+        known.join(survey_areas, "survey_id")
         .groupBy("area_code", "year", "operator")
         .agg(F.count(F.lit(1)).alias("surveys"), F.sum("passengers").cast("bigint").alias("passengers"))
     )

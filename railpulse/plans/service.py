@@ -236,7 +236,7 @@ def weekday_departures_per_station(timetable_feed: DataFrame) -> DataFrame:
     )
 
 
-def departures_per_area_hour(timetable_feed: DataFrame, stations: DataFrame) -> DataFrame:
+def departures_per_area_hour(timetable_feed: DataFrame, station_areas: DataFrame) -> DataFrame:
     """Valid current weekday departures per municipality and clock hour.
 
     A station's municipalities are the distinct area codes of its stations-table rows; one with two areas
@@ -244,7 +244,7 @@ def departures_per_area_hour(timetable_feed: DataFrame, stations: DataFrame) ->
     per station and hour rather than every departure.
     """
     per_station = weekday_departures_per_station(timetable_feed)
-    areas = stations.select(F.col("station_id").alias("station"), "area_code").distinct()
+    areas = station_areas.select(F.col("station_id").alias("station"), "area_code")
     return (
         per_station.join(areas, "station")
         .groupBy("area_code", "hour_of_day")

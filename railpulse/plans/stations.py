@@ -130,13 +130,22 @@ def lost_stations_report(station_feed: DataFrame, station_address: DataFrame, po
 
 def station_area_resolution(station_feed: DataFrame, station_address: DataFrame, postal_code: DataFrame) -> DataFrame:
     """Municipalities of each station id by name and postal matching, surveys ignored, with the number of
-    distinct address rows behind each."""
+    distinct address rows behind each.
+
+    Address rows are first counted per name and area; an address row has one name, so the titles of an id
+    match disjoint rows and per-name counts simply add up. Ids therefore meet one row per name and area,
+    never every address row of a popular name.
+    """
     names = station_feed.where(F.col("title").isNotNull()).select("same_as", "title").distinct()
-    located = station_locator(station_address, postal_code)
+    per_name = (
+        station_locator(station_address, postal_code)
+        .groupBy("station_name", "area_code")
+        .agg(F.count_distinct("station_cd").alias("rows"))
+    )
     return (
-        names.join(located, names["title"] == located["station_name"])
+        names.join(per_name, names["title"] == per_name["station_name"])
         .groupBy(F.col("same_as").alias("station_id"), "area_code")
-        .agg(F.count_distinct("station_cd").alias("n_address_rows"))
+        .agg(F.sum("rows").cast("bigint").alias("n_address_rows"))
     )
 
 
@@ -180,19 +189,26 @@ def normalized_name_match(station_feed: DataFrame, station_address: DataFrame, p
 
 
 def closed_stations_in_feed(station_feed: DataFrame, station_address: DataFrame) -> DataFrame:
-    """Station ids whose name-matched address rows include closed ones (``e_status`` 2)."""
+    """Station ids whose name-matched address rows include closed ones (``e_status`` 2).
+
+    Address rows are summarized per name first (rows, closed rows, last closing date); an address row has
+    one name, so an id's titles match disjoint rows and the per-name figures add up without listing every
+    address row for every id.
+    """
     names = station_feed.where(F.col("title").isNotNull()).select("same_as", "title").distinct()
-    addr = station_address.select("station_name", "station_cd", "e_status", "close_ymd")
-    matched = names.join(addr, names["title"] == addr["station_name"]).select(
-        "same_as", "station_cd", "e_status", "close_ymd"
-    ).distinct()
     closed = F.col("e_status") == "2"
+    per_name = station_address.groupBy("station_name").agg(
+        F.count_distinct("station_cd").alias("rows"),
+        F.count_distinct(F.when(closed, F.col("station_cd"))).alias("closed"),
+        F.max(F.when(closed, F.col("close_ymd"))).alias("last"),
+    )
     return (
-        matched.groupBy(F.col("same_as").alias("station_id"))
+        names.join(per_name, names["title"] == per_name["station_name"])
+        .groupBy(F.col("same_as").alias("station_id"))
         .agg(
-            F.count_distinct("station_cd").alias("matched_rows"),
-            F.count_distinct(F.when(closed, F.col("station_cd"))).alias("closed_rows"),
-            F.max(F.when(closed, F.col("close_ymd"))).alias("last_close"),
+            F.sum("rows").cast("bigint").alias("matched_rows"),
+            F.sum("closed").cast("bigint").alias("closed_rows"),
+            F.max("last").alias("last_close"),
         )
         .where(F.col("closed_rows") > 0)
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railpulse.operators.geo import haversine_km, nearest_neighbors
-from railpulse.plans import reports, service, stations, tables
+from railpulse.plans import matching, reports, service, stations, tables
 from tests.rows import address, frame, postal, station
 
 
@@ -90,7 +90,8 @@ def test_approximate_distinct_stations_within_bounds(spark, sf01):
     raw = {n: spark.read.parquet(f"{sf01}/{n}.parquet") for n in ("station_feed", "station_address", "postal_code", "census")}
     st = tables.build_stations(raw["station_feed"], raw["station_address"], raw["postal_code"])
     pop = tables.build_population(raw["census"])
-    approx = {r.area_code: r.approx_stations for r in reports.approx_distinct_stations_by_area(pop, st).collect()}
+    pairs = matching.station_area_pairs(raw["station_feed"], raw["station_address"], raw["postal_code"])
+    approx = {r.area_code: r.approx_stations for r in reports.approx_distinct_stations_by_area(pop, pairs).collect()}
     exact = {
         r.area_code: r.n
         for r in pop.join(st.groupBy("area_code").agg(F.count_distinct("station_id").alias("n")), "area_code", "left")

@@ -6,7 +6,7 @@ import os
 
 from railpulse import schemas
 from railpulse.cli import main as cli_main
-from railpulse.plans import reports, warehouse
+from railpulse.plans import matching, reports, warehouse
 from railpulse.sources import store
 from railpulse.sources.inputs import read_inputs
 
@@ -100,9 +100,10 @@ def test_raw_files_to_checked_tables_and_reports(spark, scratch):
         ("tx.Station:A.L.X", "0123456", "71101"), ("tx.Station:B.M.Y", "1000001", "71102")
     ]
     assert [r.train_type for r in read["timetables"].orderBy("departure_time").collect()] == ["tx.TrainType:A.Local", None]
-    q1 = [tuple(r) for r in reports.top_areas_by_stations(read["population"], read["stations"], 10).collect()]
+    rows = matching.area_survey_rows_of(read["stations"])
+    q1 = [tuple(r) for r in reports.top_areas_by_stations(read["population"], rows, 10).collect()]
     assert q1 == [("71101", "Area 71101", 1), ("71102", "Area 71102", 1), ("71000", "Area 71000", 0)]
-    q2 = [tuple(r) for r in reports.day_night_gap_ridership(read["population"], read["stations"], read["passengers"]).collect()]
+    q2 = [tuple(r) for r in reports.day_night_gap_ridership(read["population"], rows, read["passengers"]).collect()]
     assert q2 == [("71101", "Area 71101", 450, 100), ("71102", "Area 71102", 250, 40)]
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from railpulse import jobs
 from railpulse.cli import job_names
-from railpulse.plans import reports, tables, warehouse
+from railpulse.plans import matching, reports, tables, warehouse
 from railpulse.sources import store
 from railpulse.sources.raw import RawTables
 
@@ -30,11 +30,14 @@ def test_gap_report_over_stored_tables_reads_one_year(spark, data_root, scratch)
     raw = RawTables(spark, f"{data_root}/sf0.001")
     warehouse.write_tables(warehouse.build_tables({n: getattr(raw, n) for n in jobs.RAW_TABLES}), scratch)
     read = {n: store.read_warehouse_table(spark, scratch, n) for n in ("population", "stations", "passengers")}
-    df = reports.day_night_gap_ridership(read["population"], read["stations"], read["passengers"], 2021, 10)
+    rows = matching.area_survey_rows_of(read["stations"])
+    df = reports.day_night_gap_ridership(read["population"], rows, read["passengers"], 2021, 10)
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan and "= 2021)" in plan
     assert "TakeOrderedAndProject" in plan
-    assert df.count() == reports.day_night_gap_ridership(
-        tables.build_population(raw.census), tables.build_stations(raw.station_feed, raw.station_address, raw.postal_code),
+    from_feeds = reports.day_night_gap_ridership(
+        tables.build_population(raw.census),
+        matching.area_survey_rows(raw.station_feed, raw.station_address, raw.postal_code),
         tables.build_passengers(raw.survey_feed),
-    ).count()
+    )
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, from_feeds.collect()))
