@@ -7,8 +7,6 @@ folder per survey year, so readers of one year touch only that folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,14 +63,9 @@ def write_table(df: DataFrame, warehouse_dir: str, name: str) -> None:
 
 
 def write_tables(built: dict[str, DataFrame], warehouse_dir: str) -> None:
-    """Store several tables at once: each write is its own Spark job, submitted from its own driver thread,
-    so a table whose input arrives in few splits does not leave the rest of the cluster idle. Every write is
-    attempted; the first failure is raised afterwards."""
-    with ThreadPoolExecutor(max_workers=max(1, len(built))) as pool:
-        futures = [pool.submit(write_table, df, warehouse_dir, name) for name, df in built.items()]
-    errors = [f.exception() for f in futures if f.exception() is not None]
-    if errors:
-        raise errors[0]
+    """Store several tables, each replacing its earlier contents."""
+    for name, df in built.items():
+        write_table(df, warehouse_dir, name)
 
 
 def read_stored(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame | None:
