@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import schemas
-from railpulse.sources import odpt, raw
+from railpulse.sources import published, raw
 
 
 def read_input(spark: SparkSession, name: str, fmt: str, paths: list[str]) -> DataFrame:
     if fmt == "published-jsonl":
-        return odpt.read_published_feed(spark, name, paths, multi_line=False)
+        return published.read_published_feed(spark, name, paths, multi_line=False)
     if fmt == "published-json":
-        return odpt.read_published_feed(spark, name, paths, multi_line=True)
+        return published.read_published_feed(spark, name, paths, multi_line=True)
     if fmt == "published-csv":
         if name != "census":
             raise ValueError("only the census is published as bilingual CSV")
-        return odpt.read_census_csv(spark, paths)
+        return published.read_census_csv(spark, paths)
     return raw.read_feed(spark, name, paths, fmt)
 
 
