@@ -113,3 +113,13 @@ def test_command_line_builds_from_an_input_spec(spark, scratch, capsys):
     cli_main(["sql", "--warehouse", f"{scratch}/wh", "SELECT count(*) AS n FROM timetables"])
     out = capsys.readouterr().out
     assert "passengers" in out and "|2  |" in out
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, scratch, capsys):
+    cli_main(["list"])
+    names = capsys.readouterr().out.split()
+    assert "build_warehouse" in names and "top_areas_by_stations" in names and "census_long" in names
+    cli_main(["run", "census_long", "--source", f"{data_root}/sf0.001", "--output", f"{scratch}/long"])
+    assert spark.read.parquet(f"{scratch}/long").count() > 0
+    cli_main(["run", "top_areas_by_stations", "--source", f"{data_root}/sf0.001", "--show", "3"])
+    assert "n_stations" in capsys.readouterr().out
