@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railpulse.operators.geo import haversine_km, nearest_neighbors
+from railpulse import jobs
 from railpulse.plans import matching, reports, service, stations, tables
 from tests.rows import address, frame, postal, station
 
@@ -188,3 +189,25 @@ def test_nearest_neighbours_with_a_pile_at_one_place_match_brute_force(spark):
     for r in nearest_neighbors(df, 3).orderBy("id", "rank_no").collect():
         got.setdefault(r.id, []).append(r.neighbor_id)
     assert got == _brute_knn(pts, 3)
+
+
+def test_station_districts_are_consistent(spark, sf01):
+    address = spark.read.parquet(f"{sf01}/station_address.parquet")
+    places = stations.station_places(address).toPandas()
+    districts = stations.station_clusters(address, k=12).toPandas()
+    assert sorted(districts.station_g_cd) == sorted(places.station_g_cd)  # each place exactly once
+    sizes = districts.groupby("district").station_g_cd.count()
+    assert (districts.district_size == districts.district.map(sizes)).all()
+    centers = districts.groupby("district")[["lon", "lat"]].mean()
+    assert ((districts.center_lon - districts.district.map(centers.lon)).abs() < 1e-9).all()
+    assert (districts.distance_km >= 0).all() and districts.district.nunique() <= 12
+
+
+def test_service_model_fits_better_than_the_mean(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    out = jobs.ridership_service_model(spark, folder).toPandas()
+    assert len(out) > 0
+    assert ((out.passengers - out.predicted - out.residual).abs() < 1e-6).all()
+    sse_model = (out.residual ** 2).sum()
+    sse_mean = ((out.passengers - out.passengers.mean()) ** 2).sum()
+    assert sse_model <= sse_mean
