@@ -456,9 +456,11 @@ def timetable_station_integrity(spark: SparkSession, source_dir: str) -> DataFra
 # Incremental maintenance -----------------------------------------------------------------------------
 def merge_station_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the delivered station records into a new station dimension store; returns the dimension."""
-    versions = merges.station_version_store(spark, work_dir(spark, "station-versions"))
-    merges.merge_station_versions(versions, _raw(spark, source_dir).station_feed)
-    return merges.station_dimension(versions.current())
+    folder = work_dir(spark, "station-dimension")
+    versions = merges.station_version_store(spark, f"{folder}/versions")
+    dimension = merges.station_dimension_store(spark, f"{folder}/dimension")
+    merges.merge_station_updates(versions, dimension, _raw(spark, source_dir).station_feed)
+    return dimension.current()
 
 
 def station_history(spark: SparkSession, source_dir: str) -> DataFrame:

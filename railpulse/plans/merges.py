@@ -66,6 +66,32 @@ def merge_station_versions(stored: SnapshotTable, batch: DataFrame) -> int:
     return stored.commit(current.unionByName(new))
 
 
+DIMENSION_SCHEMA = schemas.T.StructType(
+    [
+        schemas.T.StructField("station_id", schemas.S),
+        schemas.T.StructField("title", schemas.S),
+        schemas.T.StructField("station_code", schemas.S),
+        schemas.T.StructField("passenger_survey", schemas.T.ArrayType(schemas.S)),
+        schemas.T.StructField("updated_at", schemas.T.TimestampType()),
+        schemas.T.StructField("first_seen", schemas.T.TimestampType()),
+        schemas.T.StructField("versions", schemas.L),
+    ]
+)
+
+
+def station_dimension_store(spark: SparkSession, path: str) -> SnapshotTable:
+    """The stored station dimension (one row per station id)."""
+    return SnapshotTable(spark, path, DIMENSION_SCHEMA)
+
+
+def merge_station_updates(versions: SnapshotTable, dimension: SnapshotTable, batch: DataFrame) -> int:
+    """Merge delivered station records: add their new versions, then store the dimension derived from all
+    versions. The versions are the source of truth; if a run stops between the two commits, the next merge
+    (or a re-applied batch) brings the dimension up to date. Returns the dimension's committed version."""
+    merge_station_versions(versions, batch)
+    return dimension.commit(station_dimension(versions.current()))
+
+
 def station_dimension(versions: DataFrame) -> DataFrame:
     """One row per station id: fields of its newest version (``updated_at``, then ``uri``), when it was first
     seen and how many distinct versions were delivered. A single aggregate that combines map-side."""

@@ -37,6 +37,11 @@ def test_station_dimension_is_independent_of_batches_and_idempotent(spark, scrat
     assert got == expected
     s1 = [r for r in got if r[0] == "S1"][0]
     assert (s1[1], s1[5], s1[6]) == ("New", ts(1).replace(tzinfo=None), 3)
+    stored = merges.station_dimension_store(spark, f"{scratch}/dimension")
+    versions = merges.station_version_store(spark, f"{scratch}/versions")
+    for uri in ["u3", "u1", "u2", "u4", "u3"]:
+        merges.merge_station_updates(versions, stored, feed.where(f"uri = '{uri}'"))
+    assert sorted(map(tuple, stored.current().collect())) == expected
 
 
 def test_station_history_collapses_unchanged_versions(spark):
