@@ -92,6 +92,34 @@ def merge_station_updates(versions: SnapshotTable, dimension: SnapshotTable, bat
     return dimension.commit(station_dimension(versions.current()))
 
 
+HISTORY_SCHEMA = schemas.T.StructType(
+    [
+        schemas.T.StructField("station_id", schemas.S),
+        schemas.T.StructField("uri", schemas.S),
+        schemas.T.StructField("title", schemas.S),
+        schemas.T.StructField("station_code", schemas.S),
+        schemas.T.StructField("passenger_survey", schemas.T.ArrayType(schemas.S)),
+        schemas.T.StructField("valid_from", schemas.T.TimestampType()),
+        schemas.T.StructField("valid_to", schemas.T.TimestampType()),
+        schemas.T.StructField("is_current", schemas.T.BooleanType()),
+    ]
+)
+
+
+def station_history_store(spark: SparkSession, path: str) -> SnapshotTable:
+    """The stored type-2 station history."""
+    return SnapshotTable(spark, path, HISTORY_SCHEMA)
+
+
+def merge_station_history(versions: SnapshotTable, history: SnapshotTable, batch: DataFrame) -> int:
+    """Add the batch's new station versions and store the history they imply: a new version closes the
+    interval of the one before it, and a late version takes its place by time. The history is derived from
+    every distinct version (not from earlier kept intervals), because a late row can split an interval that
+    an earlier run had merged. Returns the history's committed version."""
+    merge_station_versions(versions, batch)
+    return history.commit(station_history(versions.current()))
+
+
 def station_dimension(versions: DataFrame) -> DataFrame:
     """One row per station id: fields of its newest version (``updated_at``, then ``uri``), when it was first
     seen and how many distinct versions were delivered. A single aggregate that combines map-side."""

@@ -129,3 +129,23 @@ def test_hourly_update_counts_survive_restart(spark, scratch):
     run()
     rows = sorted((r.feed, r.operator, r.updates) for r in table.current().collect())
     assert rows == [("station", "Nagisa", 2), ("timetable", "Nagisa", 1)]
+
+
+def test_history_store_matches_batch_history_whatever_the_arrival_order(spark, scratch):
+    feed = frame(
+        spark,
+        "station_feed",
+        [
+            station("u1", "S1", "A", ["x"], at=ts(1)),
+            station("u3", "S1", "B", ["x"], at=ts(3)),
+            station("u2", "S1", "C", ["x"], at=ts(2)),  # arrives last, splits the A interval
+            station("u4", "S1", "B", ["x"], at=ts(4)),
+        ],
+    )
+    versions = merges.station_version_store(spark, f"{scratch}/versions")
+    history = merges.station_history_store(spark, f"{scratch}/history")
+    for uri in ["u1", "u3", "u4", "u2"]:
+        merges.merge_station_history(versions, history, feed.where(f"uri = '{uri}'"))
+    got = sorted((r.uri, r.is_current) for r in history.current().collect())
+    assert got == [("u1", False), ("u2", False), ("u3", True)]
+    assert sorted(map(tuple, history.current().collect())) == sorted(map(tuple, merges.station_history(feed).collect()))
