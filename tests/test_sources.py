@@ -86,3 +86,14 @@ def test_snapshot_versions_ignore_uncommitted_writes(spark, scratch):
     assert t.commit(spark.createDataFrame([("b", "s", 2021, 2)], schemas.PASSENGERS)) == 2
     assert [r.id for r in t.current().collect()] == ["b"]
     assert t.current().where(F.col("year") == 2021).count() == 1
+
+
+def test_input_spec_rejects_missing_tables_and_unknown_formats(spark, scratch):
+    from railpulse.sources.inputs import read_input, read_inputs
+
+    with pytest.raises(ValueError):
+        read_inputs(spark, {"station_feed": {"format": "parquet", "paths": [scratch]}})
+    with pytest.raises(ValueError):
+        read_input(spark, "station_feed", "xml", [scratch])
+    with pytest.raises(ValueError):
+        read_input(spark, "postal_code", "published-csv", [scratch])
