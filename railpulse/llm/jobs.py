@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import bpe, language, lines, near_duplicates, packing, rules
+from railpulse.llm import bpe, credentials, language, lines, near_duplicates, packing, rules
 from railpulse.llm.text import fold
 from railpulse.session import work_dir
 
@@ -69,3 +69,18 @@ def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether it is the one to keep."""
     docs = read(spark, source_dir, "documents")
     return near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"))
+
+
+def scan_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of the credentials of each kind in every document, and where they lie."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    found = credentials.find_credentials(docs, credentials.learn_weights(docs), into="found")
+    kinds = [kind for kind, _, _ in credentials.PATTERNS]
+    count = lambda kind: F.size(F.filter("found", lambda f: f["kind"] == kind)).cast("long")
+    base = F.filter("found", lambda f: f["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(credentials.as_text(base), 256).alias("base_sha256"),
+        credentials.as_text(F.col("found")).alias("spans"),
+    )
