@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import bpe, credentials, language, lines, near_duplicates, packing, rules
+from railpulse.llm import bpe, credentials, language, licences, lines, near_duplicates, packing, rules
 from railpulse.llm.text import fold
 from railpulse.session import work_dir
 
@@ -84,3 +84,25 @@ def scan_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(credentials.as_text(base), 256).alias("base_sha256"),
         credentials.as_text(F.col("found")).alias("spans"),
     )
+
+
+def scan_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence labels of every document, and how often and where the phrases that name a licence stand."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    templates = licences.PHRASES + licences.NOTICES
+    index = licences.rare_word_index(templates, *licences.document_frequencies(docs, templates))
+    found = licences.find_licences(docs, templates, index, into="found").select(
+        "doc_id", "found.*", F.filter("found.places", lambda p: p["template"] < len(licences.PHRASES)).alias("base")
+    )
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform("base", lambda p: p["start"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
+    )
