@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import bpe, credentials, language, licences, lines, near_duplicates, packing, rules
+from railpulse.llm import attention, bpe, credentials, language, licences, likelihood, lines, near_duplicates, nearest, packing, rules
 from railpulse.llm.text import fold
 from railpulse.session import work_dir
 
@@ -106,3 +106,19 @@ def scan_licences(spark: SparkSession, source_dir: str) -> DataFrame:
         labels("places").alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def score_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 likelihood of every document under word frequencies and an attention model of four fifths of them."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    training = docs.where(fold("doc_id", 5) != 1)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    model = attention.fit_attention_model(training, tokenizer, end_id=50256, n_ids=50257)
+    scored = likelihood.score_texts(docs, training, model, tokenizer, work_dir(spark, "likelihood"))
+    return scored.withColumn("held_out", fold("doc_id", 5) == 1)
+
+
+def find_nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings of highest inner product for every fiftieth one."""
+    return nearest.nearest(read(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
