@@ -1,8 +1,9 @@
 """Session helpers: where jobs keep their stored tables and streaming progress.
 
 Jobs write their tables and checkpoints below the shared folder that the cluster names in
-``spark.checkpoint.dir``. The folder is read from the running session; a job never invents a
-machine-local location, because on a cluster every executor must see the same files.
+``spark.checkpoint.dir``. The folder is read from the running session; where it is unset, they go below the
+session's warehouse folder. A job never uses a machine-local temporary folder, because on a cluster every
+executor must see the same files.
 """
 
 from __future__ import annotations
@@ -15,14 +16,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder of the session: ``spark.checkpoint.dir``, or one in its warehouse folder."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder that every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
