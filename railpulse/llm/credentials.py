@@ -83,13 +83,13 @@ def _pairs(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * _CODES + code(i + 1))
 
 
-def learn_weights(docs: DataFrame, sample_docs: int = 2_000, text_col: str = "text") -> list[float]:
+def learn_weights(docs: DataFrame, sample_docs: int = 2_000, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each character pair.
 
     Ordinary tokens are those of at most ``sample_docs`` texts, drawn by hash, that no pattern matches; random
     ones are made here from the alphabets that keys are written in.
     """
-    drawn = sample_rows(docs.select(F.col(text_col).alias("text")).dropna(), "text", sample_docs)
+    drawn = sample_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null"), "id", sample_docs)
     for _, pattern, _ in PATTERNS[:1]:
         drawn = drawn.withColumn("text", F.regexp_replace("text", pattern, " "))
     tokens = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"))

@@ -182,15 +182,17 @@ def train(
 
 
 def fit_language_model(
-    docs: DataFrame, sample_docs: int = 2_000, sample_words: int = 60_000, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame, sample_docs: int = 2_000, sample_words: int = 60_000,
+    id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> LanguageModel:
     """Train on the words of at most ``sample_docs`` documents with a known language.
 
     Of their distinct words, at most ``sample_words`` are drawn by hash. Null texts and languages take no part;
     without any, the model calls every text undetermined.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    drawn = sample_rows(known, "text", sample_docs)
+    known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    known = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    drawn = sample_rows(known, "id", sample_docs)
     words = drawn.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
     counted = words.groupBy("lang", F.left("word", F.lit(PIECE)).alias("word")).count()
     rows = sorted(sample_rows(counted, "word", sample_words).collect())

@@ -36,9 +36,14 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(0))
 
 
-def sample_rows(df: DataFrame, id_col: str, rows: int) -> DataFrame:
-    """At most ``rows`` rows, always the same ones: those whose hashed id is smallest."""
-    return df.orderBy(F.xxhash64(id_col), id_col).limit(rows)
+def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, those whose hashed ``key`` is smallest.
+
+    Only hashes are ordered; the rows themselves are picked by a filter where they are read.
+    """
+    drawn = F.xxhash64(key)
+    last = df.select(drawn.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    return df.where(drawn <= F.lit(last)).limit(rows)
 
 
 def labelled_texts(
