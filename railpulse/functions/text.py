@@ -15,8 +15,8 @@ LARGE_KE = "ケ"
 
 # White space at either end, in Java regex with Unicode classes, so U+3000 (ideographic space) counts.
 EDGE_SPACE = r"(?U)^\s+|\s+$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def normalize_postal_code(col: Column) -> Column:

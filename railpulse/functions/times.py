@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-VALID_TIME = r"^([0-9]|[01][0-9]|2[0-9]):[0-5][0-9]$"
+VALID_TIME = r"^([0-9]|[01][0-9]|2[0-9]):[0-5][0-9]\z"
 
 
 def is_valid_time(col: Column) -> Column:

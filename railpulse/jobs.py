@@ -92,22 +92,32 @@ def _built_warehouse(spark: SparkSession, source_dir: str) -> str:
     return folder
 
 
-def check_nonempty(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The default checks (every stored table has rows) on a freshly built warehouse."""
-    folder = _built_warehouse(spark, source_dir)
+def check_nonempty(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The default checks (every stored table has rows) on a stored warehouse, or else on a freshly built one."""
+    folder = warehouse_dir or _built_warehouse(spark, source_dir)
     return quality.as_table_checks(warehouse.check_stored(spark, folder))
 
 
-def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Evaluate the warehouse's declarative rules on a freshly built warehouse and report every outcome."""
-    folder = _built_warehouse(spark, source_dir)
-    return warehouse.check_stored(spark, folder, warehouse.STANDARD_RULES)
+def check_rules(
+    spark: SparkSession, source_dir: str, rules: list[quality.Rule] | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Evaluate declarative rules on a stored warehouse, or else on a freshly built one; report every outcome.
 
+    Without ``rules``, each table must have rows.
+    """
+    folder = warehouse_dir or _built_warehouse(spark, source_dir)
+    return warehouse.check_stored(spark, folder, rules)
 
-def sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """SQL over the stored tables: departures per railway and train type from the ``timetables`` view."""
-    folder = _built_warehouse(spark, source_dir)
-    return store.sql_over_warehouse(spark, folder, warehouse.DEPARTURES_BY_TRAIN_TYPE_SQL)
+
+def sql_over_views(
+    spark: SparkSession, source_dir: str, sql: str = warehouse.DEPARTURES_BY_TRAIN_TYPE_SQL, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The user's SQL over the tables of a stored warehouse, or else of a freshly built one.
+
+    By default it counts departures per railway and train type in the ``timetables`` view.
+    """
+    folder = warehouse_dir or _built_warehouse(spark, source_dir)
+    return store.sql_over_warehouse(spark, folder, sql)
 
 
 def passengers_of_year(spark: SparkSession, source_dir: str, year: int = 2021) -> DataFrame:
@@ -470,40 +480,40 @@ def station_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-# Streaming -------------------------------------------------------------------------------------------
-def stream_timetable_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+# Streaming: a job called again with the same ``folder`` goes on where it stopped. ---------------------
+def stream_timetable_ingest(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the timetable feed into the timetables table until caught up; returns the table."""
-    folder = work_dir(spark, "stream-timetables")
-    stream = ingest.read_feed_stream(spark, "timetable_feed", source_dir, "timetable_feed.parquet")
+    folder = folder or work_dir(spark, "stream-timetables")
+    stream = ingest.read_feed_stream(spark, "timetable_feed", source_dir)
     ingest.ingest_timetables(stream, f"{folder}/timetables", f"{folder}/_checkpoint")
     return store.read_table(spark, f"{folder}/timetables", schemas.TIMETABLES)
 
 
-def stream_passengers_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_passengers_ingest(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the survey feed into the passengers table (stored by year) until caught up."""
-    folder = work_dir(spark, "stream-passengers")
-    stream = ingest.read_feed_stream(spark, "survey_feed", source_dir, "survey_feed.parquet")
+    folder = folder or work_dir(spark, "stream-passengers")
+    stream = ingest.read_feed_stream(spark, "survey_feed", source_dir)
     ingest.ingest_passengers(stream, f"{folder}/passengers", f"{folder}/_checkpoint")
     return store.read_table(spark, f"{folder}/passengers", schemas.PASSENGERS)
 
 
-def stream_latest_timetables(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_timetables(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Maintain the current version of every timetable from the streamed feed; returns it."""
-    folder = work_dir(spark, "stream-latest")
+    folder = folder or work_dir(spark, "stream-latest")
     table = store.SnapshotTable(spark, f"{folder}/current", schemas.TIMETABLE_FEED)
-    stream = ingest.read_feed_stream(spark, "timetable_feed", source_dir, "timetable_feed.parquet")
+    stream = ingest.read_feed_stream(spark, "timetable_feed", source_dir)
     ingest.maintain_latest_timetables(stream, table, f"{folder}/_checkpoint")
     return ingest.latest_timetables_view(table)
 
 
-def stream_feed_updates_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_feed_updates_hourly(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly update counts of the three feeds read as streams; returns the maintained counts."""
-    folder = work_dir(spark, "stream-updates")
+    folder = folder or work_dir(spark, "stream-updates")
     table = store.SnapshotTable(spark, f"{folder}/counts", spark.createDataFrame([], ingest.UPDATE_COUNT_SCHEMA).schema)
     events = ingest.feed_update_events(
-        ingest.read_feed_stream(spark, "station_feed", source_dir, "station_feed.parquet"),
-        ingest.read_feed_stream(spark, "timetable_feed", source_dir, "timetable_feed.parquet"),
-        ingest.read_feed_stream(spark, "survey_feed", source_dir, "survey_feed.parquet"),
+        ingest.read_feed_stream(spark, "station_feed", source_dir),
+        ingest.read_feed_stream(spark, "timetable_feed", source_dir),
+        ingest.read_feed_stream(spark, "survey_feed", source_dir),
     )
     ingest.count_feed_updates_hourly(events, table, f"{folder}/_checkpoint")
     return table.current()

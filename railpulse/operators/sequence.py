@@ -24,23 +24,21 @@ def neighbour_in_key(
     direction: str = "previous",
     prefix: str = "prev_",
     slices: int | None = None,
-    rows_per_slice: int = 1_000_000,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for every ``c`` in ``carry``: the value of the previous (or, with
     ``direction="next"``, the following) row of the same ``key`` by ``order``; null at the key's edge.
 
-    ``order`` must make rows of a key unique. Unless ``slices`` is given, the input is cut into slices of
-    about ``rows_per_slice`` rows, so a key is split once it outgrows one slice.
+    ``order`` must make rows of a key unique. The input is cut into ``slices`` ranges of rows, by default as
+    many as the session has shuffle partitions, so a key of any size is spread over tasks.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     spark = df.sparkSession
-    # Range sampling and the two uses of the slices below would each recompute the input; materialize it
-    # once in the shared checkpoint folder (callers pass narrow rows: keys and a few columns).
+    # Range bounds are sampled anew each time a range partitioning runs. Storing the rows with their slice fixes
+    # the bounds for both uses below (callers pass narrow rows: keys and a few columns).
     ensure_checkpoint_dir(spark)
-    source = df.checkpoint()
-    n = slices or max(1, -(-source.count() // rows_per_slice))
-    ranged = source.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id())
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
 
     backward = direction == "previous"
     shift = F.lag if backward else F.lead

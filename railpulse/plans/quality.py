@@ -104,7 +104,19 @@ def check_rules(spark: SparkSession, tables: dict[str, DataFrame | None], rules:
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)
-    return spark.createDataFrame(combined.collect(), RESULT_SCHEMA)
+    try:
+        rows = combined.collect()
+    except Exception:  # a damaged file in one table; the others are still reported
+        rows = [row for part, rule in zip(parts, rules) for row in _evaluated_alone(part, rule)]
+    return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+def _evaluated_alone(part: DataFrame, rule: Rule) -> list[tuple]:
+    """The outcome of one rule; a table that can't be read has nothing observed and fails."""
+    try:
+        return [tuple(row) for row in part.collect()]
+    except Exception:
+        return [(rule.name, rule.table_name, None, rule.comparison, float(rule.expected), False)]
 
 
 def gate(results: DataFrame) -> DataFrame:
@@ -136,7 +148,7 @@ def validate_station_feed(station_feed: DataFrame) -> tuple[DataFrame, DataFrame
     """Check station records: ``no_title``, ``title_space``, ``bad_code``, ``no_survey``."""
     trimmed = trim_space(F.col("title"))
     no_title = F.col("title").isNull() | (trimmed == "")
-    code_ok = F.coalesce(F.col("station_code").rlike(r"^[A-Z][0-9]{2}$|^[A-Z]-[0-9]{2}$"), F.lit(False))
+    code_ok = F.coalesce(F.col("station_code").rlike(r"^[A-Z][0-9]{2}\z|^[A-Z]-[0-9]{2}\z"), F.lit(False))
     reasons = _reasons(
         ("no_title", no_title),
         ("title_space", ~no_title & (trimmed != F.col("title"))),
@@ -174,7 +186,7 @@ def validate_address_postal(station_address: DataFrame, postal_code: DataFrame)
     """Failing lookup rows: ``bad_post`` for addresses; ``bad_zip``, ``bad_area`` and ``zip_conflict``
     (the code maps to two or more areas) for postal rows. Identical findings are listed once."""
     post = F.replace(F.col("post"), F.lit("-"), F.lit(""))
-    addr = station_address.where(F.col("post").isNull() | ~post.rlike(r"^[0-9]{7}$")).select(
+    addr = station_address.where(F.col("post").isNull() | ~post.rlike(r"^[0-9]{7}\z")).select(
         F.lit("station_address").alias("source"), F.col("station_cd").alias("row_key"), F.lit("bad_post").alias("reason")
     )
     zips = postal_code.select(
@@ -182,8 +194,8 @@ def validate_address_postal(station_address: DataFrame, postal_code: DataFrame)
         F.col("zip_code").alias("row_key"),
         F.explode(
             _reasons(
-                ("bad_zip", ~F.coalesce(F.col("zip_code").rlike(r"^[0-9]{7}$"), F.lit(False))),
-                ("bad_area", ~F.coalesce(F.col("area_code").rlike(r"^[0-9]{5}$"), F.lit(False))),
+                ("bad_zip", ~F.coalesce(F.col("zip_code").rlike(r"^[0-9]{7}\z"), F.lit(False))),
+                ("bad_area", ~F.coalesce(F.col("area_code").rlike(r"^[0-9]{5}\z"), F.lit(False))),
             )
         ).alias("reason"),
     )

@@ -315,17 +315,29 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
 def sample_timetables_by_railway(timetable_feed: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A reproducible stratified sample of current timetables: about ``fraction`` of each railway's.
 
-    Each timetable gets a seeded hash of its id; a railway keeps the timetables whose hash lies below that
-    railway's ``fraction`` quantile of hashes. The quantile comes from a mergeable sketch per railway, so the
-    sample size per railway is ``n * fraction`` up to the sketch's rank error, without ranking or collecting
-    any railway's timetables, and the same seed always selects the same rows.
+    Each timetable gets a seeded hash of its id, and a railway keeps the tenth with the smallest hashes. Where
+    that cut lies follows from counts of hash ranges; only timetables in the range that holds it are ranked. The
+    same seed therefore always selects the same rows, and no railway is sorted as a whole.
     """
-    cur = current_timetables(timetable_feed).select(
+    documents = timetable_feed.select("same_as", "issued_on", "updated_at", "uri", "railway", "station", "calendar")
+    cur = latest_by_key(documents, "same_as", ["issued_on", "updated_at", "uri"]).select(
         F.col("same_as").alias("timetable_id"), "railway", "station", "calendar"
     ).withColumn("h", F.xxhash64(F.lit(seed), F.col("timetable_id")))
-    cut = cur.groupBy("railway").agg(F.percentile_approx("h", fraction, 100000).alias("cut"))
-    sampled = cur.join(cut, "railway").where(F.col("h") <= F.col("cut"))
-    return sampled.select("timetable_id", "railway", "station", "calendar")
+    cur = cur.withColumn("range", F.shiftright("h", 48))
+    by_range = Window.partitionBy("railway").orderBy("range")
+    counted = cur.groupBy("railway", "range").count().select(
+        "railway",
+        "range",
+        F.coalesce(F.sum("count").over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.ceil(F.sum("count").over(Window.partitionBy("railway")) * fraction).alias("wanted"),
+        "count",
+    )
+    ranges = counted.where("before < wanted")
+    drawn = cur.join(ranges, ["railway", "range"])
+    whole = drawn.where("before + count <= wanted")
+    rank = F.row_number().over(Window.partitionBy("railway").orderBy("h", "timetable_id"))
+    cut = drawn.where("before + count > wanted").withColumn("rank", rank).where("rank <= wanted - before").drop("rank")
+    return whole.unionByName(cut).select("timetable_id", "railway", "station", "calendar")
 
 
 # Reference SQL (DuckDB) over the raw tables registered under their names.

@@ -130,15 +130,15 @@ NONEMPTY_CHECKS_SQL = " UNION ALL ".join(
 )
 
 
-def _standard_rules_sql() -> str:
-    """The standard rules evaluated by DuckDB over the tables as built from the raw tables."""
+def _rules_sql(rules: list[quality.Rule]) -> str:
+    """Rules evaluated by DuckDB over the tables as built from the raw tables."""
     views = (
         f"WITH stations AS ({tables.STATIONS_SQL}), timetables AS ({tables.TIMETABLES_SQL}), "
         f"population AS ({tables.POPULATION_SQL}), passengers AS ({tables.PASSENGERS_SQL}) "
     )
     ops = {"=": "=", "!=": "<>", ">": ">", "<": "<"}
     parts = []
-    for r in STANDARD_RULES:
+    for r in rules:
         observed = f"(SELECT CAST({r.target} AS DOUBLE) FROM ({r.sql}) LIMIT 1)"
         parts.append(
             f"SELECT '{r.name}' AS rule, '{r.table_name}' AS table_name, {observed} AS observed, "
@@ -148,7 +148,8 @@ def _standard_rules_sql() -> str:
     return views + " UNION ALL ".join(parts)
 
 
-STANDARD_RULES_SQL = _standard_rules_sql()
+STANDARD_RULES_SQL = _rules_sql(STANDARD_RULES)
+NONEMPTY_RULES_SQL = _rules_sql(quality.nonempty_rules(TABLE_NAMES))
 
 DEPARTURES_BY_TRAIN_TYPE_REFERENCE_SQL = (
     f"WITH timetables AS ({tables.TIMETABLES_SQL}) "

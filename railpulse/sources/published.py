@@ -147,7 +147,7 @@ def read_census_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the published census CSV (quoted bilingual headers, UTF-8) as the raw ``census`` table."""
     frames = []
     for p in paths:
-        df = spark.read.option("header", "true").option("encoding", "UTF-8").option("mode", "FAILFAST").csv(p)
+        df = spark.read.option("header", "true").option("encoding", "UTF-8").option("mode", "FAILFAST").option("escape", '"').csv(p)
         renamed = {census_column_for(h): h for h in df.columns if census_column_for(h)}
         missing = [c for c in schemas.CENSUS_COLUMNS if c not in renamed]
         if missing:

@@ -53,6 +53,7 @@ def read_csv_text(spark: SparkSession, paths: list[str], columns: list[str]) ->
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        .option("escape", '"')
         .csv(p)
         .select(*columns)
         for p in paths

@@ -20,15 +20,14 @@ from railpulse.sources.store import SnapshotTable
 
 
 def read_feed_stream(
-    spark: SparkSession, name: str, source_dir: str, file_glob: str | None = None, files_per_batch: int = 100
+    spark: SparkSession, name: str, source_dir: str, files_per_batch: int = 100
 ) -> DataFrame:
-    """Stream the Parquet files of one raw feed from ``source_dir`` (optionally only files matching
-    ``file_glob``), oldest first, at most ``files_per_batch`` files per micro-batch so a backlog is worked
-    off in bounded batches."""
+    """Stream one raw feed, stored as the file or folder of files ``<source_dir>/<name>.parquet``.
+
+    Files come oldest first, at most ``files_per_batch`` per micro-batch, so a backlog is worked off in bounded
+    batches. The pattern in the path lets a stream start from a single file as well as from a folder."""
     reader = spark.readStream.schema(schemas.RAW[name]).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet*")
 
 
 def _run(query) -> None:

@@ -4,7 +4,7 @@ import glob
 import os
 import shutil
 
-from railpulse import schemas
+from railpulse import jobs, schemas
 from railpulse.plans import merges, service, tables
 from railpulse.sources import store
 from railpulse.streaming import ingest
@@ -86,10 +86,10 @@ def test_timetable_stream_resumes_without_loss_or_duplicates(spark, scratch):
     feed_dir = f"{scratch}/feed"
     a = frame(spark, "timetable_feed", [timetable("a", "T1", ["05:00", "05:10"])])
     b = frame(spark, "timetable_feed", [timetable("b", "T2", ["06:00"]), timetable("b", "T2", ["06:00"])])
-    _land(spark, a, feed_dir, "batch1")
+    _land(spark, a, f"{feed_dir}/timetable_feed.parquet", "batch1")
     out, ckpt = f"{scratch}/timetables", f"{scratch}/ckpt"
     ingest.ingest_timetables(ingest.read_feed_stream(spark, "timetable_feed", feed_dir), out, ckpt)
-    _land(spark, b, feed_dir, "batch2")
+    _land(spark, b, f"{feed_dir}/timetable_feed.parquet", "batch2")
     for _ in range(2):  # restart twice; the second run finds nothing new
         ingest.ingest_timetables(ingest.read_feed_stream(spark, "timetable_feed", feed_dir), out, ckpt)
     got = sorted(map(tuple, store.read_table(spark, out, schemas.TIMETABLES).collect()))
@@ -99,8 +99,8 @@ def test_timetable_stream_resumes_without_loss_or_duplicates(spark, scratch):
 
 def test_latest_timetable_stream_ignores_late_older_issues(spark, scratch):
     feed_dir = f"{scratch}/feed"
-    _land(spark, frame(spark, "timetable_feed", [timetable("new", "T1", ["05:00"], issued=5)]), feed_dir, "b1")
-    _land(spark, frame(spark, "timetable_feed", [timetable("old", "T1", ["04:00"], issued=1, at=ts(20))]), feed_dir, "b2")
+    _land(spark, frame(spark, "timetable_feed", [timetable("new", "T1", ["05:00"], issued=5)]), f"{feed_dir}/timetable_feed.parquet", "b1")
+    _land(spark, frame(spark, "timetable_feed", [timetable("old", "T1", ["04:00"], issued=1, at=ts(20))]), f"{feed_dir}/timetable_feed.parquet", "b2")
     table = store.SnapshotTable(spark, f"{scratch}/current", schemas.TIMETABLE_FEED)
     ingest.maintain_latest_timetables(ingest.read_feed_stream(spark, "timetable_feed", feed_dir), table, f"{scratch}/ck")
     assert [r.uri for r in ingest.latest_timetables_view(table).collect()] == ["new"]
@@ -109,9 +109,9 @@ def test_latest_timetable_stream_ignores_late_older_issues(spark, scratch):
 
 def test_hourly_update_counts_survive_restart(spark, scratch):
     dirs = {n: f"{scratch}/{n}" for n in ("station", "timetable", "survey")}
-    _land(spark, frame(spark, "station_feed", [station("u", "S", "T", ["a"], at=ts(1, 3))]), dirs["station"], "s1")
-    _land(spark, frame(spark, "timetable_feed", [timetable("t", "T", ["05:00"], at=ts(1, 3))]), dirs["timetable"], "t1")
-    _land(spark, frame(spark, "survey_feed", []), dirs["survey"], "v1")
+    _land(spark, frame(spark, "station_feed", [station("u", "S", "T", ["a"], at=ts(1, 3))]), f"{dirs['station']}/station_feed.parquet", "s1")
+    _land(spark, frame(spark, "timetable_feed", [timetable("t", "T", ["05:00"], at=ts(1, 3))]), f"{dirs['timetable']}/timetable_feed.parquet", "t1")
+    _land(spark, frame(spark, "survey_feed", []), f"{dirs['survey']}/survey_feed.parquet", "v1")
     schema = spark.createDataFrame([], ingest.UPDATE_COUNT_SCHEMA).schema
     table = store.SnapshotTable(spark, f"{scratch}/counts", schema)
 
@@ -124,7 +124,7 @@ def test_hourly_update_counts_survive_restart(spark, scratch):
         ingest.count_feed_updates_hourly(events, table, f"{scratch}/ck")
 
     run()
-    _land(spark, frame(spark, "station_feed", [station("u", "S", "T", ["a"], at=ts(1, 3))]), dirs["station"], "s2")
+    _land(spark, frame(spark, "station_feed", [station("u", "S", "T", ["a"], at=ts(1, 3))]), f"{dirs['station']}/station_feed.parquet", "s2")
     run()
     run()
     rows = sorted((r.feed, r.operator, r.updates) for r in table.current().collect())
@@ -149,3 +149,15 @@ def test_history_store_matches_batch_history_whatever_the_arrival_order(spark, s
     got = sorted((r.uri, r.is_current) for r in history.current().collect())
     assert got == [("u1", False), ("u2", False), ("u3", True)]
     assert sorted(map(tuple, history.current().collect())) == sorted(map(tuple, merges.station_history(feed).collect()))
+
+
+def test_stream_jobs_read_folders_and_resume(spark, scratch):
+    """A table stored as a folder of files is read whole, and a second call on one target adds only what is new."""
+    source, target = f"{scratch}/source", f"{scratch}/target"
+    feeds = [frame(spark, "timetable_feed", [timetable(f"u{i}", f"T{i}", ["05:00"])]) for i in range(4)]
+    for i in range(3):
+        _land(spark, feeds[i], f"{source}/timetable_feed.parquet", f"part{i}")
+    assert jobs.stream_timetable_ingest(spark, source, target).count() == 3
+    _land(spark, feeds[3], f"{source}/timetable_feed.parquet", "part3")
+    assert jobs.stream_timetable_ingest(spark, source, target).count() == 4
+    assert jobs.stream_timetable_ingest(spark, source).count() == 4

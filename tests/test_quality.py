@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from railpulse import schemas
 from railpulse.plans import quality, warehouse
 from tests.rows import census_row, frame, station, survey, timetable
 
@@ -117,3 +118,21 @@ def test_profile_counts_nested_values_exactly(spark):
     dup = quality.duplicate_summary("survey_feed", feed).first()
     assert (dup.row_count, dup.distinct_rows, dup.exact_copies, dup.repeated_ids, dup.extra_versions) == (3, 2, 1, 0, 0)
     assert feed.where(F.col("surveys").isNull()).count() == 1
+
+
+def test_damaged_table_fails_alone(spark, scratch):
+    """A file that is no Parquet (made up here) leaves nothing observed; the other tables are still reported."""
+    import os
+
+    from railpulse.plans import warehouse
+
+    for name in ("timetables", "population"):
+        table = spark.createDataFrame([tuple(None for _ in schemas.WAREHOUSE[name])], schemas.WAREHOUSE[name])
+        table.write.parquet(f"{scratch}/{name}")
+    os.makedirs(f"{scratch}/stations")
+    with open(f"{scratch}/stations/part-0.parquet", "w") as f:
+        f.write("not a table, made up for this test")
+    found = {r.table_name: (r.observed, r.passed) for r in warehouse.check_stored(spark, scratch).collect()}
+    assert found == {
+        "stations": (None, False), "timetables": (1.0, True), "population": (1.0, True), "passengers": (None, False)
+    }

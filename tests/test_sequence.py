@@ -30,3 +30,16 @@ def test_hot_key_is_split_across_slices(spark):
     df = _data(spark)
     ranged = df.repartitionByRange(7, "key", "t").withColumn("s", F.spark_partition_id())
     assert ranged.where("key = 'hot'").select("s").distinct().count() > 1
+
+
+def test_many_rows_with_sampled_slices_match_window(spark):
+    """Enough rows for range bounds to be sampled: slices must be the same for both uses of them."""
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 1000)).alias("key"),
+        F.xxhash64("id").alias("t"), F.col("id").alias("val"), F.sha2(F.col("id").cast("string"), 256).alias("other"),
+    )
+    for direction, shift in (("previous", F.lag), ("next", F.lead)):
+        got = neighbour_in_key(df, "key", ["t"], ["val"], direction=direction, prefix="near_", slices=9)
+        expected = df.withColumn("near", shift("val").over(Window.partitionBy("key").orderBy("t")))
+        wrong = got.join(expected.select("key", "t", "near"), ["key", "t"]).where("not (near_val <=> near)")
+        assert wrong.count() == 0 and got.count() == 300_000
