@@ -5,10 +5,11 @@ smallest hash as a leading-zero count and a few mantissa bits. Bands of six regi
 documents meet, and the registers that agree, corrected for chance collisions, estimate the similarity of a
 pair before its sets are compared. Two sets with a similarity of 0.8 share no band once in 300,000 times.
 
-Documents with equal sets are one class from the start, and only one of them is compared. Within a band, pairs
-are not listed all with all: members are compared with one leader, then with leaders of small random groups,
-and only members that are still apart from the rest are compared with everyone outside their component. So a
-large group of near copies costs work in proportion to its size, and no link between components is missed.
+Documents with equal sets are one class from the start, and only one of them is compared. Pairs within a band
+are never listed all with all. Its members are compared with one leader, which joins most of them. Those that are
+still apart then visit the other components of their bands, whose members are compared in blocks of bounded size,
+until one is similar. So no link between components is missed, and a large group of near copies is no large
+number of rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.text import text_udf
@@ -118,36 +119,59 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(confirmed("ra", "ha", "rb", "hb")).select("src", "dst").checkpoint()
 
 
-def _ordered(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
-
+def _visit(
+    members: DataFrame, components: DataFrame, sets: DataFrame, percent: int, main_only: bool, block: int = 512
+) -> DataFrame:
+    """Links between members and other components that they share a band with, at least one where any exists.
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links that join every two members of a band whose sets are similar, directly or by others."""
-    nodes = members.select("node").distinct()
-    leaders = members.groupBy("key").agg(F.min("node").alias("leader"))
-    links = _confirm(
-        members.join(leaders, "key").where("leader <> node").select(*_ordered("leader", "node")).distinct(), sets, percent
+    With ``main_only``, members visit just the component that has most members in the band.
+    """
+    labelled = members.join(components, "node")
+    present = labelled.groupBy("key", "component").count()
+    main = present.groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("several"))
+    apart = main.where("several > 1").select("key", F.col("main.component").alias("main"))
+    others = present.join(apart, "key").select("key", "main", F.col("component").alias("host"))
+    # Of two components, the smaller label visits the larger, but all visit the one with most members in the band.
+    visits = (
+        labelled.join(others.where("host = main") if main_only else others, "key")
+        .where("component <> main and component <> host and (host = main or component < host)")
+        .select("node", "host")
+        .distinct()
+        .checkpoint()
+    )
+    blocks = lambda rows: F.ceil(F.count("*") / rows).cast("int")
+    guests = visits.groupBy("host").agg(blocks(block).alias("batches"))
+    hosts = components.groupBy(F.col("component").alias("host")).agg(blocks(block).alias("parts")).join(guests, "host")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = visits.join(hosts, "host").select("node", "host", own("batches").alias("batch"), every("parts").alias("part"))
+    asked = components.withColumnRenamed("component", "host").join(hosts, "host")
+    asked = asked.select("node", "host", own("parts").alias("part"), every("batches").alias("batch"))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            there = np.stack([np.frombuffer(r, np.uint16) for r in right["host_registers"]])
+            hosts = list(zip(right["host_node"], right["host_registers"], right["host_hashes"]))
+            for node, registers_, hashes in zip(left["node"], left["registers"], left["hashes"]):
+                same = (there == np.frombuffer(registers_, np.uint16)).sum(axis=1)
+                # The most similar by their registers come first, so one comparison mostly settles it.
+                for i in np.argsort(-same, kind="stable"):
+                    if alike((registers_, hashes), hosts[i][1:], percent):
+                        found.append((node, hosts[i][0]))
+                        break
+        return pd.DataFrame(found, columns=["src", "dst"])
+
+    place = ["host", "part", "batch"]
+    kind = dict(components.dtypes)["node"]
+    renamed = [F.col(c).alias(f"host_{c}") for c in ("node", "registers", "hashes")]
+    return (
+        asking.join(sets, "node")
+        .groupBy(place)
+        .cogroup(asked.join(sets, "node").select(*place, *renamed).groupBy(place))
+        .applyInPandas(compare, f"src {kind}, dst {kind}")
+        .checkpoint()
     )
-
-    def apart() -> DataFrame:
-        """Members of bands that still hold several components."""
-        labelled = members.join(connected_components(nodes, links), "node")
-        several = labelled.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n"))
-        return labelled.join(several.where("a <> b").select("key", "n"), "key").checkpoint()
-
-    left = apart().withColumn("part", F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("n") / 8)))
-    local = left.groupBy("key", "part").agg(F.min(F.struct("node", "component")).alias("leader"))
-    pairs = left.join(local, ["key", "part"]).where("leader.component <> component")
-    links = links.unionByName(_confirm(pairs.select(*_ordered("leader.node", "node")).distinct(), sets, percent))
-
-    left = apart()
-    sizes = left.groupBy("key", "component").count()
-    main = sizes.groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"))
-    minor = left.join(main, "key").where("component <> main.component")
-    minor = minor.select("key", F.col("node").alias("one"), F.col("component").alias("of_one"))
-    pairs = minor.join(left, "key").where("of_one <> component").select(*_ordered("one", "node")).distinct()
-    return links.unionByName(_confirm(pairs, sets, percent))
 
 
 def near_duplicates(
@@ -184,8 +208,15 @@ def near_duplicates(
         .select("node", "s.*")
         .checkpoint()
     )
-    links = _links(members, sets, percent)
-    components = connected_components(members.select("node"), links)
+    nodes = members.select("node")
+    leaders = members.groupBy("key").agg(F.min("node").alias("src"))
+    pairs = members.join(leaders, "key").where("src <> node").select("src", F.col("node").alias("dst")).distinct()
+    links = _confirm(pairs, sets, percent)
+    # Most members join the main component of their band; the few that are left then visit all others.
+    for main_only in (True, False):
+        components = connected_components(nodes, links)
+        links = links.unionByName(_visit(members, components, sets, percent, main_only))
+    components = connected_components(nodes, links)
     of_class = classes.join(components, "node", "left").select("class", F.coalesce("component", "node").alias("component"))
     return signatures.join(of_class, "class", "left").select(
         F.col("node").alias("doc_id"),
