@@ -30,7 +30,7 @@ def hour_of_day(col: Column) -> Column:
 
 # The same rules for lambda variables inside array expressions (SQL text, applied to ``x``).
 def valid_time_sql(x: str) -> str:
-    return f"coalesce({x} rlike '{VALID_TIME}', false)"
+    return f"coalesce({x} rlike r'{VALID_TIME}', false)"
 
 
 def written_hour_sql(x: str) -> str:
