@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, key: str | list[str], order: list[Column | str]) -> DataFrame:
+def latest_by_key(
+    df: DataFrame, key: str | list[str], order: list[Column | str], keep: list[Column | str] | None = None
+) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple (compared left to right).
 
     Rows tied on the whole ordering must be identical copies, as the feeds promise for their ordering
-    columns; which copy wins is then irrelevant. Returns the input's columns.
+    columns; which copy wins is then irrelevant. Returns the input's columns, or the key and the ``keep``
+    columns. Those are computed before rows are compared, so nothing else is read or shuffled.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.struct(*order_cols)).alias("_latest")
-    )
-    return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in others]).select(*df.columns)
+    kept = keep or [c for c in df.columns if c not in keys]
+    rows = df.select(*keys, F.struct(*kept).alias("_kept"), F.struct(*order).alias("_order"))
+    latest = rows.groupBy(*keys).agg(F.max_by("_kept", "_order").alias("_latest")).select(*keys, "_latest.*")
+    return latest if keep else latest.select(*df.columns)

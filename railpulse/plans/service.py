@@ -10,7 +10,7 @@ of all rows does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.numbers import array_len
@@ -26,46 +26,44 @@ from railpulse.operators.sequence import neighbour_in_key
 WEEKDAY = "tx.Calendar:Weekday"
 
 
-def valid_departures_array():
-    """Valid departures of a document, in service (array) order."""
-    return F.expr(f"filter(departures, x -> {valid_time_sql('x.departure_time')})")
+def valid_times() -> Column:
+    """Valid departure times of a document, in service (array) order. No other departure field is read."""
+    return F.expr(f"filter(departures.departure_time, x -> {valid_time_sql('x')})")
 
 
-def current_timetables(timetable_feed: DataFrame) -> DataFrame:
+def n_departures() -> Column:
+    """How many departures a document lists, told from a single field of them."""
+    return array_len(F.col("departures.departure_time"))
+
+
+def current_timetables(timetable_feed: DataFrame, *wanted: Column | str) -> DataFrame:
     """The current version of each timetable id: latest ``issued_on``, then ``updated_at``, then ``uri``.
 
-    A late-arriving older issue never wins; identical copies collapse.
+    A late-arriving older issue never wins; identical copies collapse. With ``wanted``, the result holds
+    ``same_as`` and those columns only, computed per document before versions are compared.
     """
-    return latest_by_key(timetable_feed, "same_as", ["issued_on", "updated_at", "uri"])
+    return latest_by_key(timetable_feed, "same_as", ["issued_on", "updated_at", "uri"], list(wanted))
 
 
 def timetable_latest_issue(timetable_feed: DataFrame) -> DataFrame:
     """One row per timetable id describing its current version and how many departures it lists."""
-    return current_timetables(timetable_feed).select(
-        F.col("same_as").alias("timetable_id"),
-        "uri",
-        "station",
-        "railway",
-        "rail_direction",
-        "calendar",
-        "issued_on",
-        array_len(F.col("departures")).cast("bigint").alias("n_departures"),
-    )
+    described = ["uri", "station", "railway", "rail_direction", "calendar", "issued_on"]
+    n = n_departures().cast("bigint").alias("n_departures")
+    return current_timetables(timetable_feed, *described, n).withColumnRenamed("same_as", "timetable_id")
 
 
-def valid_departures(current: DataFrame, *keep: str) -> DataFrame:
-    """One row per valid departure of the given timetables: ``keep`` columns, ``departure_time`` and
+def valid_departures(timetable_feed: DataFrame, *keep: str) -> DataFrame:
+    """One row per valid departure of the current timetables: ``keep`` columns, ``departure_time`` and
     ``hour_of_day``."""
-    return (
-        current.select(*keep, F.explode(valid_departures_array()).alias("d"))
-        .select(*keep, F.col("d.departure_time").alias("departure_time"))
-        .withColumn("hour_of_day", hour_of_day(F.col("departure_time")))
+    current = current_timetables(timetable_feed, *keep, valid_times().alias("times"))
+    return current.select(*keep, F.explode("times").alias("departure_time")).withColumn(
+        "hour_of_day", hour_of_day(F.col("departure_time"))
     )
 
 
 def departures_per_hour(timetable_feed: DataFrame) -> DataFrame:
     """Valid current departures per station, direction, calendar and clock hour (24:xx counts as hour 0)."""
-    deps = valid_departures(current_timetables(timetable_feed), "station", "rail_direction", "calendar")
+    deps = valid_departures(timetable_feed, "station", "rail_direction", "calendar")
     return deps.groupBy("station", "rail_direction", "calendar", "hour_of_day").agg(
         F.count(F.lit(1)).alias("departures")
     )
@@ -74,40 +72,28 @@ def departures_per_hour(timetable_feed: DataFrame) -> DataFrame:
 def first_last_departure(timetable_feed: DataFrame) -> DataFrame:
     """First and last valid train of each current timetable, in service order (a 00:15 or 24:15 train
     written at the end is the last one)."""
-    cur = current_timetables(timetable_feed).select("same_as", "station", "calendar", valid_departures_array().alias("v"))
-    return cur.where(F.size("v") > 0).select(
-        F.col("same_as").alias("timetable_id"),
-        "station",
-        "calendar",
-        F.element_at("v", 1)["departure_time"].alias("first_departure"),
-        F.element_at("v", -1)["departure_time"].alias("last_departure"),
-    )
+    first, last = (F.try_element_at(valid_times(), F.lit(i)) for i in (1, -1))
+    ends = [first.alias("first_departure"), last.alias("last_departure")]
+    current = current_timetables(timetable_feed, "station", "calendar", *ends)
+    return current.where(F.col("first_departure").isNotNull()).withColumnRenamed("same_as", "timetable_id")
 
 
-def _with_gaps(current: DataFrame, *keep: str) -> DataFrame:
-    """``gaps``: minutes between consecutive valid departures, mod 1440, for timetables with two or more."""
+def _with_gaps(timetable_feed: DataFrame, *keep: str) -> DataFrame:
+    """``gaps``: minutes between consecutive valid departures, mod 1440, for current timetables with two or more."""
     minutes = F.expr(
-        f"transform(filter(departures, x -> {valid_time_sql('x.departure_time')}), "
-        f"x -> {minute_of_day_sql('x.departure_time')})"
+        f"transform(filter(departures.departure_time, x -> {valid_time_sql('x')}), x -> {minute_of_day_sql('x')})"
     )
-    return (
-        current.select(*keep, minutes.alias("m"))
-        .where(F.size("m") >= 2)
-        .select(
-            *keep,
-            F.expr(
-                "zip_with(slice(m, 2, greatest(size(m) - 1, 0)), slice(m, 1, greatest(size(m) - 1, 0)), "
-                "(b, a) -> pmod(b - a, 1440))"
-            ).alias(
-                "gaps"
-            ),
-        )
+    gaps = F.expr(
+        "zip_with(slice(m, 2, greatest(size(m) - 1, 0)), slice(m, 1, greatest(size(m) - 1, 0)), "
+        "(b, a) -> pmod(b - a, 1440))"
     )
+    current = current_timetables(timetable_feed, *keep, minutes.alias("m"))
+    return current.where(F.size("m") >= 2).select("same_as", *keep, gaps.alias("gaps"))
 
 
 def headway_stats(timetable_feed: DataFrame) -> DataFrame:
     """Count, minimum, maximum and mean minutes between consecutive valid departures per current timetable."""
-    g = _with_gaps(current_timetables(timetable_feed), "same_as")
+    g = _with_gaps(timetable_feed)
     return g.select(
         F.col("same_as").alias("timetable_id"),
         F.size("gaps").cast("bigint").alias("n_gaps"),
@@ -123,8 +109,8 @@ def headway_quantiles_approx(timetable_feed: DataFrame, accuracy: int = 10000) -
     ``percentile_approx`` keeps a mergeable quantile sketch per railway, so the pooled gaps of a railway are
     never gathered in one place; the rank error is at most ``n / accuracy``.
     """
-    cur = current_timetables(timetable_feed).where(F.col("calendar") == WEEKDAY)
-    gaps = _with_gaps(cur, "railway").select("railway", F.explode("gaps").alias("gap"))
+    weekday = _with_gaps(timetable_feed, "railway", "calendar").where(F.col("calendar") == WEEKDAY)
+    gaps = weekday.select("railway", F.explode("gaps").alias("gap"))
     return gaps.groupBy("railway").agg(
         F.count(F.lit(1)).alias("n_gaps"),
         F.percentile_approx("gap", [0.5, 0.9], accuracy).alias("q"),
@@ -136,10 +122,7 @@ def headway_quantiles_approx(timetable_feed: DataFrame, accuracy: int = 10000) -
 def peak_hour_service(timetable_feed: DataFrame) -> DataFrame:
     """Busiest weekday clock hour of each station over all its lines and directions (ties to the earlier
     hour), with its departures and the station's whole-day departures."""
-    cur = current_timetables(timetable_feed).where(F.col("calendar") == WEEKDAY)
-    per_hour = valid_departures(cur, "station").groupBy("station", "hour_of_day").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_hour = weekday_departures_per_station(timetable_feed).withColumnRenamed("departures", "n")
     return per_hour.groupBy("station").agg(
         F.max_by("hour_of_day", F.struct(F.col("n"), -F.col("hour_of_day"))).alias("peak_hour"),
         F.max("n").alias("peak_departures"),
@@ -149,10 +132,9 @@ def peak_hour_service(timetable_feed: DataFrame) -> DataFrame:
 
 def train_type_mix(timetable_feed: DataFrame) -> DataFrame:
     """Share of each train type (null its own group) among the current departures of each railway."""
-    deps = current_timetables(timetable_feed).select("railway", F.explode("departures").alias("d"))
-    counts = deps.groupBy("railway", F.col("d.train_type").alias("train_type")).agg(
-        F.count(F.lit(1)).alias("departures")
-    )
+    current = current_timetables(timetable_feed, "railway", F.col("departures.train_type").alias("types"))
+    deps = current.select("railway", F.explode("types").alias("train_type"))
+    counts = deps.groupBy("railway", "train_type").agg(F.count(F.lit(1)).alias("departures"))
     # One row per railway and train type remains, so this window is small.
     total = F.sum("departures").over(Window.partitionBy("railway"))
     return counts.withColumn("share", F.col("departures") / total)
@@ -160,15 +142,10 @@ def train_type_mix(timetable_feed: DataFrame) -> DataFrame:
 
 def express_stop_stations(timetable_feed: DataFrame) -> DataFrame:
     """Stations (per railway and calendar) served by non-local trains, with those and all departures."""
-    cur = current_timetables(timetable_feed).select(
-        "station",
-        "railway",
-        "calendar",
-        F.expr(
-            "size(filter(coalesce(departures, array()), "
-            "x -> x.train_type IS NOT NULL AND NOT endswith(x.train_type, '.Local')))"
-        ).alias("non_local"),
-        array_len(F.col("departures")).alias("n"),
+    types = F.col("departures.train_type")
+    non_local = F.filter(types, lambda t: t.isNotNull() & ~F.endswith(t, F.lit(".Local")))
+    cur = current_timetables(
+        timetable_feed, "station", "railway", "calendar", array_len(non_local).alias("non_local"), array_len(types).alias("n")
     )
     return (
         cur.groupBy("station", "railway", "calendar")
@@ -182,7 +159,7 @@ def express_stop_stations(timetable_feed: DataFrame) -> DataFrame:
 
 def railway_service_summary(timetable_feed: DataFrame) -> DataFrame:
     """Stations, current timetables, departures and empty timetables per railway and calendar."""
-    cur = current_timetables(timetable_feed).withColumn("n", array_len(F.col("departures")))
+    cur = current_timetables(timetable_feed, "station", "railway", "calendar", n_departures().alias("n"))
     return cur.groupBy("railway", "calendar").agg(
         F.count_distinct("station").alias("stations"),
         F.count(F.lit(1)).alias("timetables"),
@@ -199,10 +176,9 @@ def late_night_service(timetable_feed: DataFrame) -> DataFrame:
     night service and 00:xx trains at the start of a document are excluded.
     """
     hours = F.expr(
-        f"transform(filter(departures, x -> {valid_time_sql('x.departure_time')}), "
-        f"x -> {written_hour_sql('x.departure_time')})"
+        f"transform(filter(departures.departure_time, x -> {valid_time_sql('x')}), x -> {written_hour_sql('x')})"
     )
-    cur = current_timetables(timetable_feed).select("station", "calendar", hours.alias("h"))
+    cur = current_timetables(timetable_feed, "station", "calendar", hours.alias("h"))
     # 1-based position of the first departure with a daytime hour (0 when there is none).
     first_day = F.expr("array_position(transform(h, y -> y BETWEEN 4 AND 23), true)")
     counted = cur.select("station", "calendar", "h", first_day.alias("p")).select(
@@ -221,19 +197,17 @@ def late_night_service(timetable_feed: DataFrame) -> DataFrame:
 
 def departures_by_calendar(timetable_feed: DataFrame) -> DataFrame:
     """Current timetables and their departures per station and calendar (null its own group)."""
-    cur = current_timetables(timetable_feed)
+    cur = current_timetables(timetable_feed, "station", "calendar", n_departures().alias("n"))
     return cur.groupBy("station", "calendar").agg(
         F.count(F.lit(1)).alias("timetables"),
-        F.sum(array_len(F.col("departures"))).cast("bigint").alias("departures"),
+        F.sum("n").cast("bigint").alias("departures"),
     )
 
 
 def weekday_departures_per_station(timetable_feed: DataFrame) -> DataFrame:
     """``station, hour_of_day, departures``: valid departures of current weekday timetables."""
-    cur = current_timetables(timetable_feed).where(F.col("calendar") == WEEKDAY)
-    return valid_departures(cur, "station").groupBy("station", "hour_of_day").agg(
-        F.count(F.lit(1)).alias("departures")
-    )
+    weekday = valid_departures(timetable_feed, "station", "calendar").where(F.col("calendar") == WEEKDAY)
+    return weekday.groupBy("station", "hour_of_day").agg(F.count(F.lit(1)).alias("departures"))
 
 
 def departures_per_area_hour(timetable_feed: DataFrame, station_areas: DataFrame) -> DataFrame:
@@ -319,10 +293,8 @@ def sample_timetables_by_railway(timetable_feed: DataFrame, fraction: float = 0.
     that cut lies follows from counts of hash ranges; only timetables in the range that holds it are ranked. The
     same seed therefore always selects the same rows, and no railway is sorted as a whole.
     """
-    documents = timetable_feed.select("same_as", "issued_on", "updated_at", "uri", "railway", "station", "calendar")
-    cur = latest_by_key(documents, "same_as", ["issued_on", "updated_at", "uri"]).select(
-        F.col("same_as").alias("timetable_id"), "railway", "station", "calendar"
-    ).withColumn("h", F.xxhash64(F.lit(seed), F.col("timetable_id")))
+    cur = current_timetables(timetable_feed, "railway", "station", "calendar").withColumnRenamed("same_as", "timetable_id")
+    cur = cur.withColumn("h", F.xxhash64(F.lit(seed), F.col("timetable_id")))
     cur = cur.withColumn("range", F.shiftright("h", 48))
     by_range = Window.partitionBy("railway").orderBy("range")
     counted = cur.groupBy("railway", "range").count().select(

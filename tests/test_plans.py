@@ -1,5 +1,7 @@
 """Physical plans: no cartesian products or nested-loop joins, Python only where Unicode normalization
-needs it, partition pruning for one survey year, map-side limits for top-k."""
+needs it, partition pruning for one survey year, map-side limits for top-k, narrow timetable scans."""
+
+import re
 
 import pytest
 
@@ -41,3 +43,35 @@ def test_gap_report_over_stored_tables_reads_one_year(spark, data_root, scratch)
         tables.build_passengers(raw.survey_feed),
     )
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, from_feeds.collect()))
+
+
+#: The only field of a departure that each report needs.
+DEPARTURE_FIELD = {
+    "timetable_latest_issue": "departure_time",
+    "departures_per_hour": "departure_time",
+    "first_last_departure": "departure_time",
+    "headway_stats": "departure_time",
+    "headway_quantiles_approx": "departure_time",
+    "peak_hour_service": "departure_time",
+    "train_type_mix": "train_type",
+    "express_stop_stations": "train_type",
+    "railway_service_summary": "departure_time",
+    "late_night_service": "departure_time",
+    "departures_by_calendar": "departure_time",
+    "departures_per_area_hour": "departure_time",
+    "sample_timetables_by_railway": None,
+    "ridership_per_departure": "departure_time",
+    "area_service_per_resident": "departure_time",
+}
+
+
+@pytest.mark.parametrize("name", DEPARTURE_FIELD)
+def test_timetable_reports_read_one_departure_field_at_most(spark, data_root, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "issued_on:" in plan
+    field = DEPARTURE_FIELD[name]
+    assert set(re.findall(r"departures:array<struct<([^>]*)>", plan)) == ({f"{field}:string"} if field else set())
