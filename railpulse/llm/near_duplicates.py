@@ -7,9 +7,9 @@ pair before its sets are compared. Two sets with a similarity of 0.8 share no ba
 
 Documents with equal sets are one class from the start, and only one of them is compared. Pairs within a band
 are never listed all with all. Its members are compared with one leader, which joins most of them. Those that are
-still apart then visit the other components of their bands, whose members are compared in blocks of bounded size,
-until one is similar. So no link between components is missed, and a large group of near copies is no large
-number of rows.
+still apart visit the largest component of their band, and then meet all others that visited it. Both happen in
+blocks of bounded size. So any two members of a band are in one component or have been compared, and a large group
+of near copies is no large number of rows.
 """
 
 from __future__ import annotations
@@ -89,16 +89,24 @@ def _sets(texts: list[str | None]) -> Iterator[tuple]:
         yield registers(hashes).tobytes(), hashes.tobytes()
 
 
+def _may_match(same: np.ndarray, n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """Whether shares of agreeing registers leave a chance of the wanted similarity, for sets of n and m hashes.
+
+    Pairs are turned down if their estimate, corrected for chance collisions, lies six standard errors below it.
+    """
+    smaller = np.minimum(n, m)
+    near = (same - CHANCE) / (1 - CHANCE) >= percent / 100 - 6 * 0.5 / np.sqrt(np.minimum(smaller, BUCKETS))
+    return near & (100 * smaller >= percent * np.maximum(n, m))
+
+
 def alike(left: tuple[bytes, bytes], right: tuple[bytes, bytes], percent: int) -> bool:
     """Whether two (registers, hashes) have a Jaccard similarity of at least ``percent`` / 100.
 
-    Pairs whose estimate lies six standard errors below that are turned down without comparing the sets.
+    The whole sets are compared only where the registers leave it possible.
     """
     n, m = len(left[1]) // 8, len(right[1]) // 8
-    if 100 * min(n, m) < percent * max(n, m):
-        return False
     same = np.mean(np.frombuffer(left[0], np.uint16) == np.frombuffer(right[0], np.uint16))
-    if (same - CHANCE) / (1 - CHANCE) < percent / 100 - 6 * 0.5 / min(n, m, BUCKETS) ** 0.5:
+    if not _may_match(same, n, m, percent):
         return False
     both = np.concatenate([np.frombuffer(left[1], _U), np.frombuffer(right[1], _U)])
     both.sort(kind="stable")
@@ -119,26 +127,17 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(confirmed("ra", "ha", "rb", "hb")).select("src", "dst").checkpoint()
 
 
-def _visit(
-    members: DataFrame, components: DataFrame, sets: DataFrame, percent: int, main_only: bool, block: int = 512
-) -> DataFrame:
-    """Links between members and other components that they share a band with, at least one where any exists.
-
-    With ``main_only``, members visit just the component that has most members in the band.
-    """
+def _guests(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``node, host``: members of a band, and the component that has most members there, where it isn't theirs."""
     labelled = members.join(components, "node")
     present = labelled.groupBy("key", "component").count()
     main = present.groupBy("key").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("several"))
-    apart = main.where("several > 1").select("key", F.col("main.component").alias("main"))
-    others = present.join(apart, "key").select("key", "main", F.col("component").alias("host"))
-    # Of two components, the smaller label visits the larger, but all visit the one with most members in the band.
-    visits = (
-        labelled.join(others.where("host = main") if main_only else others, "key")
-        .where("component <> main and component <> host and (host = main or component < host)")
-        .select("node", "host")
-        .distinct()
-        .checkpoint()
-    )
+    hosts = main.where("several > 1").select("key", F.col("main.component").alias("host"))
+    return labelled.join(hosts, "key").where("component <> host").select("node", "host").distinct().checkpoint()
+
+
+def _visit(visits: DataFrame, components: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """Links between guests and the members of their host component, at least one where any exists."""
     blocks = lambda rows: F.ceil(F.count("*") / rows).cast("int")
     guests = visits.groupBy("host").agg(blocks(block).alias("batches"))
     hosts = components.groupBy(F.col("component").alias("host")).agg(blocks(block).alias("parts")).join(guests, "host")
@@ -152,11 +151,13 @@ def _visit(
         found = []
         if len(left) and len(right):
             there = np.stack([np.frombuffer(r, np.uint16) for r in right["host_registers"]])
+            sizes = right["host_hashes"].str.len().to_numpy() // 8
             hosts = list(zip(right["host_node"], right["host_registers"], right["host_hashes"]))
             for node, registers_, hashes in zip(left["node"], left["registers"], left["hashes"]):
-                same = (there == np.frombuffer(registers_, np.uint16)).sum(axis=1)
+                same = (there == np.frombuffer(registers_, np.uint16)).mean(axis=1)
+                likely = np.flatnonzero(_may_match(same, len(hashes) // 8, sizes, percent))
                 # The most similar by their registers come first, so one comparison mostly settles it.
-                for i in np.argsort(-same, kind="stable"):
+                for i in likely[np.argsort(-same[likely], kind="stable")]:
                     if alike((registers_, hashes), hosts[i][1:], percent):
                         found.append((node, hosts[i][0]))
                         break
@@ -174,6 +175,47 @@ def _visit(
     )
 
 
+def _meet(visits: DataFrame, components: DataFrame, sets: DataFrame, percent: int, block: int = 256) -> DataFrame:
+    """Links between guests of the same host that are in different components, enough to join all that are similar.
+
+    Guests are dealt into blocks, and each pair of blocks is compared in one task of bounded size.
+    """
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    blocks = visits.groupBy("host").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"), F.count("*").alias("guests"))
+    placed = (
+        visits.join(blocks.where("guests > 1").drop("guests"), "host")
+        .select("host", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("host", "node", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    )
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, block_of, label = rows["node"].tolist(), rows["own"].to_numpy(), pd.factorize(rows["component"])[0]
+        contents = list(zip(rows["registers"], rows["hashes"]))
+        signatures = np.stack([np.frombuffer(r, np.uint16) for r in rows["registers"]])
+        sizes = rows["hashes"].str.len().to_numpy() // 8
+        within, found = rows["low"].iat[0] == rows["high"].iat[0], []
+        for i in range(len(nodes)):
+            # Two blocks are compared with each other; what lies within one of them is another task's.
+            apart = (label != label[i]) & (within | (block_of != block_of[i]))
+            later = i + 1 + np.flatnonzero(apart[i + 1 :])
+            same = (signatures[later] == signatures[i]).mean(axis=1)
+            likely = _may_match(same, sizes[i], sizes[later], percent)
+            for j in later[likely][np.argsort(-same[likely], kind="stable")]:
+                if label[i] != label[j] and alike(contents[i], contents[j], percent):
+                    found.append((nodes[i], nodes[j]))
+                    label[label == label[j]] = label[i]
+        return pd.DataFrame(found, columns=["src", "dst"])
+
+    kind = dict(components.dtypes)["node"]
+    return (
+        placed.join(components, "node")
+        .join(sets, "node")
+        .groupBy("host", "low", "high")
+        .applyInPandas(compare, f"src {kind}, dst {kind}")
+        .checkpoint()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, work_path: str, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -212,10 +254,12 @@ def near_duplicates(
     leaders = members.groupBy("key").agg(F.min("node").alias("src"))
     pairs = members.join(leaders, "key").where("src <> node").select("src", F.col("node").alias("dst")).distinct()
     links = _confirm(pairs, sets, percent)
-    # Most members join the main component of their band; the few that are left then visit all others.
-    for main_only in (True, False):
-        components = connected_components(nodes, links)
-        links = links.unionByName(_visit(members, components, sets, percent, main_only))
+    components = connected_components(nodes, links)
+    visits = _guests(members, components)
+    links = links.unionByName(_visit(visits, components, sets, percent))
+    # Guests that their host did not take in can still be similar to each other.
+    components = connected_components(nodes, links)
+    links = links.unionByName(_meet(visits, components, sets, percent))
     components = connected_components(nodes, links)
     of_class = classes.join(components, "node", "left").select("class", F.coalesce("component", "node").alias("component"))
     return signatures.join(of_class, "class", "left").select(
