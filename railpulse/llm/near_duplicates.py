@@ -127,6 +127,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(confirmed("ra", "ha", "rb", "hb")).select("src", "dst").checkpoint()
 
 
+def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links, found on the few components rather than on all their members."""
+    ends = {end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_label")) for end in ("src", "dst")}
+    between = links.join(ends["src"], "src").join(ends["dst"], "dst")
+    merged = connected_components(
+        components.select(F.col("component").alias("node")),
+        between.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")),
+    )
+    labelled = components.withColumnRenamed("component", "label").join(merged.withColumnRenamed("node", "label"), "label")
+    return labelled.select("node", "component").checkpoint()
+
+
 def _guests(members: DataFrame, components: DataFrame) -> DataFrame:
     """``node, host``: members of a band, and the component that has most members there, where it isn't theirs."""
     labelled = members.join(components, "node")
@@ -238,8 +250,8 @@ def near_duplicates(
     classes = known.groupBy("class").agg(F.min("node").alias("node")).checkpoint()
     banded = known.join(classes, ["class", "node"], "left_semi").select("node", F.explode("keys").alias("key"))
     banded = banded.distinct().repartition("key")
-    shared = banded.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b")
-    members = banded.join(shared.select("key"), "key").checkpoint()
+    leaders = banded.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
+    members = banded.join(leaders.select("key", "leader"), "key").checkpoint()
 
     needed = members.select("node").distinct()
     contents = text_udf("registers binary, hashes binary", _sets)
@@ -250,17 +262,12 @@ def near_duplicates(
         .select("node", "s.*")
         .checkpoint()
     )
-    nodes = members.select("node")
-    leaders = members.groupBy("key").agg(F.min("node").alias("src"))
-    pairs = members.join(leaders, "key").where("src <> node").select("src", F.col("node").alias("dst")).distinct()
-    links = _confirm(pairs, sets, percent)
-    components = connected_components(nodes, links)
+    pairs = members.where("leader <> node").select(F.col("leader").alias("src"), F.col("node").alias("dst")).distinct()
+    components = connected_components(members.select("node"), _confirm(pairs, sets, percent))
     visits = _guests(members, components)
-    links = links.unionByName(_visit(visits, components, sets, percent))
+    components = _merge(components, _visit(visits, components, sets, percent))
     # Guests that their host did not take in can still be similar to each other.
-    components = connected_components(nodes, links)
-    links = links.unionByName(_meet(visits, components, sets, percent))
-    components = connected_components(nodes, links)
+    components = _merge(components, _meet(visits, components, sets, percent))
     of_class = classes.join(components, "node", "left").select("class", F.coalesce("component", "node").alias("component"))
     return signatures.join(of_class, "class", "left").select(
         F.col("node").alias("doc_id"),
