@@ -75,11 +75,29 @@ def test_encoding_equals_the_tokenizer(spark):
         assert tuple(row.d) == (len(ids), digest(" ".join(map(str, ids))), digest(text))
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+def short_copies():
     rng = random.Random(4)
     base = [rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 60)) for _ in range(12)]
     copies = [" ".join(w if rng.random() > 0.03 else "zz" for w in rng.choice(base)) for _ in range(150)]
-    texts = copies + [" ".join(b) for b in base] + ODD
+    return copies + [" ".join(b) for b in base] + ODD
+
+
+def one_large_group():
+    """Copies of one text, many of them too far from it to be linked with it, and a close copy of each of them."""
+    rng = random.Random(5)
+
+    def edited(words, edits):
+        places = set(rng.sample(range(len(words)), edits))
+        return [f"new{rng.random()}" if i in places else w for i, w in enumerate(words)]
+
+    base = [f"word{i}" for i in range(150)]
+    copies = [edited(base, rng.randint(4, 16)) for _ in range(320)]
+    return [" ".join(w) for w in copies + [edited(c, 2) for c in copies]]
+
+
+@pytest.mark.parametrize("made_up_texts", [short_copies, one_large_group])
+def test_near_duplicates_equal_all_pairs(spark, made_up_texts):
+    texts = made_up_texts()
     found = near_duplicates.near_duplicates(documents(spark, texts), work_dir(spark, "test")).collect()
     sets = []
     for t in texts:
