@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 from railpulse.session import ensure_checkpoint_dir
 
 
+#: Parts into which the rows of one label are split when they look up what became of it.
+SPLITS = 256
+
+
+def look_up_labels(rows: DataFrame, label: str, table: DataFrame) -> DataFrame:
+    """``rows`` with the other columns of ``table``, which has one row per ``label``; null where it has none.
+
+    A large component gives one label to a large share of all nodes. Its rows are split by their ``node``, and
+    each part asks once, so neither join gathers them in one task.
+    """
+    split = rows.withColumn("_part", F.pmod(F.xxhash64("node"), F.lit(SPLITS)))
+    answers = split.select(label, "_part").distinct().join(table, label)
+    return split.join(answers, [label, "_part"], "left").drop("_part")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
@@ -40,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         hooked = taken.join(handed, "node", "left").select("node", "label", F.least("best", "handed").alias("new"))
         jump = hooked.select(F.col("node").alias("new"), F.col("new").alias("jumped"))
         labels = (
-            hooked.join(jump, "new", "left")
+            look_up_labels(hooked, "new", jump)
             .select("node", F.least("new", "jumped").alias("label"), (F.least("new", "jumped") < F.col("label")).alias("moved"))
             .checkpoint()
         )
