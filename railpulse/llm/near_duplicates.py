@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.text import text_udf
-from railpulse.operators.components import connected_components
+from railpulse.operators.components import connected_components, look_up_labels
 from railpulse.session import ensure_checkpoint_dir
 
 BUCKETS, BAND, BANDS = 256, 6, 42
@@ -135,7 +135,8 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
         components.select(F.col("component").alias("node")),
         between.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")),
     )
-    labelled = components.withColumnRenamed("component", "label").join(merged.withColumnRenamed("node", "label"), "label")
+    labels = components.withColumnRenamed("component", "label")
+    labelled = look_up_labels(labels, "label", merged.withColumnRenamed("node", "label"))
     return labelled.select("node", "component").checkpoint()
 
 
