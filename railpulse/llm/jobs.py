@@ -114,8 +114,9 @@ def score_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     training = docs.where(fold("doc_id", 5) != 1)
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
-    model = attention.fit_attention_model(training, tokenizer, end_id=50256, n_ids=50257)
-    scored = likelihood.score_texts(docs, training, model, tokenizer, work_dir(spark, "likelihood"))
+    path = work_dir(spark, "likelihood")
+    model = attention.fit_attention_model(training, tokenizer, end_id=50256, n_ids=50257, work_path=path)
+    scored = likelihood.score_texts(docs, training, model, tokenizer, path)
     return scored.withColumn("held_out", fold("doc_id", 5) == 1)
 
 

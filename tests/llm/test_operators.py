@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from railpulse.llm import bpe, credentials, jobs, language, licences, lines, near_duplicates, nearest, packing, rules
+from railpulse.llm import attention, bpe, credentials, jobs, language, licences, lines, near_duplicates, nearest, packing, rules
 from railpulse.session import work_dir
 from pyspark.sql import functions as F
 
@@ -202,6 +202,21 @@ def test_likelihood_of_words_is_exact(spark, data_root):
         assert r.score < 0
 
 
+def test_attention_model_counts_the_ids_of_all_texts(spark):
+    """Made-up texts, far more than are sampled; most of their words stand in a few of them only."""
+    texts = [f"word{i % 700} and {'zebra ' * (i % 3)}" for i in range(3_000)] + [None, ""]
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        spec = f.read()
+    model = attention.fit_attention_model(documents(spark, texts), spec, 50256, 50257, work_dir(spark, "test"))
+    exact, seen = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), np.full(50257, 0.1)
+    for t in texts:
+        if t is not None:
+            np.add.at(seen, exact.encode(t, add_special_tokens=False).ids + [50256], 1)
+    assert model.within == pytest.approx(np.log10(seen / np.bincount(model.of_class, seen)[model.of_class]))
+    common = np.argsort(-seen, kind="stable")[:2000]
+    assert set(common[seen[common] > 1]) == set(np.flatnonzero(model.symbol < model.symbol.max()))
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(400, 8))
