@@ -29,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of rows that are repeated."""
-    found = near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"))
+    found = near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"), words_per_shingle=5)
     kept = found.where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
 

@@ -68,7 +68,7 @@ def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and whether it is the one to keep."""
     docs = read(spark, source_dir, "documents")
-    return near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"))
+    return near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"), words_per_shingle=2)
 
 
 def scan_credentials(spark: SparkSession, source_dir: str) -> DataFrame:

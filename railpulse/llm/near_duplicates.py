@@ -1,6 +1,6 @@
 """Near-duplicate documents by HyperMinHash signatures, confirmed on whole shingle sets.
 
-A document is the set of its distinct two-word shingles. Its signature keeps, for each of 256 buckets, the
+A document is the set of its distinct shingles, runs of a given number of words. Its signature keeps, for each of 256 buckets, the
 smallest hash as a leading-zero count and a few mantissa bits. Bands of six registers are the keys under which
 documents meet, and the registers that agree, corrected for chance collisions, estimate the similarity of a
 pair before its sets are compared. Two sets with a similarity of 0.8 share no band once in 300,000 times.
@@ -15,6 +15,7 @@ of near copies is no large number of rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -71,9 +72,9 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signatures(texts: list[str | None]) -> Iterator[tuple]:
+def _signatures(texts: list[str | None], words_per_shingle: int) -> Iterator[tuple]:
     for text in texts:
-        hashes = shingle_hashes(text)
+        hashes = shingle_hashes(text, words_per_shingle)
         if not len(hashes):
             yield 0, None, None
             continue
@@ -83,9 +84,9 @@ def _signatures(texts: list[str | None]) -> Iterator[tuple]:
         yield len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), keys
 
 
-def _sets(texts: list[str | None]) -> Iterator[tuple]:
+def _sets(texts: list[str | None], words_per_shingle: int) -> Iterator[tuple]:
     for text in texts:
-        hashes = shingle_hashes(text)
+        hashes = shingle_hashes(text, words_per_shingle)
         yield registers(hashes).tobytes(), hashes.tobytes()
 
 
@@ -229,7 +230,8 @@ def _meet(visits: DataFrame, components: DataFrame, sets: DataFrame, percent: in
 
 
 def near_duplicates(
-    docs: DataFrame, work_path: str, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, work_path: str, percent: int = 80, words_per_shingle: int = 2,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -242,7 +244,7 @@ def near_duplicates(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
-    signed = text_udf("n_shingles long, class binary, keys array<long>", _signatures)
+    signed = text_udf("n_shingles long, class binary, keys array<long>", partial(_signatures, words_per_shingle=words_per_shingle))
     texts.select("node", signed(F.col("text")).alias("s")).select("node", "s.*").write.parquet(f"{work_path}/signatures")
     signatures = spark.read.parquet(f"{work_path}/signatures")
 
@@ -254,7 +256,7 @@ def near_duplicates(
     members = banded.join(leaders.select("key", "leader"), "key").checkpoint()
 
     needed = members.select("node").distinct()
-    contents = text_udf("registers binary, hashes binary", _sets)
+    contents = text_udf("registers binary, hashes binary", partial(_sets, words_per_shingle=words_per_shingle))
     sets = (
         texts.join(needed.hint("shuffle_hash"), "node", "left_semi")
         .dropDuplicates(["node"])

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from railpulse.llm import attention, bpe, credentials, jobs, language, licences, lines, near_duplicates, nearest, packing, rules
 from railpulse.session import work_dir
 from pyspark.sql import functions as F
@@ -114,6 +115,15 @@ def test_near_duplicates_equal_all_pairs(spark, made_up_texts):
     }
 
 
+def test_corpus_keeps_texts_that_share_a_template(spark):
+    """One word in 25 differs, so most pairs of words are shared, but not most runs of five; the third is a copy."""
+    base = [f"word{i}" for i in range(200)]
+    filled = [w if i % 25 else f"name{i}" for i, w in enumerate(base)]
+    texts = [" ".join(base), " ".join(filled), " ".join(base[:-1])]
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1]
+
+
 def test_licence_places_equal_a_word_by_word_search(spark):
     texts = some_texts() + ["Licensed under the Apache License, Version 2.0", "under-the MIT/license"]
     docs, templates = documents(spark, texts), licences.PHRASES + licences.NOTICES
