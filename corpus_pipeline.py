@@ -15,10 +15,10 @@ from railpulse.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, as they hold no letters or no text."""
+    """Drop documents without letters, and those that are in none of the languages learned from the others."""
     model = language.fit_language_model(docs)
     found = docs.withColumn("_language", language.identify(model, F.col("text")))
-    return found.where(F.col("_language.lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return found.where(language.in_learned_language(model, F.col("text"), F.col("_language"))).select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

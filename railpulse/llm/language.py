@@ -23,6 +23,9 @@ from railpulse.llm.text import sample_rows, text_udf
 #: Words are read in pieces of at most so many bytes.
 PIECE = 24
 UNDETERMINED = "und"
+#: A text in a learned language scores at least this share of the way from chance (all languages alike) to
+#: certainty. Whole texts mostly reach 0.8, random letters 0.15.
+LEAST_CERTAINTY = 0.25
 
 
 def _pieces(word: bytes) -> list[bytes]:
@@ -204,3 +207,17 @@ def fit_language_model(
 def identify(model: LanguageModel, text: Column) -> Column:
     """Struct of ``lang_pred`` and ``score`` (0 to 1) of a text; null and letterless texts are ``und`` with 0."""
     return text_udf("lang_pred string, score double", model.classify)(text)
+
+
+def in_learned_language(model: LanguageModel, text: Column, found: Column) -> Column:
+    """Whether a text is in one of the model's languages by ``found``, what ``identify`` gives for it.
+
+    The least score is that of ``LEAST_CERTAINTY``, and lower for short texts, as a few words show little: by one
+    over the square root of their bytes. If fewer than two languages were learned, any text with a letter passes.
+    """
+    if len(model.languages) < 2:
+        return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    chance = 1 / len(model.languages)
+    allowance = 1 / F.sqrt(F.greatest(F.octet_length(text), F.lit(1)))
+    enough = found["score"] >= chance + LEAST_CERTAINTY * (1 - chance) - allowance
+    return (found["lang_pred"] != UNDETERMINED) & enough

@@ -195,6 +195,22 @@ def test_odd_texts_have_defined_scores(spark):
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for (s,) in scores)
 
 
+def test_corpus_keeps_known_languages_only(spark, data_root):
+    """Held-out documents stay and made-up random letters go; without any known language, all with letters stay."""
+    docs = jobs.read(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    rng = random.Random(7)
+    junk = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=2_000)) for _ in range(50)]
+    rows = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(junk)], docs.schema)
+    mixed = docs.withColumn("lang", F.when(~held_out, F.col("lang"))).union(rows)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, mixed, "").select("doc_id").collect()}
+    clean = {r.doc_id for r in docs.where(held_out & F.col("text").rlike("[a-z]")).collect()}
+    assert len(clean - kept) <= 0.005 * len(clean)
+    assert sum(i < 0 for i in kept) <= 5
+    unknown = documents(spark, ["some words", "12 !?", None, ""]).withColumn("lang", F.lit(None).cast("string"))
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unknown, "").collect()] == [0]
+
+
 def test_likelihood_of_words_is_exact(spark, data_root):
     rows = jobs.score_likelihood(spark, f"{data_root}/sf0.001").toPandas()
     texts = {r.doc_id: r.text for r in jobs.read(spark, f"{data_root}/sf0.001", "documents").collect()}
