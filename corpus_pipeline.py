@@ -28,10 +28,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one of rows that are repeated."""
-    found = near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"), words_per_shingle=5)
-    kept = found.where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep the first document of each group of near-duplicates, and every one without words.
+
+    Rows are told apart by a stored key of their own, so null and repeated ids lose no text.
+    """
+    path = work_dir(spark, "near-duplicates")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    found = near_duplicates.near_duplicates(rows, path, words_per_shingle=5, id_col="_row")
+    kept = found.where("kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

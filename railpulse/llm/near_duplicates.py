@@ -237,8 +237,9 @@ def near_duplicates(
 
     Documents are linked if the Jaccard similarity of their shingle sets is at least ``percent`` / 100, and
     ``component_id`` is the smallest id that links lead to. Null, empty and blank texts have no shingles and are
-    linked with nothing. Rows with a null id are compared too but never kept while their class has an id.
-    Repeated rows share their component. Signatures are stored below ``work_path``, which must be a new folder
+    linked with nothing. Rows with a null id are linked only with equal sets, and not kept if one of these has an
+    id; where ids may be null or repeated, name a column of unique keys as ``id_col``. Repeated rows share their
+    component. Signatures are stored below ``work_path``, which must be a new folder
     that all executors share.
     """
     spark = docs.sparkSession

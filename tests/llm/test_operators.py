@@ -124,6 +124,14 @@ def test_corpus_keeps_texts_that_share_a_template(spark):
     assert sorted(r.doc_id for r in kept) == [0, 1]
 
 
+def test_corpus_loses_no_text_to_null_or_repeated_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[0] + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.text.removesuffix(" more") for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept) == texts
+
+
 def test_licence_places_equal_a_word_by_word_search(spark):
     texts = some_texts() + ["Licensed under the Apache License, Version 2.0", "under-the MIT/license"]
     docs, templates = documents(spark, texts), licences.PHRASES + licences.NOTICES
