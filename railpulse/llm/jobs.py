@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import attention, bpe, credentials, language, licences, likelihood, lines, near_duplicates, nearest, packing, rules
+from railpulse.llm import (
+    attention, bpe, credentials, fingerprints, language, licences, likelihood, lines, near_duplicates, nearest, packing, rules,
+)
 from railpulse.llm.text import fold
 from railpulse.session import work_dir
 
@@ -71,6 +73,11 @@ def find_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(docs, work_dir(spark, "near-duplicates"), words_per_shingle=2)
 
 
+def find_similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the component of those that differ in at most four bits."""
+    return fingerprints.similar_fingerprints(read(spark, source_dir, "documents"), work_dir(spark, "fingerprints"))
+
+
 def scan_credentials(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts of the credentials of each kind in every document, and where they lie."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
