@@ -10,12 +10,11 @@ suffices, however often single words recur, and the time is that of a few sorts
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +23,17 @@ from railpulse.llm.text import text_udf
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 
 
-def _named(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Equal numbers for equal pairs, and how far before each pair its latest earlier copy lies (0: there is none)."""
-    pairs = first * (int(second.max()) + 1) + second
-    order = np.argsort(pairs, kind="stable")
-    again = np.diff(pairs[order], prepend=-1) == 0
-    names, lags = np.empty_like(pairs), np.zeros_like(pairs)
-    names[order] = np.cumsum(~again) - 1
-    lags[order[again]] = order[again] - order[np.flatnonzero(again) - 1]
+def _named(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Small equal numbers for equal ``pairs``, and how far before each its latest earlier copy lies (0: there is none)."""
+    order = pairs.argsort(kind="stable")
+    ranked = pairs[order]
+    again = np.empty(len(pairs), bool)
+    again[:1], again[1:] = False, ranked[1:] == ranked[:-1]
+    names, lags = np.zeros((2, len(pairs)), np.int64)
+    repeated = np.flatnonzero(again)
+    if len(repeated):
+        names[order] = np.cumsum(~again) - 1
+        lags[order[repeated]] = order[repeated] - order[repeated - 1]
     return names, lags
 
 
@@ -54,19 +56,22 @@ def find_runs(words: list) -> list[tuple[int, int, int]]:
     A run is a stretch in which words one period apart are equal. It spans at least six words and four periods, has
     no smaller period, and can't be extended either way.
     """
-    known: dict = defaultdict(count().__next__)
-    single = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+    single, known = pd.factorize(np.array(words, dtype=object))
     if len(single) < LEAST_WORDS or len(known) == len(single):
         return []
-    half, _ = _named(single[:-1], single[1:])
-    whole, lags = _named(half[:-2], half[2:])
+    half = single[:-1] * len(known) + single[1:]
+    if len(known) > 2**15:  # else four numbers of words fit in 63 bits
+        half, _ = _named(half)
+    whole, lags = _named(half[:-2] * (int(half.max()) + 1) + half[2:])
     found, width, shorter = list(_diagonals(lags, 4, 0)), 4, 4
     # ``half`` and ``whole`` name the windows of width / 2 and width words.
+    half, _ = _named(half) if lags.any() else (half, None)
     while lags.any():
         for other, wider in ((half, 3 * width // 2), (whole, 2 * width)):
             if len(single) < wider:
                 return sorted(found)
-            named, lags = _named(whole[: len(single) - wider + 1], other[width:])
+            second = other[width:]
+            named, lags = _named(whole[: len(second)] * (int(second.max()) + 1) + second)
             found += _diagonals(lags, wider, shorter)
             shorter = wider
         half, whole, width = whole, named, 2 * width
@@ -77,8 +82,8 @@ def _describe(texts: list[str | None], joined: bool) -> Iterator[tuple]:
     for text in texts:
         words = (text or "").encode().split()
         runs = find_runs(words)
-        kept = None
-        if joined:
+        kept = b" ".join(words).decode() if joined else None
+        if joined and runs:
             change = np.zeros(len(words) + 1, np.int64)
             for start, length, period in runs:
                 change[start + period] += 1
