@@ -2,6 +2,8 @@
 
     spark-submit -m railpulse build-warehouse --source /data/raw --warehouse /data/warehouse
     spark-submit -m railpulse build-warehouse --inputs inputs.json --warehouse /data/warehouse
+    spark-submit -m railpulse build-warehouse --source /data/raw --warehouse /data/warehouse --table passengers
+    spark-submit -m railpulse report gap-ridership --warehouse /data/warehouse --year 2019 --top 20
     spark-submit -m railpulse run day_night_gap_ridership --source /data/raw --show 20
     spark-submit -m railpulse run departures_per_hour --source /data/raw --output /data/reports/dph
     spark-submit -m railpulse sql --warehouse /data/warehouse "SELECT * FROM population LIMIT 5"
@@ -50,11 +52,19 @@ def main(argv: list[str] | None = None) -> None:
     src.add_argument("--source")
     src.add_argument("--inputs")
     b.add_argument("--warehouse", required=True)
+    b.add_argument("--table", choices=warehouse.TABLE_NAMES, help="rebuild this table only and leave the others as stored")
     r = sub.add_parser("run", help="run one job and show or store its result")
     r.add_argument("job", choices=job_names())
     r.add_argument("--source", required=True)
     r.add_argument("--output")
     r.add_argument("--show", type=int, default=20)
+    p = sub.add_parser("report", help="a report from the stored tables alone")
+    p.add_argument("name", choices=["top-areas", "gap-ridership"])
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--year", type=int, default=2021)
+    p.add_argument("--top", type=int, default=10)
+    p.add_argument("--output")
+    p.add_argument("--show", type=int, default=20)
     q = sub.add_parser("sql", help="SQL over the stored stations, timetables, population and passengers")
     q.add_argument("--warehouse", required=True)
     q.add_argument("query")
@@ -74,7 +84,16 @@ def main(argv: list[str] | None = None) -> None:
         else:
             raw = RawTables(spark, args.source)
             inputs = {name: getattr(raw, name) for name in jobs.RAW_TABLES}
-        warehouse.build_warehouse(spark, inputs, args.warehouse).show(truncate=False)
+        if args.table:
+            warehouse.refresh_table(inputs, args.warehouse, args.table)
+        else:
+            warehouse.build_warehouse(spark, inputs, args.warehouse).show(truncate=False)
+    elif args.command == "report":
+        if args.name == "top-areas":
+            found = warehouse.stored_top_areas(spark, args.warehouse, args.top)
+        else:
+            found = warehouse.stored_gap_ridership(spark, args.warehouse, args.year, args.top)
+        _emit(found, args.output, args.show)
     elif args.command == "run":
         _emit(getattr(jobs, args.job)(spark, args.source), args.output, args.show)
     elif args.command == "sql":

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railpulse import schemas
 from railpulse.plans import (
-    census, matching, merges, models, quality, reports, ridership, service, stations, steps, tables, warehouse,
+    census, deliveries, demand, matching, merges, models, network, quality, reports, ridership, service, stations, steps,
+    tables, warehouse,
 )
 from railpulse.session import work_dir
 from railpulse.sources import store
@@ -109,6 +110,16 @@ def check_rules(
     return warehouse.check_stored(spark, folder, rules)
 
 
+def warehouse_relationships(
+    spark: SparkSession, source_dir: str, rules: list[quality.Rule] = warehouse.RELATIONSHIP_RULES, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Check that each child row of a stored warehouse has exactly one parent, or the caller's own relationships.
+
+    Without ``warehouse_dir`` a fresh warehouse is built first.
+    """
+    return check_rules(spark, source_dir, rules, warehouse_dir)
+
+
 def sql_over_views(
     spark: SparkSession, source_dir: str, sql: str = warehouse.DEPARTURES_BY_TRAIN_TYPE_SQL, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -393,6 +404,42 @@ def operator_share_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return ridership.operator_share_by_area(_figures(raw), _survey_areas(raw))
 
 
+def ridership_by_railway(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily passengers of each railway and year, with surveys shared among the railways at their stations."""
+    raw = _raw(spark, source_dir)
+    return demand.ridership_by_railway(_figures(raw), raw.station_feed, raw.timetable_feed)
+
+
+def service_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ridership change where weekday service changed from year to year, beside that with unchanged service."""
+    raw = _raw(spark, source_dir)
+    return demand.service_change_impact(raw.timetable_archive, raw.station_feed, _figures(raw))
+
+
+def rides_to_busiest_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fewest trains between each station and the busiest surveyed one."""
+    raw = _raw(spark, source_dir)
+    return network.rides_to_busiest_station(raw.station_feed, _figures(raw))
+
+
+# Deliveries ------------------------------------------------------------------------------------------
+def feed_delivery_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long after publication rows arrive, and how far out of order, per feed and operator."""
+    return deliveries.feed_delivery_lag(_raw(spark, source_dir).delivery_log)
+
+
+def daily_run_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a daily run at 07:00 UTC would have taken in, and how many current records it changed."""
+    raw = _raw(spark, source_dir)
+    return deliveries.daily_run_changes(raw.station_feed, raw.timetable_feed, raw.survey_feed, raw.delivery_log)
+
+
+def ridership_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Municipal ridership of 2021 as known at each month's end, split into new and revised figures."""
+    raw = _raw(spark, source_dir)
+    return deliveries.ridership_restatements(raw.survey_feed, raw.delivery_log, _survey_areas(raw))
+
+
 def ridership_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, store and apply the 2021 ridership model."""
     raw = _raw(spark, source_dir)

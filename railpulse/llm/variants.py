@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,22 +24,27 @@ LETTERS = "A-Za-zÀ-ÿ"
 _U = np.uint64
 
 
-def count_words(docs: DataFrame, least_letters: int = 7, text_col: str = "text") -> DataFrame:
+def count_words(docs: DataFrame, least_letters: int = 7, text_col: str = "text", held: int = 200_000) -> DataFrame:
     """``word, n`` of all runs of letters that have at least ``least_letters`` of them, with A-Z lower-cased.
 
-    Words are counted batch by batch before they are shuffled. Null and empty texts have none.
+    Each task adds up its counts before they are shuffled, and hands them on whenever it holds about ``held`` words.
+    Null and empty texts have none.
     """
     runs = re.compile(f"[{LETTERS}]{{{least_letters},}}")
+    names = ["word", "n"]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
         for batch in batches:
-            found: Counter = Counter()
-            for text in batch["text"]:
-                found.update(runs.findall(text.encode().lower().decode()))
-            yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
+            for text in batch.column(0):
+                found.update(runs.findall(text.as_py().encode().lower().decode()))
+                if len(found) >= held:
+                    yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names)
+                    found.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names)
 
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def learn_symbols(words: DataFrame, symbols: int) -> dict[str, int]:

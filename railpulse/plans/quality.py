@@ -39,6 +39,22 @@ def nonempty_rules(table_names: list[str]) -> list[Rule]:
     return [Rule(t, t, f"SELECT COUNT(*) AS row_count FROM {t}", "row_count", ">", 0) for t in table_names]
 
 
+def relationship_rules(name: str, child: str, key: str, parent: str, parent_key: str) -> list[Rule]:
+    """``<name>_missing`` and ``<name>_repeated``: no row of ``child`` lacks a parent row, and none has several.
+
+    Rows of both tables are counted per key before they are joined, so repeated keys don't multiply rows. A null key
+    has no parent.
+    """
+    counted = (
+        f"SELECT coalesce(sum(c.n), 0) AS n FROM (SELECT {key} AS k, COUNT(*) AS n FROM {child} GROUP BY {key}) c "
+        f"LEFT JOIN (SELECT {parent_key} AS k, COUNT(*) AS n FROM {parent} GROUP BY {parent_key}) p ON p.k = c.k WHERE "
+    )
+    return [
+        Rule(f"{name}_missing", child, counted + "p.n IS NULL", "n", "=", 0),
+        Rule(f"{name}_repeated", child, counted + "p.n > 1", "n", "=", 0),
+    ]
+
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("rule", T.StringType()),

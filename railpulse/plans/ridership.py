@@ -26,6 +26,12 @@ def _last_per_year():
     )
 
 
+def figure_of_year(year: int):
+    """The figure of ``year`` in a survey record; of repeated years the last one holds."""
+    of_year = F.filter("surveys", lambda s: s["survey_year"] == year)
+    return F.try_element_at(of_year, F.lit(-1))["passenger_journeys"]
+
+
 def latest_survey_records(survey_feed: DataFrame) -> DataFrame:
     """The newest record of each survey (latest ``updated_at``, then largest ``uri``)."""
     return latest_by_key(survey_feed, "same_as", ["updated_at", "uri"])
@@ -146,16 +152,21 @@ def ridership_per_resident(
     )
 
 
+def stations_of_surveys(station_feed: DataFrame) -> DataFrame:
+    """``station, survey_id``: the distinct pairs that any station record names."""
+    return (
+        station_feed.select(F.col("same_as").alias("station"), F.explode("passenger_survey").alias("survey_id"))
+        .where(F.col("survey_id").isNotNull())
+        .distinct()
+    )
+
+
 def ridership_per_departure(
     figures: DataFrame, station_feed: DataFrame, timetable_feed: DataFrame, year: int = 2021
 ) -> DataFrame:
     """One year's passengers of each survey against the weekday departures at its stations."""
     known = figures.where((F.col("year") == year) & F.col("passengers").isNotNull()).select("survey_id", "passengers")
-    survey_stations = (
-        station_feed.select(F.col("same_as").alias("station"), F.explode("passenger_survey").alias("survey_id"))
-        .where(F.col("survey_id").isNotNull())
-        .distinct()
-    )
+    survey_stations = stations_of_surveys(station_feed)
     per_station = (
         service.weekday_departures_per_station(timetable_feed)
         .groupBy("station")

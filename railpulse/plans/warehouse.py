@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railpulse import schemas
-from railpulse.plans import quality, tables
+from railpulse.plans import matching, quality, reports, tables
 from railpulse.sources import store
 
 TABLE_NAMES = list(schemas.WAREHOUSE)
@@ -32,20 +32,40 @@ STANDARD_RULES = [
     quality.Rule("population_has_total", "population", "SELECT max(population) AS p FROM population", "p", "!=", 0),
 ]
 
+# Every child row has exactly one parent: the documented relationships of the warehouse.
+RELATIONSHIP_RULES = [
+    *quality.relationship_rules("area", "stations", "area_code", "population", "area_code"),
+    *quality.relationship_rules("timetable", "timetables", "station", "stations", "station_id"),
+    *quality.relationship_rules("survey", "passengers", "survey_id", "stations", "survey_id"),
+]
+
 # A user query over the registered warehouse views: departures per railway and train type.
 DEPARTURES_BY_TRAIN_TYPE_SQL = (
     "SELECT railway, train_type, COUNT(*) AS departures FROM timetables GROUP BY railway, train_type"
 )
 
 
+def build_table(inputs: dict[str, DataFrame], name: str) -> DataFrame:
+    """One warehouse table (lazy) from raw inputs keyed by raw table name; only those that it needs are looked up."""
+    if name == "stations":
+        return tables.build_stations(inputs["station_feed"], inputs["station_address"], inputs["postal_code"])
+    if name == "timetables":
+        return tables.build_timetables(inputs["timetable_feed"])
+    if name == "population":
+        return tables.build_population(inputs["census"])
+    if name == "passengers":
+        return tables.build_passengers(inputs["survey_feed"])
+    raise ValueError(f"unknown table {name!r}; use one of {TABLE_NAMES}")
+
+
 def build_tables(inputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four warehouse tables (lazy) from raw inputs keyed by raw table name."""
-    return {
-        "stations": tables.build_stations(inputs["station_feed"], inputs["station_address"], inputs["postal_code"]),
-        "timetables": tables.build_timetables(inputs["timetable_feed"]),
-        "population": tables.build_population(inputs["census"]),
-        "passengers": tables.build_passengers(inputs["survey_feed"]),
-    }
+    return {name: build_table(inputs, name) for name in TABLE_NAMES}
+
+
+def refresh_table(inputs: dict[str, DataFrame], warehouse_dir: str, name: str) -> None:
+    """Rebuild one table of a stored warehouse at its place; the others are neither read nor written."""
+    write_table(build_table(inputs, name), warehouse_dir, name)
 
 
 def table_path(warehouse_dir: str, name: str) -> str:
@@ -110,6 +130,19 @@ def passengers_of_year(spark: SparkSession, warehouse_dir: str, year: int) -> Da
     return df.where(F.col("year") == F.lit(year).cast("bigint"))
 
 
+def stored_top_areas(spark: SparkSession, warehouse_dir: str, k: int = 10) -> DataFrame:
+    """The areas with most stations rows, from the stored tables alone."""
+    stored = {name: store.read_warehouse_table(spark, warehouse_dir, name) for name in ("population", "stations")}
+    return reports.top_areas_by_stations(stored["population"], matching.area_survey_rows_of(stored["stations"]), k)
+
+
+def stored_gap_ridership(spark: SparkSession, warehouse_dir: str, year: int = 2021, k: int = 10) -> DataFrame:
+    """Passengers of ``year`` in the ``k`` areas with the largest day/night gap, from the stored tables alone."""
+    population, stations = (store.read_warehouse_table(spark, warehouse_dir, name) for name in ("population", "stations"))
+    passengers = passengers_of_year(spark, warehouse_dir, year)
+    return reports.day_night_gap_ridership(population, matching.area_survey_rows_of(stations), passengers, year, k)
+
+
 def replace_passenger_years(passengers: DataFrame, warehouse_dir: str) -> None:
     """Rewrite only the stored survey years present in ``passengers``; other years keep their rows."""
     store.replace_partitions(
@@ -150,6 +183,17 @@ def _rules_sql(rules: list[quality.Rule]) -> str:
 
 STANDARD_RULES_SQL = _rules_sql(STANDARD_RULES)
 NONEMPTY_RULES_SQL = _rules_sql(quality.nonempty_rules(TABLE_NAMES))
+RELATIONSHIP_RULES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}_{kind}' AS rule, '{child}' AS table_name, CAST(count(*) AS DOUBLE) AS observed, '=' AS comparison,
+    CAST(0 AS DOUBLE) AS expected, count(*) = 0 AS passed
+    FROM ({child_sql}) c WHERE (SELECT count(*) FROM ({parent_sql}) p WHERE p.{parent_key} = c.{key}) {test}"""
+    for name, child, child_sql, key, parent_sql, parent_key in [
+        ("area", "stations", tables.STATIONS_SQL, "area_code", tables.POPULATION_SQL, "area_code"),
+        ("timetable", "timetables", tables.TIMETABLES_SQL, "station", tables.STATIONS_SQL, "station_id"),
+        ("survey", "passengers", tables.PASSENGERS_SQL, "survey_id", tables.STATIONS_SQL, "survey_id"),
+    ]
+    for kind, test in [("missing", "= 0"), ("repeated", "> 1")]
+)
 
 DEPARTURES_BY_TRAIN_TYPE_REFERENCE_SQL = (
     f"WITH timetables AS ({tables.TIMETABLES_SQL}) "

@@ -86,6 +86,32 @@ STATION_ADDRESS = all_strings(STATION_ADDRESS_COLUMNS)
 POSTAL_CODE = all_strings(POSTAL_CODE_COLUMNS)
 CENSUS = all_strings(CENSUS_COLUMNS)
 
+DELIVERY_LOG = T.StructType(
+    [
+        T.StructField("receipt_id", S),
+        T.StructField("feed", S),
+        T.StructField("operator", S),
+        T.StructField("uri", S),
+        T.StructField("updated_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("file_name", S),
+    ]
+)
+
+HOURLY_DEPARTURES = T.StructType([T.StructField("hour", L), T.StructField("departures", L)])
+
+TIMETABLE_ARCHIVE = T.StructType(
+    [
+        T.StructField("uri", S),
+        T.StructField("same_as", S),
+        T.StructField("station", S),
+        T.StructField("calendar", S),
+        T.StructField("issued_on", T.DateType()),
+        T.StructField("hours", T.ArrayType(HOURLY_DEPARTURES)),
+    ]
+)
+
+# Inputs of the warehouse.
 RAW = {
     "station_feed": STATION_FEED,
     "timetable_feed": TIMETABLE_FEED,
@@ -94,6 +120,8 @@ RAW = {
     "postal_code": POSTAL_CODE,
     "census": CENSUS,
 }
+# All tables of a source folder: the inputs of the warehouse, and records kept beside them.
+SOURCES = RAW | {"delivery_log": DELIVERY_LOG, "timetable_archive": TIMETABLE_ARCHIVE}
 
 # Warehouse tables.
 STATIONS = all_strings(["id", "station_id", "station_name", "zip_code", "area_code", "station_code", "survey_id"])

@@ -24,7 +24,7 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
 
 def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as ``<source_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.RAW[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.SOURCES[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_json_records(
@@ -86,6 +86,6 @@ class RawTables:
         self.source_dir = source_dir
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.RAW:
+        if name in schemas.SOURCES:
             return load_table(self.spark, self.source_dir, name)
         raise AttributeError(name)

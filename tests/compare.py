@@ -8,7 +8,8 @@ import math
 
 import duckdb
 
-RAW_TABLES = ["station_feed", "timetable_feed", "survey_feed", "station_address", "postal_code", "census"]
+RAW_TABLES = ["station_feed", "timetable_feed", "survey_feed", "station_address", "postal_code", "census",
+              "delivery_log", "timetable_archive"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
