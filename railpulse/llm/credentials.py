@@ -1,22 +1,22 @@
 """Find credentials in texts: three fixed patterns, and character Markov models for other random strings.
 
 Two first-order models give the probability of each character after another, one in random strings and one in
-ordinary identifiers and words. A long token whose log-likelihood ratio favours the random model clearly is
-reported too. Everything runs in Spark expressions; the models are one array of 16,384 weights.
+ordinary names. Both are learned from labelled samples: keys against identifiers, paths and addresses, to which the
+texts themselves add their words and the credentials that the patterns find. A long token whose log-likelihood
+ratio favours the random model clearly is reported too. Everything runs in Spark expressions; the models are one
+array of 16,384 weights.
 """
 
 from __future__ import annotations
 
-import math
 import random
 import string
-from collections import Counter
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.text import sample_rows
-
 #: Kind, pattern, and the least length of what its last group matches. Kinds are listed by priority.
 PATTERNS = [
     (
@@ -32,28 +32,49 @@ _LONG_RUNS = {"access": r"AKIA[A-Z0-9]{14,}", "hex": r"[0-9a-f]{16,}"}
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 RANDOM_KIND = "random"
 _CODES = 128
+#: Alphabets that keys are written in.
 _ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", "0123456789abcdef",
-              string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "-_")
-
-
-def running_sums(lengths: Column) -> Column:
-    """Sums of all elements before each one. Blocks of about the square root of the size keep the work low."""
-    size = F.size(lengths)
-    block = F.ceil(F.sqrt(size)).cast("int")
-    total = lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b)
-    blocks = F.transform(F.sequence(F.lit(0), block), lambda k: total(F.slice(lengths, k * block + 1, block)))
-    before = F.transform(F.sequence(F.lit(0), block), lambda k: total(F.slice(blocks, F.lit(1), k)))
-    held = F.struct(before.alias("before"), block.alias("block"))
-    # The block sums become an element of an array, so that they are worked out once for all elements.
-    spread = F.transform(
-        F.array(held),
-        lambda h: F.transform(
+              string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "-_")
+#: Words that names of programs, files and web pages are made of.
+_NAME_WORDS = """
+abstract account action address admin api app archive array article asset async auth backup base batch blog body boolean
+buffer build button cache callback category channel check class client cloud code column com command common config
+connection container content context controller copy count create current custom data debug default delete device dialog
+directory display document download driver edit element email engine entity error event example exception export factory
+field file filter find first folder form format function get global group handler hash height help history home host html
+http image import index info init install instance interface item java job json key label language last layout length
+level library link list load local log main manager map max memory message method min model module month name network
+new node number object old option order org output package page parser path payment photo platform player plugin policy
+pool post print private process product profile project proxy public query queue random read record register release
+request resource response result route
+"""
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number of an array, all those before it merged, starting with 0.
+
+    Blocks of about the square root of the size keep the work low.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0), merge)
+
+    # What is used for many elements first becomes an element of an array itself, so that it is worked out once.
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.element_at(F.transform(F.array(value), use), 1)
+
+    def by_blocks(v: Column) -> Column:
+        size = F.size(v)
+        block = F.ceil(F.sqrt(size)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), block), lambda k: total(F.slice(v, k * block + 1, block)))
+        before = lambda b: F.transform(F.sequence(F.lit(0), block), lambda k: total(F.slice(b, F.lit(1), k)))
+        place = lambda b: F.transform(
             F.sequence(F.lit(0), size - 1),
-            lambda i: F.element_at(h["before"], (i / h["block"]).cast("int") + 1)
-            + total(F.slice(lengths, (i - i % h["block"]) + 1, i % h["block"])),
-        ),
-    )
-    return F.when(size > 0, F.element_at(spread, 1)).otherwise(F.array().cast("array<int>"))
+            lambda i: merge(
+                F.element_at(b, (i / block).cast("int") + 1), total(F.slice(v, (i - i % block) + 1, i % block))
+            ),
+        )
+        return once(blocks, lambda b: once(before(b), place))
+
+    return F.when(F.size(values) > 0, once(values, by_blocks)).otherwise(F.array().cast("array<int>"))
 
 
 def _with_matches(docs: DataFrame, name: str, pattern: str, text_col: str) -> DataFrame:
@@ -68,7 +89,7 @@ def _with_matches(docs: DataFrame, name: str, pattern: str, text_col: str) -> Da
                        lambda gap, match: gap + match)
     docs = docs.withColumn(starts, F.when(F.size(found) > 0, F.slice(steps, F.lit(1), F.size(found))).otherwise(none))
     docs = docs.withColumn(
-        starts, F.zip_with(running_sums(F.col(starts)), F.col(starts), lambda before, own: before + own)
+        starts, F.zip_with(running(F.col(starts), lambda a, b: a + b), F.col(starts), lambda before, own: before + own)
     )
     spans = F.zip_with(
         F.col(starts), F.col(found),
@@ -83,35 +104,84 @@ def _pairs(token: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda i: code(i) * _CODES + code(i + 1))
 
 
-def learn_weights(docs: DataFrame, sample_docs: int = 2_000, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
+def made_up_names(rng: random.Random, count: int) -> list[str]:
+    """Identifiers, paths and addresses put together from common words, and some rulers of one character."""
+    words = _NAME_WORDS.split()
+    names = [mark * 40 for mark in _SYMBOLS for _ in range(count // 200)]
+    for i in range(count):
+        some = rng.choices(words, k=rng.randint(2, 6))
+        if rng.random() < 0.2:
+            some.insert(rng.randint(1, len(some)), str(rng.choice([rng.randint(0, 9), rng.randint(1990, 2030), rng.randint(0, 999)])))
+        capital = [w.capitalize() for w in some]
+        names.append([
+            "".join(capital), some[0] + "".join(capital[1:]), "_".join(some), "_".join(some).upper(), "-".join(some), "/".join(some),
+            "/".join(some[:2] + ["".join(capital[2:])]), "/".join(some[:2] + ["-".join(some[2:])]),
+        ][i % 8])
+    return names
+
+
+def made_up_keys(rng: random.Random, count: int) -> list[str]:
+    return ["".join(rng.choices(_ALPHABETS[i % len(_ALPHABETS)], k=40)) for i in range(count)]
+
+
+def _pair_counts(tokens: list[str]) -> np.ndarray:
+    counts = np.zeros((_CODES, _CODES))
+    for token in tokens:
+        codes = np.frombuffer(token.encode(), np.uint8)
+        np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    return counts
+
+
+_SYMBOLS = "+/_=-"
+_KIND = np.array([0 if chr(c).islower() else 1 if chr(c).isupper() else 2 if chr(c).isdigit() else 3 for c in range(_CODES)])
+_FOLDED = np.array([ord(chr(c).lower()) for c in range(_CODES)])
+
+
+def _model(samples: np.ndarray, corpus: np.ndarray) -> np.ndarray:
+    """Log probability of each character after another.
+
+    It is that of the change between small letters, capitals, digits and other characters, times that of the
+    character among its kind. Letters are told by the letter before, whatever their case. There, the samples and the
+    corpus weigh the same, so that neither the size nor the topic of the corpus decides what is ordinary.
+    """
+    kinds = np.ones((4, 4))
+    np.add.at(kinds, (_KIND[:, None], _KIND[None, :]), samples)
+    letters = np.zeros((_CODES, _CODES))
+    for counts in (samples, corpus) if corpus.any() else (samples,):
+        folded = np.zeros((_CODES, _CODES))
+        np.add.at(folded, (_FOLDED[:, None], _FOLDED[None, :]), counts)
+        known = folded[:, 97:123] + 0.5 + 20 * folded[:, 97:123].sum(axis=0) / max(1, folded[:, 97:123].sum())
+        letters[:, 97:123] += known / known.sum(axis=1, keepdims=True)
+    letters /= letters.sum(axis=1, keepdims=True)
+    among = np.where(_KIND == 2, 0.1, letters[:, _FOLDED])
+    symbols = samples[:, [ord(c) for c in _SYMBOLS]] + 1
+    among[:, [ord(c) for c in _SYMBOLS]] = symbols / symbols.sum(axis=1, keepdims=True)
+    return np.log((kinds / kinds.sum(axis=1, keepdims=True))[_KIND[:, None], _KIND[None, :]] * np.maximum(among, 1e-9))
+
+
+def learn_weights(docs: DataFrame, text_col: str = "text") -> list[float]:
     """Log-likelihood ratio, random against ordinary, of each character pair.
 
-    Ordinary tokens are those of at most ``sample_docs`` texts, drawn by hash, that no pattern matches; random
-    ones are made here from the alphabets that keys are written in.
+    Both models start from labelled samples made here. All texts add to them: their words are ordinary, and the
+    credentials that a pattern finds are random. Each distinct word or credential counts once.
     """
-    drawn = sample_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null"), "id", sample_docs)
-    for _, pattern, _ in PATTERNS[:1]:
-        drawn = drawn.withColumn("text", F.regexp_replace("text", pattern, " "))
-    tokens = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"))
-    tokens = tokens.where(~F.col("token").rlike("[0-9a-f]{16}|AKIA[A-Z0-9]{14}"))
-    counted = tokens.groupBy("token").count().select(F.explode(_pairs(F.col("token"))).alias("pair"), "count")
-    ordinary = {r["pair"]: r["n"] for r in counted.groupBy("pair").agg(F.sum("count").alias("n")).collect()}
-    rng, made = random.Random(0), Counter()
-    for i in range(4_000):
-        token = rng.choices(_ALPHABETS[i % len(_ALPHABETS)], k=40)
-        made.update(ord(a) * _CODES + ord(b) for a, b in zip(token, token[1:]))
-
-    def model(counts: dict[int, int]) -> list[float]:
-        after = Counter()
-        for pair, n in counts.items():
-            after[pair // _CODES] += n
-        return [math.log((counts.get(p, 0) + 0.5) / (after[p // _CODES] + 0.5 * 65)) for p in range(_CODES**2)]
-
-    return [round(a - b, 3) for a, b in zip(model(made), model(ordinary))]
+    text, pattern = F.col(text_col), PATTERNS[0][1]
+    labelled = lambda tokens, is_key: F.transform(tokens, lambda t: F.struct(F.lit(is_key).alias("is_key"), t.alias("token")))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"(?<![a-z0-9+/_=-])[a-z]{4,}(?![a-z0-9+/_=-])"), F.lit(0))
+    keys = F.filter(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda key: F.length(key) >= 20)
+    tokens = docs.select(F.explode(F.concat(labelled(words, False), labelled(keys, True))).alias("t")).select("t.*").distinct()
+    found = np.zeros((2, _CODES * _CODES))
+    for row in tokens.select("is_key", F.explode(_pairs(F.col("token"))).alias("pair")).groupBy("is_key", "pair").count().collect():
+        found[int(row["is_key"]), row["pair"]] = row["count"]
+    ordinary, keys_found = found.reshape(2, _CODES, _CODES)
+    rng = random.Random(0)
+    made = _pair_counts(made_up_keys(rng, 4_000))
+    ratio = _model(made + np.minimum(keys_found, made.mean()), np.zeros_like(made)) - _model(_pair_counts(made_up_names(rng, 8_000)), ordinary)
+    return [round(w, 3) for w in ratio.ravel().tolist()]
 
 
 def find_credentials(
-    docs: DataFrame, weights: list[float], text_col: str = "text", into: str = "credentials", least_ratio: float = 15.0
+    docs: DataFrame, weights: list[float], text_col: str = "text", into: str = "credentials", least_ratio: float = 10.0
 ) -> DataFrame:
     """Add array column ``into`` with ``start, priority, end, kind`` of every finding, in text order.
 
@@ -145,15 +215,18 @@ def find_credentials(
     def unlikely(token: Column) -> Column:
         return F.aggregate(_pairs(token), F.lit(0.0), lambda sum_, pair: sum_ + F.element_at(ratio, pair + 1)) >= least_ratio
 
-    # Most texts have no random string, and positions are only worked out for those that do.
-    tokens = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    found = found.withColumn(f"{own}_some", F.when(F.exists(tokens, unlikely), F.col(text)).otherwise(F.lit("")))
+    # What the patterns found is blanked out, so random strings lie beside it. Most texts have none, and positions are
+    # only worked out for those that do.
+    found = found.withColumn(f"{own}_base", F.array_sort(f"{own}_base"))
+    blank = _replace(F.col(text), F.col(f"{own}_base"), lambda f, after: F.repeat(F.lit(" "), f["end"] - F.greatest(f["start"], after)))
+    found = found.withColumn(f"{own}_blank", blank)
+    tokens = F.regexp_extract_all(f"{own}_blank", F.lit(CANDIDATE), F.lit(0))
+    found = found.withColumn(f"{own}_some", F.when(F.exists(tokens, unlikely), F.col(f"{own}_blank")).otherwise(F.lit("")))
     found = _with_matches(found, f"{own}_tokens", CANDIDATE, f"{own}_some")
-    apart = lambda m: ~F.exists(f"{own}_base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-    found = found.withColumn(f"{own}_tokens", F.filter(f"{own}_tokens", lambda m: unlikely(m["match"]) & apart(m)))
+    found = found.withColumn(f"{own}_tokens", F.filter(f"{own}_tokens", lambda m: unlikely(m["match"])))
     every = F.concat(f"{own}_base", labelled(f"{own}_tokens", len(PATTERNS), RANDOM_KIND))
     return found.withColumn(into, F.array_sort(every)).drop(
-        text, f"{own}_base", f"{own}_some", f"{own}_tokens", *[name for _, _, name in kinds]
+        text, f"{own}_base", f"{own}_blank", f"{own}_some", f"{own}_tokens", *[name for _, _, name in kinds]
     )
 
 
@@ -163,26 +236,26 @@ def as_text(findings: Column) -> Column:
     return F.array_join(F.transform(findings, one), ",")
 
 
+def _replace(text: Column, findings: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with every finding, in text order, replaced by its ``mark``, which is told where those before it end.
+
+    The text is put together from its characters, so that long texts with many findings take no longer by the character.
+    """
+    after = running(F.concat(F.transform(findings, lambda f: f["end"]), F.array(F.lit(0))), lambda a, b: F.greatest(a, b))
+
+    def joined(characters: Column) -> Column:
+        # The last piece has no finding.
+        size = lambda f, begin: F.greatest(F.coalesce(f["start"], F.size(characters)) - begin, F.lit(0))
+        piece = lambda f, begin: F.array_join(F.slice(characters, begin + 1, size(f, begin)), "")
+        return F.array_join(F.zip_with(findings, after, lambda f, a: F.concat(piece(f, a), F.coalesce(mark(f, a), F.lit("")))), "")
+
+    return F.when(F.size(findings) > 0, F.transform(F.array(F.split(text, "")), joined)[0]).otherwise(text)
+
+
 def redact(text: Column, findings: Column) -> Column:
     """``text`` with every finding replaced by ``<kind>``; of overlapping ones, the first gives the name.
 
-    The text is put together from the pieces between findings, so its length doesn't matter.
+    Texts without findings stay as they are, also null and empty ones.
     """
-    size = F.size(findings)
-    # Where each finding's piece begins: after the furthest end of those before it.
-    pieces = F.transform(
-        F.sequence(F.lit(0), size),
-        lambda i: F.struct(
-            F.coalesce(F.array_max(F.transform(F.slice(findings, F.lit(1), i), lambda f: f["end"])), F.lit(0)).alias("after"),
-            F.when(i < size, F.get(findings, i)["start"]).otherwise(F.length(text)).alias("start"),
-            F.when(i < size, F.concat(F.lit("<"), F.get(findings, i)["kind"], F.lit(">"))).otherwise("").alias("mark"),
-        ),
-    )
-    kept = F.transform(
-        pieces,
-        lambda p: F.when(
-            (p["start"] >= p["after"]),
-            F.concat(F.substring(text, p["after"] + 1, p["start"] - p["after"]), p["mark"]),
-        ).otherwise(""),
-    )
-    return F.when(size > 0, F.array_join(kept, "")).otherwise(text)
+    named = lambda f, after: F.when(f["start"] >= after, F.concat(F.lit("<"), f["kind"], F.lit(">")))
+    return _replace(text, findings, named)

@@ -190,18 +190,19 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the words of at most ``sample_docs`` documents with a known language.
 
-    Of their distinct words, at most ``sample_words`` are drawn by hash. Null texts and languages take no part;
+    Of the distinct pieces that they are cut into, at most ``sample_words`` are drawn by hash. Null texts and languages take no part;
     without any, the model calls every text undetermined.
     """
     known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     known = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     drawn = sample_rows(known, "id", sample_docs)
     words = drawn.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    counted = words.groupBy("lang", F.left("word", F.lit(PIECE)).alias("word")).count()
-    rows = sorted(sample_rows(counted, "word", sample_words).collect())
-    return train(
-        [r["word"].encode().lower()[:PIECE] for r in rows], [r["lang"] for r in rows], np.array([r["count"] for r in rows])
-    )
+    # Words are cut as they are for scoring, so that nothing of scripts without spaces is left out.
+    cut = F.pandas_udf(lambda column: column.map(lambda word: _pieces(word.encode())), "array<binary>")
+    pieces = words.groupBy("lang", "word").count().select("lang", "count", F.explode(cut("word")).alias("piece"))
+    counted = pieces.groupBy("lang", "piece").agg(F.sum("count").alias("count"))
+    rows = sorted(sample_rows(counted, "piece", sample_words).collect())
+    return train([bytes(r["piece"]).lower() for r in rows], [r["lang"] for r in rows], np.array([r["count"] for r in rows]))
 
 
 def identify(model: LanguageModel, text: Column) -> Column:

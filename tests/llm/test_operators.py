@@ -166,6 +166,33 @@ def test_credentials_equal_python_patterns(spark):
             assert row.clean == "key <random> internationalization"
 
 
+@pytest.mark.parametrize("corpus", ["none", "tiny", "given"])
+def test_random_keys_are_told_from_names(spark, data_root, corpus):
+    """The keys are made up for this test, in other alphabets and lengths than those that are learned from."""
+    docs = jobs.read(spark, f"{data_root}/sf0.01", "documents") if corpus == "given" else documents(spark, ["few words"] * (corpus == "tiny"))
+    weights = credentials.learn_weights(docs)
+    ordinary = [
+        "use getHttpResponseStatusCode here", "AbstractSingletonProxyFactoryBean", "see src/main/java/com/example/app now",
+        "https://example.com/articles/2021/how-to-bake-bread", "MAX_CONNECTION_POOL_SIZE", "-" * 60, "=" * 30, "under" + "_" * 40,
+        "Donaudampfschifffahrtsgesellschaft", "anticonstitutionnellement", None, "",
+    ]
+    rng = random.Random(21)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=rng.randint(20, 40))) for _ in range(400)]
+    found = credentials.find_credentials(documents(spark, ordinary + [f"use {k} now" for k in keys]), weights)
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", credentials.redact(F.col("text"), F.col("credentials")).alias("clean")).collect()}
+    assert [clean[i] for i in range(len(ordinary))] == ordinary
+    assert np.mean([clean[len(ordinary) + i] == "use <random> now" for i in range(len(keys))]) >= 0.95
+
+
+def test_many_overlapping_findings_in_one_text_are_redacted(spark):
+    """The tokens are made up for this test."""
+    text = "é " + "token = abcdef0123456789 and 0123456789abcdef, " * 5_000 + "ß"
+    found = credentials.find_credentials(documents(spark, [text]), credentials.learn_weights(documents(spark, [])))
+    row = found.select(credentials.redact(F.col("text"), F.col("credentials")).alias("clean"), F.size("credentials").alias("n")).first()
+    assert row.n == 15_000 and row.clean == "é " + "<assign> and <hex>, " * 5_000 + "ß"
+
+
 def test_rules_count_and_keep(spark):
     def count(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -203,6 +230,19 @@ def test_odd_texts_have_defined_scores(spark):
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for (s,) in scores)
 
 
+def test_language_of_a_script_without_spaces_is_learned_from_whole_texts(spark):
+    """Made-up texts of one run each. All begin alike, and only what follows the first 24 characters tells them apart."""
+    rng = random.Random(17)
+    line = lambda letters: "同" * 24 + "".join(rng.choices(letters, k=60))
+    letters = {"aa": "日本語文字列", "bb": "한국어글자들"}
+    rows = [(i, line(letters[lang]), lang) for i in range(60) for lang in letters]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(docs)
+    new = documents(spark, [line(letters[lang]) for lang in ["aa", "bb"] * 20])
+    found = new.select("doc_id", language.identify(model, F.col("text")).alias("l")).orderBy("doc_id").collect()
+    assert [r.l.lang_pred for r in found] == ["aa", "bb"] * 20
+
+
 def test_corpus_keeps_known_languages_only(spark, data_root):
     """Held-out documents stay and made-up random letters go; without any known language, all with letters stay."""
     docs = jobs.read(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text", "lang")
