@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -183,18 +184,18 @@ def pack(
                     doc_id, packed, base = ids[doc]
                     own = packed[(start - base) * ID_BYTES : (start - base + length) * ID_BYTES]
                     row = (doc_id, start, length, zlib.crc32(own), base + len(packed) // ID_BYTES, sequence, offset)
-                    rows.append(row + (array("i", own).tolist(),) if with_ids else row)
+                    rows.append(row + (own,) if with_ids else row)
                     offset += length
                 sequence += 1
 
         def flush() -> pa.RecordBatch:
             columns = list(zip(*rows)) or [[] for _ in schema]
-            kinds = [batch_type] + [pa.int64()] * 6 + [pa.list_(pa.int32())] * with_ids
-            out = pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=schema.fieldNames()
-            )
+            arrays = [pa.array(c, k) for c, k in zip(columns, [batch_type] + [pa.int64()] * 6)]
+            if with_ids:  # ids stay packed, as lists of numbers would take ten times the memory
+                ends = np.cumsum([0, *map(len, columns[7])]) // ID_BYTES
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(columns[7]), np.int32)))
             rows.clear()
-            return out
+            return pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
 
         batch_type = pa.int64()
         for batch in batches:
@@ -215,7 +216,7 @@ def pack(
                     windows, waiting = balance(waiting, capacity)
                     place(windows)
                     ids = {doc: ids[doc] for doc, _, _ in waiting}
-                if len(rows) >= 20_000:
+                if len(rows) >= (5_000 if with_ids else 20_000):
                     yield flush()
         windows, waiting = balance(waiting, capacity)
         place(windows)
