@@ -338,6 +338,11 @@ def departures_per_area_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.departures_per_area_hour(raw.timetable_feed, _station_areas(raw))
 
 
+def service_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Timetables, stations and departures of each railway on every date from May to December 2022."""
+    return service.service_by_date(_raw(spark, source_dir).timetable_feed)
+
+
 def timetable_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return service.timetable_changes(_raw(spark, source_dir).timetable_feed)
 
@@ -410,6 +415,13 @@ def ridership_by_railway(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.ridership_by_railway(_figures(raw), raw.station_feed, raw.timetable_feed)
 
 
+def daytime_population_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Additional daytime people per station passenger, and the daytime population that each municipality should have."""
+    raw = _raw(spark, source_dir)
+    by_area = ridership.ridership_by_area_year(_figures(raw), _survey_areas(raw))
+    return demand.daytime_population_effect(raw.census, tables.build_population(raw.census), by_area)
+
+
 def service_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ridership change where weekday service changed from year to year, beside that with unchanged service."""
     raw = _raw(spark, source_dir)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.numbers import safe_ratio
 from railpulse.plans import service
-from railpulse.plans.ridership import LATEST_FIGURES_SQL, stations_of_surveys
+from railpulse.plans.ridership import LATEST_FIGURES_SQL, RIDERSHIP_BY_AREA_YEAR_SQL, stations_of_surveys
 from railpulse.plans.stations import CURRENT_STATION_RECORDS_SQL, current_station_records
+from railpulse.plans.tables import POPULATION_SQL
 
 
 def service_in_force(timetable_archive: DataFrame, years: list[int]) -> DataFrame:
@@ -87,6 +90,42 @@ def ridership_by_railway(figures: DataFrame, station_feed: DataFrame, timetable_
     )
 
 
+def least_squares(n: int, x: int, z: int, y: int, xx: int, zz: int, xz: int, xy: int, zy: int) -> tuple[float, float, float, bool]:
+    """``a, b, c`` of the plane y = a + b x + c z with the least squared distance, from sums over ``n`` whole-numbered
+    points, and whether ``c`` is the only one. Fractions keep this exact."""
+    var_x, var_z, cov_xz = n * xx - x * x, n * zz - z * z, n * xz - x * z
+    cov_xy, cov_zy = n * xy - x * y, n * zy - z * y
+    spread = var_x * var_z - cov_xz * cov_xz
+    if spread:
+        b, c = Fraction(cov_xy * var_z - cov_zy * cov_xz, spread), Fraction(cov_zy * var_x - cov_xy * cov_xz, spread)
+    elif var_x:  # passengers follow from the population, or are the same everywhere
+        b, c = Fraction(cov_xy, var_x), Fraction(0)
+    else:
+        b, c = Fraction(0), Fraction(cov_zy, var_z or 1)
+    return float((y - b * x - c * z) / n), float(b), float(c), bool(spread or (var_z and not var_x))
+
+
+def daytime_population_effect(census: DataFrame, population: DataFrame, by_area_year: DataFrame, year: int = 2021) -> DataFrame:
+    """How many more daytime people go with each station passenger, among municipalities with equally many residents.
+
+    The daytime population is fitted to residents and passengers of ``year`` by least squares; ``effect`` is the share
+    of passengers in it, null where the areas can't tell it from that of residents. Only nine sums reach the driver.
+    """
+    municipalities = census.where(F.col("area_level") == "2").select("area_code").distinct()
+    rides = by_area_year.where(F.col("year") == year).select("area_code", "passengers")
+    areas = (
+        population.join(municipalities, "area_code", "left_semi")
+        .where(F.col("daytime_population").isNotNull() & F.col("population").isNotNull())
+        .join(rides, "area_code", "left")
+        .select("area_code", "area_name", "daytime_population", "population", F.coalesce("passengers", F.lit(0)).alias("passengers"))
+    )
+    x, z, y = (F.col(c).cast("decimal(19,0)") for c in ("population", "passengers", "daytime_population"))
+    sums = areas.agg(F.count("*"), *[F.sum(v) for v in (x, z, y, x * x, z * z, x * z, x * y, z * y)]).first()
+    a, b, c, only = least_squares(*map(int, sums)) if sums[0] else (0.0, 0.0, 0.0, False)
+    expected = F.lit(a) + F.lit(b) * F.col("population") + F.lit(c) * F.col("passengers")
+    return areas.select("*", expected.alias("expected"), F.lit(c if only else None).cast("double").alias("effect"))
+
+
 _SURVEYED = """surveyed AS (
   SELECT DISTINCT same_as AS station, s AS survey_id
   FROM (SELECT same_as, unnest(passenger_survey) AS s FROM station_feed) WHERE s IS NOT NULL)"""
@@ -129,3 +168,23 @@ shares AS (
 SELECT s.railway, f.year, count(*) AS surveys, CAST(sum(f.passengers * s.share) AS DOUBLE) AS passengers
 FROM figures f JOIN shares s ON s.survey_id = f.survey_id WHERE f.passengers IS NOT NULL GROUP BY ALL
 """
+
+DAYTIME_POPULATION_EFFECT_SQL = f"""
+WITH areas AS (
+  SELECT p.area_code, p.area_name, p.daytime_population, p.population, coalesce(r.passengers, 0) AS passengers
+  FROM ({POPULATION_SQL}) p LEFT JOIN (SELECT * FROM ({RIDERSHIP_BY_AREA_YEAR_SQL}) WHERE year = 2021) r ON r.area_code = p.area_code
+  WHERE p.area_code IN (SELECT area_code FROM census WHERE area_level = '2')
+    AND p.daytime_population IS NOT NULL AND p.population IS NOT NULL),
+-- What residents don't explain of the passengers is compared with the daytime population.
+alone AS (
+  SELECT *, passengers - regr_intercept(passengers, population) OVER () - regr_slope(passengers, population) OVER () * population AS rest
+  FROM areas),
+slope AS (SELECT regr_slope(daytime_population, rest) AS c FROM alone),
+fitted AS (
+  SELECT regr_slope(daytime_population - c * passengers, population) AS b,
+         regr_intercept(daytime_population - c * passengers, population) AS a, any_value(c) AS c
+  FROM areas, slope)
+SELECT area_code, area_name, daytime_population, population, CAST(passengers AS BIGINT) AS passengers,
+       a + b * population + c * passengers AS expected, c AS effect
+FROM areas, fitted
+"""

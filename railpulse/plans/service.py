@@ -10,6 +10,8 @@ of all rows does not overload one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,6 +212,44 @@ def weekday_departures_per_station(timetable_feed: DataFrame) -> DataFrame:
     return weekday.groupBy("station", "hour_of_day").agg(F.count(F.lit(1)).alias("departures"))
 
 
+#: Public holidays within the dates that are reported by default.
+HOLIDAYS = [dt.date(2022, 5, day) for day in (3, 4, 5)]
+
+
+def runs_on(calendar: Column, date: Column, holidays: list[dt.date]) -> Column:
+    """Whether a timetable of this calendar type runs on a date. Unknown types never run."""
+    day = F.dayofweek(date)  # 1 is Sunday
+    holiday = date.isin(holidays) if holidays else F.lit(False)
+    kind = F.when(holiday | (day == 1), "Holiday").when(day == 7, "Saturday").otherwise("Weekday")
+    either = (calendar == "tx.Calendar:SaturdayHoliday") & (kind != "Weekday")
+    return F.coalesce(either | (calendar == F.concat(F.lit("tx.Calendar:"), kind)), F.lit(False))
+
+
+def service_by_date(
+    timetable_feed: DataFrame, first: dt.date = dt.date(2022, 5, 1), last: dt.date = dt.date(2022, 12, 31),
+    holidays: list[dt.date] = HOLIDAYS,
+) -> DataFrame:
+    """Timetables, stations and departures of each railway on every date from ``first`` to ``last``.
+
+    On a date, the latest issue up to then is in force, and runs if its calendar says so. Issues of one day are first
+    reduced to the last of them, so a timetable that is republished all the time has one row a day at most.
+    """
+    described = ["updated_at", "uri", "station", "railway", "calendar", n_departures().alias("n")]
+    issues = timetable_feed.where(F.col("issued_on") <= last).groupBy("same_as", "issued_on").agg(
+        F.max(F.struct(*described)).alias("issue")
+    )
+    following = F.lead("issued_on").over(Window.partitionBy("same_as").orderBy("issued_on"))
+    held = issues.select(
+        "issue.*", F.greatest("issued_on", F.lit(first)).alias("since"), F.coalesce(F.date_sub(following, 1), F.lit(last)).alias("until")
+    ).where("since <= until")
+    dates = F.filter(F.sequence("since", "until"), lambda d: runs_on(F.col("calendar"), d, holidays))
+    running = held.select("railway", "station", "n", F.explode(dates).alias("service_date"))
+    per_station = running.groupBy("service_date", "railway", "station").agg(F.count("*").alias("timetables"), F.sum("n").alias("n"))
+    return per_station.groupBy("service_date", "railway").agg(
+        F.sum("timetables").alias("timetables"), F.count("*").alias("stations"), F.sum("n").cast("bigint").alias("departures")
+    )
+
+
 def departures_per_area_hour(timetable_feed: DataFrame, station_areas: DataFrame) -> DataFrame:
     """Valid current weekday departures per municipality and clock hour.
 
@@ -437,3 +477,20 @@ GROUP BY ALL
 
 
 DEPARTURES_PER_AREA_HOUR_SQL = _departures_per_area_hour_sql()
+
+SERVICE_BY_DATE_SQL = """
+WITH dates AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2022-05-01', DATE '2023-01-01', INTERVAL 1 DAY) t(d)),
+in_force AS (
+  SELECT * FROM (
+    SELECT d, t.*, row_number() OVER (PARTITION BY d, same_as ORDER BY issued_on DESC, updated_at DESC, uri DESC) AS rk
+    FROM dates JOIN timetable_feed t ON t.issued_on <= d) WHERE rk = 1),
+days AS (SELECT *, d IN (DATE '2022-05-03', DATE '2022-05-04', DATE '2022-05-05') AS holiday, dayofweek(d) AS w FROM in_force)
+SELECT d AS service_date, railway, count(*) AS timetables, count(DISTINCT station) AS stations,
+       CAST(sum(coalesce(len(departures), 0)) AS BIGINT) AS departures
+FROM days
+WHERE CASE calendar WHEN 'tx.Calendar:Weekday' THEN w BETWEEN 1 AND 5 AND NOT holiday
+                    WHEN 'tx.Calendar:Saturday' THEN w = 6 AND NOT holiday
+                    WHEN 'tx.Calendar:Holiday' THEN w = 0 OR holiday
+                    WHEN 'tx.Calendar:SaturdayHoliday' THEN w IN (0, 6) OR holiday END
+GROUP BY d, railway
+"""

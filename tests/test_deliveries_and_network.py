@@ -137,3 +137,20 @@ def test_command_line_refreshes_a_table_and_reports_from_storage(spark, data_roo
     cli_main(["report", "gap-ridership", "--warehouse", scratch, "--year", "2019", "--top", "3"])
     cli_main(["report", "top-areas", "--warehouse", scratch, "--top", "3", "--output", f"{scratch}/top"])
     assert "total_passengers" in capsys.readouterr().out and spark.read.parquet(f"{scratch}/top").count() == 3
+
+
+def test_the_fitted_plane_is_exact_and_knows_when_it_is_not_the_only_one():
+    def fit(points):
+        total = lambda f: sum(f(*p) for p in points)
+        return demand.least_squares(
+            len(points), *[total(f) for f in (
+                lambda x, z, y: x, lambda x, z, y: z, lambda x, z, y: y, lambda x, z, y: x * x, lambda x, z, y: z * z,
+                lambda x, z, y: x * z, lambda x, z, y: x * y, lambda x, z, y: z * y,
+            )]
+        )
+
+    assert fit([(x, z, 5 + 2 * x - 3 * z) for x, z in [(0, 0), (1, 0), (0, 1), (4, 7)]]) == (5, 2, -3, True)
+    assert fit([(x, 2 * x, 3 * x) for x in range(4)]) == (0, 3, 0, False)
+    assert fit([(x, 6, 3 * x) for x in range(4)]) == (0, 3, 0, False)
+    assert fit([(6, z, 3 * z) for z in range(4)]) == (0, 0, 3, True)
+    assert fit([(6, 1, 3)]) == (3, 0, 0, False)
