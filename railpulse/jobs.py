@@ -7,11 +7,15 @@ Jobs that store tables write them below a fresh folder inside the session's shar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railpulse import schemas
 from railpulse.plans import (
-    census, deliveries, demand, matching, merges, models, network, quality, reports, ridership, service, stations, steps,
+    census, deliveries, demand, loads, matching, merges, models, network, quality, reports, ridership, service, stations, steps,
     tables, warehouse,
 )
 from railpulse.session import work_dir
@@ -446,6 +450,28 @@ def daily_run_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.daily_run_changes(raw.station_feed, raw.timetable_feed, raw.survey_feed, raw.delivery_log)
 
 
+def withdraw_delivery(
+    spark: SparkSession, source_dir: str, file_parts: tuple[str, ...] = ("/2022-04-", "/2022-05-"), store_dir: str | None = None
+) -> DataFrame:
+    """Undo delivery files whose names contain one of ``file_parts``: store the current records as they stand without
+    them, and list the ids whose current row is gone."""
+    raw = _raw(spark, source_dir)
+    feeds = {"station": raw.station_feed, "timetable": raw.timetable_feed, "survey": raw.survey_feed}
+    named = reduce(Column.__or__, [F.col("file_name").contains(part) for part in file_parts])
+    return deliveries.withdraw_files(feeds, raw.delivery_log, named, store_dir or work_dir(spark, "current-records"))
+
+
+def warehouse_daily_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, runs: list[dt.datetime] = loads.MORNING_RUNS
+) -> DataFrame:
+    """Bring a stored warehouse up to date at each of ``runs`` by what arrived since the one before; returns the rows
+    added and stored per run and table."""
+    raw, folder = _raw(spark, source_dir), warehouse_dir or work_dir(spark, "daily-warehouse")
+    for run_at in runs:
+        loads.load_arrived(spark, _inputs(raw), raw.delivery_log, folder, run_at)
+    return loads.load_history(spark, folder)
+
+
 def ridership_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     """Municipal ridership of 2021 as known at each month's end, split into new and revised figures."""
     raw = _raw(spark, source_dir)

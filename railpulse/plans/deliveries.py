@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.operators.latest import latest_by_key
 from railpulse.operators.running import exact_quantiles, running_max
 from railpulse.plans.ridership import figure_of_year
 from railpulse.plans.tables import STATIONS_SQL
@@ -124,6 +125,43 @@ def ridership_restatements(
     )
 
 
+#: What makes a row of a feed the current one of its id: the greatest of these.
+CURRENT_BY = {
+    "station": ["updated_at", "uri"], "timetable": ["issued_on", "updated_at", "uri"], "survey": ["updated_at", "uri"],
+}
+
+
+def withdraw_files(feeds: dict[str, DataFrame], delivery_log: DataFrame, files: Column, store_dir: str) -> DataFrame:
+    """Take back the rows that came in faulty ``files`` only, and store each feed's current records without them.
+
+    ``feeds`` maps ``station``, ``timetable`` and ``survey`` to their rows, ``files`` is a condition on the log's
+    columns. A row stays if any of its receipts names another file or none. ``<store_dir>/<feed>`` gets one record
+    per id, ``<store_dir>/withdrawn`` the keys of the rows taken back. The feeds themselves stay as delivered, so a
+    later call names all files that are to be left out; repeating a call stores the same records again.
+
+    Returns one row per id whose current row was withdrawn, with the row that took its place, if any.
+    """
+    spark, key = delivery_log.sparkSession, ["uri", "updated_at"]
+    only_there = F.bool_and(F.coalesce(files, F.lit(False)))
+    gone = delivery_log.groupBy("feed", *key).agg(only_there.alias("gone")).where("gone").drop("gone")
+    gone.write.mode("overwrite").parquet(f"{store_dir}/withdrawn")
+    gone = spark.read.schema(gone.schema).parquet(f"{store_dir}/withdrawn")
+    reports = []
+    for feed, rows in feeds.items():
+        withdrawn = gone.where(F.col("feed") == feed).select(*key)
+        staying = rows.join(withdrawn, key, "left_anti").select(*rows.columns)
+        latest_by_key(staying, "same_as", CURRENT_BY[feed]).write.mode("overwrite").parquet(f"{store_dir}/{feed}")
+        restored = spark.read.schema(rows.schema).parquet(f"{store_dir}/{feed}").select(
+            "same_as", F.col("uri").alias("restored_uri"), F.col("updated_at").alias("restored_updated_at")
+        )
+        before = latest_by_key(rows, "same_as", CURRENT_BY[feed], key).join(withdrawn, key, "left_semi")
+        reports.append(before.join(restored, "same_as", "left").select(
+            F.lit(feed).alias("feed"), F.col("same_as").alias("id"), F.col("uri").alias("withdrawn_uri"),
+            F.col("updated_at").alias("withdrawn_updated_at"), "restored_uri", "restored_updated_at",
+        ))
+    return reduce(DataFrame.unionByName, reports)
+
+
 FEED_DELIVERY_LAG_SQL = """
 WITH received AS (
   SELECT feed, operator, epoch_us(received_at) - epoch_us(updated_at) AS lag,
@@ -189,3 +227,25 @@ SELECT area_code, as_of, CAST(coalesce(sum(now), 0) AS BIGINT) AS passengers,
        CAST(coalesce(sum(coalesce(now, 0) - before) FILTER (before IS NOT NULL), 0) AS BIGINT) AS revised
 FROM pairs WHERE now IS NOT NULL OR before IS NOT NULL GROUP BY area_code, as_of
 """
+
+# All rows of an id are ranked twice: with the withdrawn ones, and without them.
+WITHDRAW_DELIVERY_SQL = """
+WITH versions AS (
+  SELECT DISTINCT 'station' AS feed, same_as, DATE '1970-01-01' AS issued_on, updated_at, uri FROM station_feed UNION ALL
+  SELECT DISTINCT 'timetable', same_as, issued_on, updated_at, uri FROM timetable_feed UNION ALL
+  SELECT DISTINCT 'survey', same_as, DATE '1970-01-01', updated_at, uri FROM survey_feed),
+told AS (
+  SELECT v.*, EXISTS (SELECT 1 FROM delivery_log d WHERE d.feed = v.feed AND d.uri = v.uri AND d.updated_at = v.updated_at)
+    AND NOT EXISTS (
+      SELECT 1 FROM delivery_log d WHERE d.feed = v.feed AND d.uri = v.uri AND d.updated_at = v.updated_at
+      AND (d.file_name IS NULL OR NOT (contains(d.file_name, '/2022-04-') OR contains(d.file_name, '/2022-05-')))) AS gone
+  FROM versions v),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, same_as ORDER BY issued_on DESC, updated_at DESC, uri DESC) AS place,
+         row_number() OVER (PARTITION BY feed, same_as, gone ORDER BY issued_on DESC, updated_at DESC, uri DESC) AS place_alike
+  FROM told)
+SELECT w.feed, w.same_as AS id, w.uri AS withdrawn_uri, w.updated_at AS withdrawn_updated_at,
+       r.uri AS restored_uri, r.updated_at AS restored_updated_at
+FROM ranked w LEFT JOIN ranked r ON r.feed = w.feed AND r.same_as = w.same_as AND NOT r.gone AND r.place_alike = 1
+WHERE w.gone AND w.place = 1
+"""

@@ -31,7 +31,11 @@ class Rule:
 
 
 class QualityCheckFailed(ValueError):
-    """Raised by :func:`gate` with every failing rule and table."""
+    """Raised by :func:`gate` with every failing rule and table; ``results`` holds the outcome of all rules."""
+
+    def __init__(self, message: str, results: DataFrame | None = None):
+        super().__init__(message)
+        self.results = results
 
 
 def nonempty_rules(table_names: list[str]) -> list[Rule]:
@@ -140,7 +144,7 @@ def gate(results: DataFrame) -> DataFrame:
     failed = [(r["rule"], r["table_name"], r["observed"]) for r in results.where(~F.col("passed")).collect()]
     if failed:
         listed = ", ".join(f"{rule} on {table} (observed {obs})" for rule, table, obs in failed)
-        raise QualityCheckFailed(f"{len(failed)} quality check(s) failed: {listed}")
+        raise QualityCheckFailed(f"{len(failed)} quality check(s) failed: {listed}", results)
     return results
 
 

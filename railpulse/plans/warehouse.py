@@ -72,9 +72,10 @@ def table_path(warehouse_dir: str, name: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, warehouse_dir: str, name: str) -> None:
-    """Store one warehouse table, replacing earlier contents (partitioned tables as a whole)."""
-    path = table_path(warehouse_dir, name)
+def write_table(df: DataFrame, warehouse_dir: str, name: str, part: str = "") -> None:
+    """Store one warehouse table, or the ``part`` of it in a folder of that name, replacing its earlier contents
+    (partitioned tables as a whole)."""
+    path = f"{table_path(warehouse_dir, name)}/{part}".rstrip("/")
     ordered = df.select(*schemas.WAREHOUSE[name].fieldNames())
     if name in schemas.PARTITIONING:
         store.overwrite_partitioned(ordered, path, schemas.PARTITIONING[name])

@@ -74,6 +74,24 @@ def sql_over_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> Dat
     return sql_over_views(spark, tables, sql)
 
 
+class CommitLog:
+    """What has been committed at a place: a small table to which each commit adds one file, whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = "version long"):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def add(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("append").parquet(self.path)
+
+
 class SnapshotTable:
     """A table whose every rewrite lands in a new version folder ``<path>/v<number>``.
 
@@ -88,21 +106,13 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.log_path = f"{self.path}/_commits"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long").parquet(self.log_path)
-        except AnalysisException:
-            return None
+        self.log = CommitLog(spark, f"{self.path}/_commits")
 
     def committed_versions(self) -> list[int]:
-        log = self._log()
-        return [] if log is None else sorted(r.version for r in log.collect())
+        return sorted(r.version for r in self.log.read().collect())
 
     def latest_version(self) -> int | None:
-        log = self._log()
-        return None if log is None else log.agg(F.max("version")).first()[0]
+        return self.log.read().agg(F.max("version")).first()[0]
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/v{version:08d}"
@@ -117,5 +127,5 @@ class SnapshotTable:
         latest = self.latest_version()
         nxt = (latest or 0) + 1
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(nxt))
-        self.spark.createDataFrame([(nxt,)], "version long").coalesce(1).write.mode("append").parquet(self.log_path)
+        self.log.add([(nxt,)])
         return nxt
