@@ -2,8 +2,8 @@
 
 Licence templates are short word sequences. Inverse document frequencies over all texts tell which words of a
 template are rarest; only those are indexed, each with its position in the template. A text's rare words look
-the index up, every hit names the place where the template would have to begin, and places on which enough
-hits agree are verified: the template's mandatory phrase must stand there word for word, and most of the other
+the index up, every hit names the place where the template would have to begin, and places that all indexed words
+of a template name are verified: its mandatory phrase must stand there word for word, and most of the other
 words too. Everything runs in Spark expressions, within each row.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +66,8 @@ NOTICES = [
 
 
 def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    lower = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
 
 
 def document_frequencies(docs: DataFrame, templates: list[Template], text_col: str = "text") -> tuple[int, dict[str, int]]:
@@ -96,6 +98,16 @@ def _constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def named_by_all(begins: Column, index: list[dict], templates: int) -> Column:
+    """The sorted numbers ``start * templates + template`` that as many hits name as the template has postings.
+
+    A posting names a place at most once, so equal neighbours are its different words, and each place is kept once.
+    """
+    postings = F.array(*[F.lit(sum(p["template"] == t for p in index)) for t in range(templates)])
+    others = lambda number: F.get(postings, F.pmod(number, F.lit(templates)).cast("int")) - 1
+    return F.filter(begins, lambda number, i: F.coalesce(F.get(begins, i + others(number)) == number, F.lit(False)))
+
+
 def find_licences(
     docs: DataFrame, templates: list[Template], index: list[dict], least_score: float = 0.8, text_col: str = "text", into: str = "licences"
 ) -> DataFrame:
@@ -135,7 +147,7 @@ def find_licences(
     )
 
     def place_of(number: Column) -> Column:
-        """Places are single numbers until here, as duplicates of those are found by hashing."""
+        """Places are single numbers until here, as those are sorted faster."""
         template = F.pmod(number, F.lit(len(templates))).cast("int")
         return F.struct(((number - template) / len(templates)).cast("int").alias("start"), template.alias("template"))
 
@@ -153,7 +165,8 @@ def find_licences(
             F.when(stands, F.size(same) / F.size(template["words"])).otherwise(0.0).alias("score"),
         )
 
-    docs = docs.withColumn(f"_{into}_begins", F.array_distinct(begins))
-    places = F.filter(F.transform(F.transform(f"_{into}_begins", place_of), verified), lambda p: p["score"] >= least_score)
+    docs = docs.withColumn(f"_{into}_begins", F.sort_array(begins))
+    agreed = named_by_all(F.col(f"_{into}_begins"), index, len(templates))
+    places = F.filter(F.transform(F.transform(agreed, place_of), verified), lambda p: p["score"] >= least_score)
     found = F.struct(F.size(words).cast("long").alias("n_words"), F.array_sort(places).alias("places"))
     return docs.withColumn(into, found).drop(f"_{into}_words", f"_{into}_hits", f"_{into}_begins")

@@ -6,7 +6,8 @@ inequality bounds how close anything in a ring can be. The ring that promises mo
 score, and only rings whose bound reaches it are searched; so the result is exact.
 
 Rings are cut into blocks of bounded size, queries into batches, and a task compares one batch with one block.
-Many equal vectors fill several blocks.
+Queries of a batch share their nearest pivot, so they visit much the same blocks, and a block is copied only to the
+batches that visit it. Many equal vectors fill several blocks.
 """
 
 from __future__ import annotations
@@ -109,6 +110,15 @@ def _top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     return pd.DataFrame({"query_id": query_ids[row[kept]], "vec_id": ids[column[kept]], "score": found[kept].astype(np.int64)})
 
 
+BLOCK = ["ring", "part", "batch"]
+
+
+def copies_for_batches(blocks: DataFrame, visited: DataFrame) -> DataFrame:
+    """The rows of each block (``ring``, ``part``), once for every ``batch`` with a query that visits it."""
+    # Aliases tell these columns from those of ``visited``, with which the result is grouped.
+    return blocks.join(visited.select(*[F.col(c).alias(c) for c in BLOCK]).distinct(), ["ring", "part"])
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 16, block_rows: int = 1024, query_rows: int = 4096,
     id_col: str = "vec_id", vector_col: str = "embedding",
@@ -135,10 +145,14 @@ def nearest(
     rings = vectors.sparkSession.createDataFrame(ring_rows, "pivot int, step int, ring int, blocks int")
     part = F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")
     blocks = filed.join(F.broadcast(rings), ["pivot", "step"]).select("vec_id", "vector", "ring", part.alias("part"))
-    queries = whole.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    batches = max(1, -(-queries.count() // query_rows))
-    queries = queries.withColumn("batch", F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(batches)).cast("int"))
-    block = ["ring", "part", "batch"]
+    queries = filed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "pivot")
+    # At most one row for each pivot.
+    asked_near = {r["pivot"]: r["count"] for r in queries.groupBy("pivot").count().collect()}
+    batches = [-(-asked_near.get(p, 0) // query_rows) for p in range(len(index.pivots))]
+    before = F.get(F.array(*[F.lit(sum(batches[:p])) for p in range(len(batches))]), F.col("pivot"))
+    own = F.get(F.array(*map(F.lit, batches)), F.col("pivot"))
+    batch = (before + F.pmod(F.xxhash64("query_id", F.lit(1)), own)).cast("int")
+    queries = queries.select("query_id", "query", batch.alias("batch"))
 
     def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The blocks each query has to visit: without a k-th best score yet, one in the most promising ring."""
@@ -166,8 +180,7 @@ def nearest(
     def search(asked: DataFrame) -> DataFrame:
         """Each query's k best rows among the blocks it visits."""
         visited = asked.mapInPandas(visits, "query_id long, query binary, batch int, ring int, part int")
-        spread = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-        found = visited.groupBy(block).cogroup(spread.groupBy(block)).applyInPandas(
+        found = visited.groupBy(BLOCK).cogroup(copies_for_batches(blocks, visited).groupBy(BLOCK)).applyInPandas(
             compare, "query_id long, vec_id long, score long"
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
