@@ -6,8 +6,9 @@ inequality bounds how close anything in a ring can be. The ring that promises mo
 score, and only rings whose bound reaches it are searched; so the result is exact.
 
 Rings are cut into blocks of bounded size, queries into batches, and a task compares one batch with one block.
-Queries of a batch share their nearest pivot, so they visit much the same blocks, and a block is copied only to the
-batches that visit it. Many equal vectors fill several blocks.
+Queries with the same nearest pivot visit much the same blocks, so batches are filled pivot by pivot, and a block is
+copied only to the batches that visit it. Many equal vectors fill several blocks. Where vectors lie so far apart that
+bounds exclude little, copies stay few because blocks and batches are large.
 """
 
 from __future__ import annotations
@@ -89,19 +90,46 @@ class PivotIndex:
         nearest = np.maximum(0, np.maximum(inner - d, d - outer))
         return ((queries**2).sum(axis=1)[:, None] + self.longest**2 - nearest**2) / 2 + 1
 
+    def visits(self, frames: Iterator[pd.DataFrame], most_rows: int = 50_000) -> Iterator[pd.DataFrame]:
+        """The blocks each query has to visit: without a k-th best score yet, one in the most promising ring.
 
-def _top(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best other rows of one block for each query, ties to the smaller id."""
+        Rows carry the query's vector, so only a few queries at a time are paired with their blocks: no result has
+        more than ``most_rows`` rows, unless a single query visits more blocks.
+        """
+        at_once = max(1, most_rows // max(1, int(self.rings[:, 3].sum())))
+        for frame in frames:
+            for start in range(0, len(frame) if len(self.rings) else 0, at_once):
+                yield self._visits(frame.iloc[start : start + at_once])
+
+    def _visits(self, frame: pd.DataFrame) -> pd.DataFrame:
+        best = self.best_scores(_matrix(frame["query"].tolist()))
+        reached = best >= frame["least"].to_numpy(float)[:, None]
+        first = np.isnan(frame["least"].to_numpy(float))
+        reached[first] = np.arange(len(self.rings)) == best[first].argmax(axis=1)[:, None]
+        row, ring = np.nonzero(reached)
+        parts = np.where(first[row], 1, self.rings[ring, 3])
+        row, ring = np.repeat(row, parts), np.repeat(ring, parts)
+        part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
+        return frame.iloc[row][["query_id", "query", "least", "batch"]].assign(ring=ring, part=part)
+
+
+def _top(
+    query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> pd.DataFrame:
+    """The k best other rows of one block for each query, ties to the smaller id.
+
+    Scores below ``least`` are left out; where it is not finite, nothing is known yet.
+    """
     # Sums of whole numbers below 2**53 are exact in doubles.
     scores = queries @ vectors.T
     scores[query_ids[:, None] == ids] = -np.inf
     order = np.argsort(ids, kind="stable")
     scores, ids = scores[:, order], ids[order]
-    if len(ids) > k:
-        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
-    else:
-        least = np.full((len(scores), 1), -np.inf)
-    row, column = np.nonzero((scores >= least) & np.isfinite(scores))
+    unknown = ~np.isfinite(least)
+    least = np.where(unknown, np.finfo(float).min, least)
+    if len(ids) > k and unknown.any():
+        least[unknown] = np.maximum(least[unknown], -np.partition(-scores[unknown], k - 1, axis=1)[:, k - 1])
+    row, column = np.nonzero(scores >= least[:, None])
     found = scores[row, column]
     best = np.lexsort((column, -found, row))
     row, column, found = row[best], column[best], found[best]
@@ -120,7 +148,7 @@ def copies_for_batches(blocks: DataFrame, visited: DataFrame) -> DataFrame:
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 16, block_rows: int = 1024, query_rows: int = 4096,
+    vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = 16, block_rows: int = 8192, query_rows: int = 8192,
     id_col: str = "vec_id", vector_col: str = "embedding",
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k other rows of highest inner product for each query row.
@@ -148,38 +176,26 @@ def nearest(
     queries = filed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "pivot")
     # At most one row for each pivot.
     asked_near = {r["pivot"]: r["count"] for r in queries.groupBy("pivot").count().collect()}
-    batches = [-(-asked_near.get(p, 0) // query_rows) for p in range(len(index.pivots))]
-    before = F.get(F.array(*[F.lit(sum(batches[:p])) for p in range(len(batches))]), F.col("pivot"))
-    own = F.get(F.array(*map(F.lit, batches)), F.col("pivot"))
-    batch = (before + F.pmod(F.xxhash64("query_id", F.lit(1)), own)).cast("int")
+    asked = [asked_near.get(p, 0) for p in range(len(index.pivots))]
+    before = F.get(F.array(*[F.lit(sum(asked[:p])) for p in range(len(asked))]), F.col("pivot"))
+    place = before + F.pmod(F.xxhash64("query_id", F.lit(1)), F.get(F.array(*map(F.lit, asked)), F.col("pivot")))
+    batch = F.floor(place / query_rows).cast("int")
     queries = queries.select("query_id", "query", batch.alias("batch"))
 
-    def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The blocks each query has to visit: without a k-th best score yet, one in the most promising ring."""
-        for frame in frames:
-            if not len(frame) or not len(index.rings):
-                continue
-            best = index.best_scores(_matrix(frame["query"].tolist()))
-            reached = best >= frame["least"].to_numpy(float)[:, None]
-            first = np.isnan(frame["least"].to_numpy(float))
-            reached[first] = np.arange(len(index.rings)) == best[first].argmax(axis=1)[:, None]
-            row, ring = np.nonzero(reached)
-            parts = np.where(first[row], 1, index.rings[ring, 3])
-            row, ring = np.repeat(row, parts), np.repeat(ring, parts)
-            part = np.arange(len(row)) - np.repeat(np.cumsum(parts) - parts, parts)
-            yield frame.iloc[row][["query_id", "query", "batch"]].assign(ring=ring, part=part)
-
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _top(
-            left["query_id"].to_numpy(), _matrix(left["query"].tolist()),
-            right["vec_id"].to_numpy(), _matrix(right["vector"].tolist()), k,
-        )
+        ids, candidates = right["vec_id"].to_numpy(), _matrix(right["vector"].tolist())
+        found = []
+        for start in range(0, len(left), 256):  # so many queries' scores are held at a time
+            some = left.iloc[start : start + 256]
+            least = some["least"].to_numpy(float)
+            found.append(_top(some["query_id"].to_numpy(), _matrix(some["query"].tolist()), least, ids, candidates, k))
+        return pd.concat(found)
 
     def search(asked: DataFrame) -> DataFrame:
         """Each query's k best rows among the blocks it visits."""
-        visited = asked.mapInPandas(visits, "query_id long, query binary, batch int, ring int, part int")
+        visited = asked.mapInPandas(index.visits, "query_id long, query binary, least double, batch int, ring int, part int")
         found = visited.groupBy(BLOCK).cogroup(copies_for_batches(blocks, visited).groupBy(BLOCK)).applyInPandas(
             compare, "query_id long, vec_id long, score long"
         )

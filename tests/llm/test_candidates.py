@@ -1,5 +1,7 @@
 """What the licence and vector searches leave out before they compare anything."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from railpulse.llm import licences, nearest
@@ -27,3 +29,13 @@ def test_blocks_are_copied_only_to_batches_that_visit_them(spark):
     visited = spark.createDataFrame([(1, 2, 0, 5), (2, 2, 0, 5), (3, 2, 0, 6), (4, 3, 1, 5), (5, 9, 0, 5)], "query_id long, ring int, part int, batch int")
     copies = nearest.copies_for_batches(blocks, visited).groupBy("ring", "part", "batch").count().collect()
     assert sorted(map(tuple, copies)) == [(2, 0, 5, 20), (2, 0, 6, 20), (3, 1, 5, 20)]
+
+
+def test_queries_are_paired_with_their_blocks_a_few_at_a_time():
+    """A hundred queries that each visit all 40 blocks give 4,000 rows, but never more than 200 at once."""
+    index = nearest.PivotIndex(np.zeros((1, 2)), longest=1.0)
+    index.build_rings({(0, step): 10 for step in range(40)}, block_rows=10)
+    queries = pd.DataFrame({"query_id": range(100), "query": [np.ones(2).tobytes()] * 100, "batch": 0, "least": -np.inf})
+    found = list(index.visits(iter([queries]), most_rows=200))
+    assert max(map(len, found)) == 200
+    assert pd.concat(found).groupby("query_id")["ring"].nunique().tolist() == [40] * 100
