@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.nested import pack_records, unpack_records
 from railpulse.functions.numbers import array_len
 from railpulse.functions.times import (
     hour_of_day,
@@ -42,9 +43,13 @@ def current_timetables(timetable_feed: DataFrame, *wanted: Column | str) -> Data
     """The current version of each timetable id: latest ``issued_on``, then ``updated_at``, then ``uri``.
 
     A late-arriving older issue never wins; identical copies collapse. With ``wanted``, the result holds
-    ``same_as`` and those columns only, computed per document before versions are compared.
+    ``same_as`` and those columns only, computed per document before versions are compared. Whole documents are
+    compressed until then.
     """
-    return latest_by_key(timetable_feed, "same_as", ["issued_on", "updated_at", "uri"], list(wanted))
+    order = ["issued_on", "updated_at", "uri"]
+    if wanted:
+        return latest_by_key(timetable_feed, "same_as", order, list(wanted))
+    return unpack_records(latest_by_key(pack_records(timetable_feed), "same_as", order), timetable_feed.schema)
 
 
 def timetable_latest_issue(timetable_feed: DataFrame) -> DataFrame:
