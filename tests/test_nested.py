@@ -49,3 +49,9 @@ def feed(spark):
 
 def test_current_documents_are_shuffled_packed(feed, capsys):
     assert "_compress(" in plan_of(service.current_timetables(feed), capsys)
+
+
+def test_arrived_documents_are_shuffled_packed_and_unsorted(spark, feed, capsys):
+    log = spark.createDataFrame([], "feed string, uri string, updated_at timestamp, received_at timestamp")
+    plan = plan_of(loads.arrived("timetable", feed, log, None, F.current_timestamp()), capsys)
+    assert "_compress(" in plan and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
