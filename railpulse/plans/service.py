@@ -275,10 +275,9 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
     """For each reissued timetable version, departure times added and removed against the previous version
     (multisets of non-null times; order of versions: issued_on, updated_at, uri).
 
-    Departure times are counted once per ``(version, time)`` and joined to a small link table that names,
-    for every version, the pair(s) it takes part in (as the newer or the older side), so each count is read
-    once. Exact copies of a document are divided out rather than removed up front, which avoids sorting the
-    nested documents. The previous version of each version is found with
+    Each document's times travel as one text to the pair(s) of versions that it takes part in, as the newer or the older
+    side, and are counted there. Exact copies of a document are divided out rather than removed up front, which avoids
+    sorting the nested documents. The previous version of each version is found with
     :func:`railpulse.operators.sequence.neighbour_in_key`, so a timetable republished constantly is spread
     over many tasks instead of one window partition.
     """
@@ -302,29 +301,21 @@ def timetable_changes(timetable_feed: DataFrame) -> DataFrame:
             ).alias("l"),
         )
         .select("same_as", "pair", "issued_on", "updated_at", "l.v", "l.newer", "l.copies")
-        .checkpoint()  # narrow; used twice below, so the version ordering runs once
-    )
-    counts = (
-        timetable_feed.select(F.col("uri").alias("v"), F.explode("departures.departure_time").alias("t"))
-        .where(F.col("t").isNotNull())
-        .groupBy("v", "t")
-        .agg(F.count(F.lit(1)).alias("n"))
     )
+    times = timetable_feed.select(F.col("uri").alias("v"), F.to_json("departures.departure_time").alias("times"))
     keys = ["pair", "same_as", "issued_on", "updated_at"]
-    n = (F.col("n") / F.col("copies")).cast("bigint")
-    # Spark sizes an exploded input by its compressed source, far too small, and would broadcast the counts;
-    # a sort-merge join is forced instead (it spills, whatever the sizes). One zero row per link row keeps
-    # versions without any departure time.
-    matched = counts.join(link.hint("merge"), "v").select(*keys, "t", "newer", n.alias("n"))
-    zeros = link.select(*keys, F.lit(None).cast("string").alias("t"), "newer", F.lit(0).cast("bigint").alias("n"))
-    per_time = (
-        matched.unionByName(zeros)
-        .groupBy(*keys, "t")
-        .agg(
-            F.sum(F.when(F.col("newer"), F.col("n")).otherwise(0)).alias("c"),
-            F.sum(F.when(~F.col("newer"), F.col("n")).otherwise(0)).alias("p"),
-        )
-    )
+    # Only the narrow links are held in memory, so documents are not sorted for the join. The number of parts is given
+    # because the times take far more space once they are rows.
+    parts = int(timetable_feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = times.join(link.hint("shuffle_hash"), "v").repartition(parts, "pair")
+    # A version without any departure time keeps a row with a null time.
+    rows = paired.select(*keys, "newer", "copies", F.explode_outer(F.from_json("times", "array<string>")).alias("t"))
+
+    def of_one_copy(side: Column) -> Column:
+        n = F.count_if(side & F.col("t").isNotNull()) / F.max(F.when(side, F.col("copies")))
+        return F.coalesce(n.cast("bigint"), F.lit(0))
+
+    per_time = rows.groupBy(*keys, "t").agg(of_one_copy(F.col("newer")).alias("c"), of_one_copy(~F.col("newer")).alias("p"))
     return per_time.groupBy(*keys).agg(
         F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).cast("bigint").alias("added"),
         F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).cast("bigint").alias("removed"),

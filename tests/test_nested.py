@@ -55,3 +55,7 @@ def test_arrived_documents_are_shuffled_packed_and_unsorted(spark, feed, capsys)
     log = spark.createDataFrame([], "feed string, uri string, updated_at timestamp, received_at timestamp")
     plan = plan_of(loads.arrived("timetable", feed, log, None, F.current_timestamp()), capsys)
     assert "_compress(" in plan and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_departure_times_are_not_shuffled_one_by_one(feed, capsys):
+    assert not re.search(r"hashpartitioning\([^)]*\bt#", plan_of(service.timetable_changes(feed), capsys))
