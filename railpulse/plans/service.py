@@ -237,7 +237,8 @@ def service_by_date(
     """Timetables, stations and departures of each railway on every date from ``first`` to ``last``.
 
     On a date, the latest issue up to then is in force, and runs if its calendar says so. Issues of one day are first
-    reduced to the last of them, so a timetable that is republished all the time has one row a day at most.
+    reduced to the last of them, so a timetable that is republished all the time has one row a day at most. Timetables
+    are brought together by station before they are repeated for each date, so the repeated rows are not shuffled.
     """
     described = ["updated_at", "uri", "station", "railway", "calendar", n_departures().alias("n")]
     issues = timetable_feed.where(F.col("issued_on") <= last).groupBy("same_as", "issued_on").agg(
@@ -247,6 +248,8 @@ def service_by_date(
     held = issues.select(
         "issue.*", F.greatest("issued_on", F.lit(first)).alias("since"), F.coalesce(F.date_sub(following, 1), F.lit(last)).alias("until")
     ).where("since <= until")
+    parts = int(timetable_feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = held.repartition(parts, "railway", "station")
     dates = F.filter(F.sequence("since", "until"), lambda d: runs_on(F.col("calendar"), d, holidays))
     running = held.select("railway", "station", "n", F.explode(dates).alias("service_date"))
     per_station = running.groupBy("service_date", "railway", "station").agg(F.count("*").alias("timetables"), F.sum("n").alias("n"))

@@ -57,5 +57,9 @@ def test_arrived_documents_are_shuffled_packed_and_unsorted(spark, feed, capsys)
     assert "_compress(" in plan and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_services_are_not_shuffled_for_each_date_and_station(feed, capsys):
+    assert not re.search(r"hashpartitioning\(service_date#\d+, railway#\d+, station#", plan_of(service.service_by_date(feed), capsys))
+
+
 def test_departure_times_are_not_shuffled_one_by_one(feed, capsys):
     assert not re.search(r"hashpartitioning\([^)]*\bt#", plan_of(service.timetable_changes(feed), capsys))
