@@ -72,13 +72,11 @@ def maintain_latest_timetables(
 ):
     """Keep the current version of every timetable id in ``table`` (schema of the timetable feed).
 
-    Each micro-batch is reduced to its newest version per id and merged with the stored versions by the
-    same rule, so an older issue arriving late never replaces a newer one and a replayed batch is a no-op.
+    Each micro-batch is merged with the stored versions, and the newest version per id is kept, so an older issue arriving late never replaces a newer one and a replayed batch is a no-op.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = current_timetables(batch)
-        table.commit(current_timetables(table.current().unionByName(newest)))
+        table.commit(current_timetables(table.current().unionByName(batch)))
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     query = writer.trigger(availableNow=True).start() if until_caught_up else writer.start()
