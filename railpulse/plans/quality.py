@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railpulse.functions.nested import mark
 from railpulse.functions.numbers import array_len
 from railpulse.functions.text import trim_space
 from railpulse.functions.times import is_valid_time
@@ -280,8 +281,13 @@ def feed_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_summary(name: str, df: DataFrame) -> DataFrame:
-    """Row count, distinct rows, exact copies, ids carried by several differing rows, extra versions."""
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Row count, distinct rows, exact copies, ids carried by several differing rows, extra versions.
+
+    Lists are compared by a hash of their whole content, so documents are not shuffled.
+    """
+    distinct_rows = df.select(*[mark(df, c).alias(c) for c in df.columns]).groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     per_uri = distinct_rows.groupBy("uri").agg(F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"))
     s = per_uri.agg(
         F.sum("rows").alias("row_count"),
