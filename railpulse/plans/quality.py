@@ -252,12 +252,12 @@ def split_departures(timetable_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Profiling and integrity.
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Per top-level column: row count, nulls and exact distinct non-null values (arrays and structs
-    compare element by element)."""
+    compare element by element, by a hash of their whole content)."""
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
+        aggs.append(F.count_distinct(mark(df, c)).alias(f"_d{i}"))
     stats = df.agg(*aggs)
     entries = ", ".join(f"'{c}', _nn{i}, _d{i}" for i, c in enumerate(cols))
     return stats.selectExpr(

@@ -47,6 +47,11 @@ def feed(spark):
     return spark.createDataFrame([], schemas.RAW["timetable_feed"])
 
 
+@pytest.mark.parametrize("report", [quality.duplicate_summary, quality.profile_table])
+def test_documents_are_compared_by_their_marks(feed, report, capsys):
+    assert "sha2(" in plan_of(report("timetable_feed", feed), capsys)
+
+
 def test_current_documents_are_shuffled_packed(feed, capsys):
     assert "_compress(" in plan_of(service.current_timetables(feed), capsys)
 
