@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railpulse.functions.nested import pack_records, unpack_records
 from railpulse.operators.latest import latest_by_key
 from railpulse.operators.running import exact_quantiles, running_max
 from railpulse.plans.ridership import figure_of_year
@@ -149,8 +150,10 @@ def withdraw_files(feeds: dict[str, DataFrame], delivery_log: DataFrame, files:
     reports = []
     for feed, rows in feeds.items():
         withdrawn = gone.where(F.col("feed") == feed).select(*key)
-        staying = rows.join(withdrawn, key, "left_anti").select(*rows.columns)
-        latest_by_key(staying, "same_as", CURRENT_BY[feed]).write.mode("overwrite").parquet(f"{store_dir}/{feed}")
+        # Only the keys are held in memory for the join, and documents are compressed, so they are shuffled in little space.
+        staying = pack_records(rows).join(withdrawn.hint("shuffle_hash"), key, "left_anti").select(*rows.columns)
+        current = unpack_records(latest_by_key(staying, "same_as", CURRENT_BY[feed]), rows.schema)
+        current.write.mode("overwrite").parquet(f"{store_dir}/{feed}")
         restored = spark.read.schema(rows.schema).parquet(f"{store_dir}/{feed}").select(
             "same_as", F.col("uri").alias("restored_uri"), F.col("updated_at").alias("restored_updated_at")
         )
