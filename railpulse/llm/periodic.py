@@ -10,7 +10,7 @@ suffices, however often single words recur, and the time is that of a few sorts
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.text import text_udf
+from railpulse.llm.text import text_udf, with_id
 
 LEAST_WORDS, LEAST_PERIODS = 6, 4
 
@@ -78,8 +78,10 @@ def find_runs(words: list) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _describe(texts: list[str | None], joined: bool) -> Iterator[tuple]:
+def _describe(texts: list, joined: bool, edit: Callable[[str, str], str] | None) -> Iterator[tuple]:
     for text in texts:
+        if edit:
+            text = text[1] and edit(*text)
         words = (text or "").encode().split()
         runs = find_runs(words)
         kept = b" ".join(words).decode() if joined else None
@@ -92,15 +94,20 @@ def _describe(texts: list[str | None], joined: bool) -> Iterator[tuple]:
         yield len(words), [r[0] for r in runs], [r[1] for r in runs], [r[2] for r in runs], kept
 
 
-def periodic_runs(docs: DataFrame, text_col: str = "text", into: str = "periodic", collapse: bool = True) -> DataFrame:
+def periodic_runs(
+    docs: DataFrame, text_col: str = "text", into: str = "periodic", collapse: bool = True,
+    edit: Callable[[str, str], str] | None = None, id_col: str = "doc_id",
+) -> DataFrame:
     """Add struct ``into``: ``n_words``, ``runs`` (start, length and period in words, by start) and ``collapsed``.
 
     Words are separated by ASCII white space. ``collapsed`` is the text with each run cut to its first period and
     words joined by one space, or null without ``collapse``. Null, empty and blank texts have no words and no runs,
     and collapse to an empty text. All other columns and rows stay; a column named ``into`` is replaced.
+    ``edit`` makes the text to search of a row's id, as text, and its text; it runs in the same step, so that whole
+    texts are handed to Python once only.
     """
     fields = "n_words long, start array<long>, length array<long>, period array<long>, collapsed string"
-    found = text_udf(fields, partial(_describe, joined=collapse))(F.col(text_col))
+    found = text_udf(fields, partial(_describe, joined=collapse, edit=edit))(with_id(id_col, text_col) if edit else F.col(text_col))
     # The struct goes through an array of one element, so that the Python function is called once.
     shaped = lambda f: F.struct(
         f["n_words"].alias("n_words"),

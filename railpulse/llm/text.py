@@ -15,6 +15,7 @@ def text_udf(schema: str, describe: Callable[[list], Iterable[tuple]]) -> Callab
 
     ``describe`` gets one batch of texts (``None`` where null) and gives one tuple per text, in order. All
     other columns of the row stay in the JVM, so ids keep their exact type and may be null or repeated.
+    Given a column of structs instead, ``describe`` gets a tuple per row.
     """
     names = [field.split()[0] for field in schema.split(",")]
 
@@ -23,7 +24,8 @@ def text_udf(schema: str, describe: Callable[[list], Iterable[tuple]]) -> Callab
         for texts in batches:
             gc.disable()  # the rows hold no cycles, and scanning kept words again and again takes long
             try:
-                rows = list(describe(texts.tolist()))
+                given = texts.tolist() if isinstance(texts, pd.Series) else list(texts.itertuples(index=False, name=None))
+                rows = list(describe(given))
             finally:
                 gc.enable()
             yield pd.DataFrame(rows, columns=names)
@@ -31,6 +33,11 @@ def text_udf(schema: str, describe: Callable[[list], Iterable[tuple]]) -> Callab
     return run
 
 
+def with_id(id_col: str, text_col: str) -> Column:
+    """A struct of a row's id as text, empty where null, and its text: what functions that edit texts take."""
+    return F.struct(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("id"), F.col(text_col).alias("text"))
+
+
 def fold(id_col: str, folds: int) -> Column:
     """Stable fold of a row: crc32 of its id as text, modulo ``folds``; null ids fall in fold 0."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(0))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,17 +18,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.llm.text import with_id
 from railpulse.session import ensure_checkpoint_dir
 
 LETTERS = "A-Za-zÀ-ÿ"
 _U = np.uint64
 
 
-def count_words(docs: DataFrame, least_letters: int = 7, text_col: str = "text", held: int = 200_000) -> DataFrame:
+def count_words(
+    docs: DataFrame, least_letters: int = 7, text_col: str = "text", held: int = 200_000,
+    edit: Callable[[str, str], str] | None = None, id_col: str = "doc_id",
+) -> DataFrame:
     """``word, n`` of all runs of letters that have at least ``least_letters`` of them, with A-Z lower-cased.
 
     Each task adds up its counts before they are shuffled, and hands them on whenever it holds about ``held`` words.
-    Null and empty texts have none.
+    Null and empty texts have none. ``edit`` makes the text to count of a row's id, as text, and its text; it runs in the
+    same step, so that whole texts are handed to Python once only.
     """
     runs = re.compile(f"[{LETTERS}]{{{least_letters},}}")
     names = ["word", "n"]
@@ -36,14 +41,15 @@ def count_words(docs: DataFrame, least_letters: int = 7, text_col: str = "text",
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                found.update(runs.findall(text.as_py().encode().lower().decode()))
+            for row in batch.column(0):
+                text = edit(*row.as_py().values()) if edit else row.as_py()
+                found.update(runs.findall(text.encode().lower().decode()))
                 if len(found) >= held:
                     yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names)
                     found.clear()
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], names)
 
-    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
+    texts = docs.where(F.col(text_col).isNotNull()).select(with_id(id_col, text_col) if edit else F.col(text_col))
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 

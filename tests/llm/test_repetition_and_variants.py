@@ -143,3 +143,16 @@ def test_words_are_counted_over_all_texts(spark):
     texts = ["Station, STATION's éÉtation", "station\nstationx2", None, "", "short ones only", "ÉLÉVATION élévation"]
     found = {r.word: r.n for r in variants.count_words(documents(spark, texts).withColumn("word", F.lit("clash"))).collect()}
     assert found == {"station": 3, "éÉtation": 1, "stationx": 1, "ÉlÉvation": 1, "élévation": 1}
+
+
+def test_edited_texts_are_handed_to_python_once(spark, capsys):
+    """Every Python step buffers whole texts; ids may be null."""
+    docs = spark.createDataFrame([(0, "station again"), (1, "station"), (2, None), (None, "platform")], "doc_id long, text string")
+    words = variants.count_words(docs, edit=lambda i, text: f"{text}{'abcdefg' if i == '1' else ''}")
+    runs = periodic.periodic_runs(docs, edit=lambda i, text: " ".join([text] * 6) if i == "1" else text)
+    for df in (words, runs):
+        df.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
+    assert {r.word: r.n for r in words.collect()} == {"station": 1, "stationabcdefg": 1, "platform": 1}
+    assert [len(r.periodic.runs) for r in runs.collect()] == [0, 1, 0, 0]
