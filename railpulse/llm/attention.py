@@ -1,150 +1,182 @@
-"""Probability of texts under a small causal self-attention model over subword ids.
+"""Probability of texts under a causal attention model over subword ids, learned from all training texts.
 
-The model predicts the class of the next id from the ids before it, and the id from its class by smoothed
-counts. Classes gather ids that keep the same company. One attention head looks back over a window; windows
-overlap, and each id is scored in the one window that shows it the most context, so every id counts once and
-a text of any length takes bounded memory.
+Each of the last ids votes for the next one: the last id by how often every id followed it, those further back by how
+often every class of ids stood at that distance. Classes gather ids that keep the same company. Attention deals out the
+weight of the votes from the nearest id to the farthest. Each id keeps a share of the weight that is left; the share
+depends on the id, its distance and the class of the last id. The frequencies of the classes get what remains, so
+probabilities add up to one.
 
-Ids and their neighbours are counted over all training texts; input symbols, classes and the probabilities
-within them come from these counts. Only the gradient steps run on the driver, in numpy over a sample of texts
-that grows with the square root of their number; scoring runs in Arrow batches.
+Votes are counted and shares fitted (by expectation maximization) in tasks over all texts, and only tables of a fixed
+size reach the driver. When shares are fitted, an id pair does not count itself among those seen, so that rare pairs
+aren't trusted too much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.llm.packing import byte_level_encoder
-from railpulse.llm.text import sample_rows
 
-WINDOW, FRESH = 32, 24
-_UP_TO_NOW = np.tril(np.ones((WINDOW, WINDOW), np.float32))
-_DISTANCE = np.maximum(0, np.arange(WINDOW)[:, None] - np.arange(WINDOW))
+#: Number of earlier ids that vote.
+DEPTH = 8
 
 
-def ids_of(encode, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """All ids with an end id before each text and after the last, and each text's number of ids to predict."""
-    parts = [np.frombuffer(encode(t or ""), np.uint32) for t in texts]
-    counts = np.array([len(p) + 1 for p in parts], np.int64)
-    flat = np.full(counts.sum() + 1, end_id, np.int64)
-    at = 1
-    for part in parts:
-        flat[at : at + len(part)] = part
-        at += len(part) + 1
-    return flat, counts
+def encode_column(text: Column, tokenizer_json: str, n_ids: int) -> Column:
+    """Ids of a text column as packed integers of the smallest type that holds ``n_ids``; none for null."""
+    kind = np.min_scalar_type(n_ids)
 
+    @F.pandas_udf("binary")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = byte_level_encoder(tokenizer_json)
+        for texts in batches:
+            yield pd.Series([np.frombuffer(encode(t or ""), np.uint32).astype(kind).tobytes() for t in texts], dtype=object)
 
-def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First input of every window, number of inputs left there, and whether its text begins in it."""
-    per_text = 1 + np.maximum(0, -(-(counts - WINDOW) // FRESH))
-    text = np.repeat(np.arange(len(counts)), per_text)
-    step = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    starts = (np.cumsum(counts) - counts)[text] + step * FRESH
-    return starts, counts[text] - step * FRESH, step == 0
+    return run(text)
+
+
+def lined_up(texts: list[bytes], end_id: int, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all texts in one array, the place of each text's first id in it, and the number of ids with the end.
+
+    An end id stands before and after each text. ``n_ids`` fills the gaps, so that no text looks back into another.
+    """
+    kind = np.min_scalar_type(n_ids)
+    gap, end = np.full(DEPTH, n_ids, kind).tobytes(), np.array([end_id], kind).tobytes()
+    flat = np.frombuffer(gap + end + (end + gap + end).join(texts) + end, kind)
+    counts = np.array([len(t) // kind.itemsize + 1 for t in texts], np.int64)
+    return flat, np.cumsum(counts + DEPTH + 1) - counts, counts
 
 
 @dataclass
 class AttentionModel:
     end_id: int
-    #: For every id its input symbol, its class, and the log10 probability of the id within the class.
+    #: For every id its symbol, its class, and the log10 probability of the id within the class.
     symbol: np.ndarray
     of_class: np.ndarray
     within: np.ndarray
-    #: query, key, value and residual of each symbol; distance bias; mixing, output weights and output bias
-    weights: list[np.ndarray]
-
-    def attend(self, x: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Hidden state at each position of windows of input symbols ``x``."""
-        query, key, value, rest, bias, mix, _, _ = self.weights
-        q, k = np.tanh(query).take(x, axis=0), np.tanh(key).take(x, axis=0)
-        # A last column of ones in the values sums up the attention.
-        v = np.hstack([value, np.ones((len(value), 1), value.dtype)]).take(x, axis=0)
-        # Queries and keys lie within -1 and 1, so scores are small and need no shift before exp.
-        a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
-        a += bias[_DISTANCE]
-        np.exp(a, out=a)
-        a *= _UP_TO_NOW
-        o = a @ v
-        total = o[:, :, -1:]
-        o = o[:, :, :-1] / total
-        return np.tanh(rest.take(x, axis=0) + o @ mix), (q, k, v[:, :, :-1], a, total, o)
-
-    def gradients(self, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-        """Gradients of the mean cross entropy of next classes ``y``."""
-        _, _, _, _, _, mix, out, _ = self.weights
-        h, (q, k, v, a, total, o) = self.attend(x)
-        a = a / total
-        d = np.exp(h @ out + self.weights[7])
-        d /= d.sum(axis=2, keepdims=True)
-        d[np.arange(len(x))[:, None], np.arange(WINDOW), y] -= 1
-        d /= x.size
-        flat = lambda t: t.reshape(-1, t.shape[-1])
-        d_h = (d @ out.T) * (1 - h * h)
-        d_o = d_h @ mix.T
-        d_a = d_o @ v.transpose(0, 2, 1)
-        d_s = a * (d_a - (d_a * a).sum(axis=2, keepdims=True))
-        by_symbol = [(d_s @ k) * (1 - q * q), (d_s.transpose(0, 2, 1) @ q) * (1 - k * k), a.transpose(0, 2, 1) @ d_o, d_h]
-        order = np.argsort(x, axis=None, kind="stable")
-        symbols, starts = np.unique(x.ravel()[order], return_index=True)
-        found = [np.zeros_like(w) for w in self.weights]
-        for table, part in zip(found, by_symbol):
-            table[symbols] = np.add.reduceat(flat(part)[order], starts)
-        found[4][:] = np.bincount(_DISTANCE.ravel(), (d_s.sum(axis=0) * _UP_TO_NOW).ravel(), WINDOW)
-        found[5][:], found[6][:], found[7][:] = flat(o).T @ flat(d_h), flat(h).T @ flat(d), flat(d).sum(axis=0)
-        return found
-
-    def log10_probability(self, flat: np.ndarray, counts: np.ndarray, batch: int = 256) -> np.ndarray:
+    #: Frequency of each class.
+    classes: np.ndarray
+    #: By symbol and next symbol: probability of the next symbol, over that within its class.
+    following: np.ndarray
+    #: By distance, symbol and class: probability of the class at that distance after the symbol.
+    votes: np.ndarray
+    #: By distance, class of the last id and symbol: share of the weight left that the symbol keeps.
+    shares: np.ndarray
+
+    def __post_init__(self) -> None:
+        # Gaps have a symbol and a class of their own.
+        self._symbol = np.append(self.symbol, len(self.following) - 1)
+        self._class = np.append(self.of_class, len(self.classes) - 1)
+        self._within = np.append(self.within, 0).astype(np.float32)
+
+    def named(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols and classes of ids and gaps."""
+        return self._symbol.take(flat), self._class.take(flat)
+
+    def weigh(self, x: np.ndarray, c: np.ndarray, following: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """For the ids from place ``DEPTH`` on: weighted votes, that of the frequencies last, and places of the shares."""
+        following, classes, symbols = following.ravel(), len(self.classes), len(self.following)
+        y, query, left = c[DEPTH:], c[DEPTH - 1 : -1] * symbols, np.float32(1)
+        found, places = [], []
+        for back in range(DEPTH):
+            seen = x[DEPTH - 1 - back : len(x) - 1 - back]
+            place = query + seen
+            share = self.shares[back].take(place)
+            vote = self.votes[back - 1].take(seen * classes + y) if back else following.take(seen * symbols + x[DEPTH:])
+            share *= left
+            left = left - share
+            vote *= share
+            found.append(vote)
+            places.append(place)
+        return [*found, left * self.classes.take(y)], places
+
+    def log10_probability(self, texts: list[bytes], size: int = 32_768) -> np.ndarray:
         """Log10 probability of each text's ids, its end included."""
-        starts, left, first = windows_of(counts)
-        text = np.repeat(np.arange(len(counts)), 1 + np.maximum(0, -(-(counts - WINDOW) // FRESH)))
-        total, place = np.zeros(len(counts)), np.arange(WINDOW)
-        symbols, ones = self.symbol[flat], np.ones(len(self.weights[7]), np.float32)
-        for at in range(0, len(starts), batch):
-            part = slice(at, at + batch)
-            where = np.minimum(starts[part, None] + place, len(flat) - 2)
-            h, _ = self.attend(symbols[where])
-            scored = (place < left[part, None]) & (first[part, None] | (place >= WINDOW - FRESH))
-            wanted = flat[where[scored] + 1]
-            z = h[scored] @ self.weights[6]
-            z += self.weights[7]
-            chosen = z[np.arange(len(wanted)), self.of_class[wanted]]
-            logs = (chosen - np.log(np.exp(z, out=z) @ ones)) / np.log(10) + self.within[wanted]
-            total += np.bincount(np.broadcast_to(text[part, None], scored.shape)[scored], logs, len(counts))
-        return total
-
-
-def count_pairs(texts: DataFrame, tokenizer_json: str, end_id: int, held: int = 4_000_000) -> DataFrame:
-    """``previous, next, n`` of all neighbouring ids in the column ``text``, with an end id around each text.
+        flat, first, counts = lined_up(texts, self.end_id, len(self.symbol))
+        logs = np.zeros(len(flat) + 1)
+        for at in range(DEPTH, len(flat), size):
+            part = flat[at - DEPTH : at + size]
+            total = sum(self.weigh(*self.named(part), self.following)[0])
+            logs[at : at + size][: len(total)] = np.log10(np.maximum(total, 1e-30)) + self._within.take(part[DEPTH:])
+        return np.add.reduceat(logs, np.stack([first, first + counts], axis=1).ravel())[::2]
+
+    def scores(self, texts: list[bytes]) -> Iterator[float]:
+        """Log10 probability of each text, a bounded number of ids at a time."""
+        first, size = 0, 0
+        for last, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= 1_000_000 or last == len(texts):
+                yield from self.log10_probability(texts[first:last]).tolist()
+                first, size = last, 0
+
+
+def count_pairs(ids: DataFrame, end_id: int, n_ids: int, held: int = 4_000_000) -> DataFrame:
+    """``previous, next, n`` of all neighbouring ids in the column ``ids``, with an end id around each text.
 
     Each task adds up about ``held`` pairs at a time, and all of its own before anything is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, found, size = byte_level_encoder(tokenizer_json), [], 0
+        found, size = [], 0
 
         def added_up() -> pa.RecordBatch:
             pairs, n = np.unique(np.concatenate(found), return_counts=True)
-            columns = [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32), n.astype(np.int64)]
+            columns = [(pairs // n_ids).astype(np.int32), (pairs % n_ids).astype(np.int32), n.astype(np.int64)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["previous", "next", "n"])
 
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                flat, _ = ids_of(encode, batch.column(0)[at : at + 256].to_pylist(), end_id)
-                found.append(flat[:-1] << 32 | flat[1:])
-                size += len(flat)
-                if size >= held:
-                    yield added_up()
-                    found, size = [], 0
+        for flat in _lines(batches, end_id, n_ids):
+            inside = (flat[:-1] < n_ids) & (flat[1:] < n_ids)
+            found.append(flat[:-1][inside].astype(np.int64) * n_ids + flat[1:][inside])
+            size += len(flat)
+            if size >= held:
+                yield added_up()
+                found, size = [], 0
         if found:
             yield added_up()
 
-    return texts.select("text").mapInArrow(run, "previous int, next int, n long").groupBy("previous", "next").agg(F.sum("n").alias("n"))
+    return ids.select("ids").mapInArrow(run, "previous int, next int, n long").groupBy("previous", "next").agg(F.sum("n").alias("n"))
+
+
+def _lines(batches: Iterator[pa.RecordBatch], end_id: int, n_ids: int, texts: int = 500) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, texts):
+            yield lined_up(batch.column(0)[at : at + texts].to_pylist(), end_id, n_ids)[0]
+
+
+def added_up(ids: DataFrame, end_id: int, n_ids: int, count: Callable[[np.ndarray], Iterator[np.ndarray]], size: int) -> np.ndarray:
+    """Sums over the ids of all texts of what ``count`` gives, arrays with ``size`` numbers in all.
+
+    Parts of the sums are added up in tasks.
+    """
+    part = 16_384
+    rows = lambda numbers, values: pa.table({"part": pa.array(numbers, pa.int32()), "sums": pa.array(values, pa.binary())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for flat in _lines(batches, end_id, n_ids):
+            for at in range(DEPTH, len(flat), 1_000_000):
+                first = 0
+                for found in count(flat[at - DEPTH : at + 1_000_000]):
+                    total[first : first + len(found)] += found
+                    first += len(found)
+        pieces = [total[at : at + part].astype(np.float32) for at in range(0, size, part)]
+        some = [i for i, piece in enumerate(pieces) if piece.any()]
+        yield from rows(some, [pieces[i].tobytes() for i in some]).to_batches()
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(b.as_py(), np.float32).astype(float) for b in table["sums"])
+        return rows([table["part"][0].as_py()], [total.astype(np.float32).tobytes()])
+
+    schema, total = "part int, sums binary", np.zeros(size)
+    for row in ids.select("ids").mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect():
+        total[row["part"] * part :][:part] = np.frombuffer(row["sums"], np.float32)
+    return total
 
 
 def _company(before: np.ndarray, after: np.ndarray, classes: int) -> np.ndarray:
@@ -160,89 +192,92 @@ def _company(before: np.ndarray, after: np.ndarray, classes: int) -> np.ndarray:
     return nearest
 
 
-def _neighbours(pairs: DataFrame, own: np.ndarray, contexts: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the ids ``own`` has each of the first ``contexts`` of them before it, and after it."""
-    contexts = min(contexts, len(own))
+def _neighbours(pairs: DataFrame, own: np.ndarray) -> np.ndarray:
+    """How often each symbol follows each other; ids that are not in ``own`` share the last symbol."""
     symbols = pairs.sparkSession.createDataFrame([(int(x), i) for i, x in enumerate(own)], "id int, symbol int")
     side = lambda name: F.broadcast(symbols.select(F.col("id").alias(name), F.col("symbol").alias(f"{name}_symbol")))
-    near = pairs.join(side("previous"), "previous").join(side("next"), "next")
-    near = near.where(F.least("previous_symbol", "next_symbol") < contexts).select("previous_symbol", "next_symbol", "n").toArrow()
-    a, b, n = (near[c].to_numpy() for c in near.column_names)
-    before, after = np.zeros((len(own), contexts)), np.zeros((len(own), contexts))
-    before[b[a < contexts], a[a < contexts]] = n[a < contexts]
-    after[a[b < contexts], b[b < contexts]] = n[b < contexts]
-    return before, after
-
-
-def train(model: AttentionModel, flat: np.ndarray, steps: int, batch: int = 64) -> None:
-    """Fit the weights to the ids of some texts (see ``ids_of``). Equal input gives equal weights."""
-    rng, weights = np.random.default_rng(1), model.weights
-    if len(flat) <= WINDOW:
-        return
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, steps + 1):
-        where = rng.integers(0, len(flat) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        rate = 0.02 * (1 - step / (steps + 1))
-        found = model.gradients(model.symbol[flat[where]], model.of_class[flat[where + 1]])
-        for w, m, v, g in zip(weights, mean, square, found):
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            w -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-
-
-def untrained(pairs: DataFrame, end_id: int, n_ids: int, width: int = 16, classes: int = 63) -> AttentionModel:
-    """A model with symbols, classes and probabilities within classes by the counts ``pairs``, and random weights."""
+    near = pairs.join(side("previous"), "previous", "left").join(side("next"), "next", "left")
+    of = [F.coalesce(f"{name}_symbol", F.lit(len(own))).alias(name) for name in ("previous", "next")]
+    found = near.groupBy(*of).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((len(own) + 1, len(own) + 1))
+    counts[found["previous"].to_numpy(), found["next"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _share_out(counts: np.ndarray, prior: np.ndarray, weight: float) -> np.ndarray:
+    """Probabilities along the last axis, with ``weight`` counts dealt by ``prior``."""
+    return (counts + weight * prior) / (counts.sum(axis=-1, keepdims=True) + weight)
+
+
+def fit_to_ids(ids: DataFrame, end_id: int, n_ids: int, work_path: str, frequent: int = 2000, rounds: int = 1) -> AttentionModel:
+    """Learn from all rows of the column ``ids`` (see ``encode_column``).
+
+    The ``frequent`` most frequent ids have a symbol of their own, all others share one. Counts of neighbours are stored
+    below ``work_path``, which must be a new folder that all executors share.
+    """
+    count_pairs(ids, end_id, n_ids).write.parquet(f"{work_path}/pairs")
+    pairs = ids.sparkSession.read.parquet(f"{work_path}/pairs")
     seen = np.zeros(n_ids, np.int64)
     for row in pairs.groupBy("next").agg(F.sum("n").alias("n")).collect():
         seen[row["next"]] = row["n"]
-    own = np.argsort(-seen, kind="stable")[:2000]
+    own = np.argsort(-seen, kind="stable")[:frequent]
     own = own[seen[own] > 0]
-    # Ids that are not frequent share the last symbol and the last class.
     symbol = np.full(n_ids, len(own), np.int64)
     symbol[own] = np.arange(len(own))
-    classes = min(classes, len(own))
-    of_symbol = np.full(len(own) + 1, classes)
+    after = _neighbours(pairs, own)
+    n_classes = min(63, len(own))
+    of_symbol = np.full(len(own) + 1, n_classes)
     if len(own):
-        of_symbol[:-1] = _company(*_neighbours(pairs, own), classes)
-    of_class = of_symbol[symbol]
-    smoothed = seen + 0.1
-    within = np.log10(smoothed / np.bincount(of_class, smoothed)[of_class])
-    rng = np.random.default_rng(0)
-    small = lambda *shape: rng.normal(0, 0.2, shape).astype(np.float32)
-    n = len(own) + 1
-    start = np.log(np.bincount(of_class, seen, classes + 1) + 1)
-    weights = [small(n, width), small(n, width), small(n, width), small(n, width), np.zeros(WINDOW, np.float32)]
-    weights += [small(width, width), small(width, classes + 1), (start - start.mean()).astype(np.float32)]
-    return AttentionModel(end_id, symbol, of_class, within, weights)
+        of_symbol[:-1] = _company(after.T[:-1, : min(400, len(own))], after[:-1, : min(400, len(own))], n_classes)
+    of_class, smoothed = of_symbol[symbol], seen + 0.1
+    in_class = np.bincount(of_class, smoothed, n_classes + 1)
+    within = smoothed / in_class[of_class]
+
+    # Tables have one more symbol and class, for gaps; nothing votes for these.
+    symbols, classes = len(own) + 2, n_classes + 2
+    alone = np.append(within[own], 1)
+    prior = np.bincount(symbol, smoothed) / smoothed.sum()
+    padded = lambda table: np.pad(table, [(0, 0)] * (table.ndim - 2) + [(0, 1), (0, 1)]).astype(np.float32)
+    frequency = np.append(in_class / in_class.sum(), 0).astype(np.float32)
+    others = _share_out(np.maximum(after - 1, 0), prior, 0.01) / alone
+    model = AttentionModel(
+        end_id, symbol, of_class, np.log10(within), frequency, padded(_share_out(after, prior, 0.01) / alone),
+        np.zeros((DEPTH - 1, symbols, classes), np.float32), np.full((DEPTH, classes, symbols), 0.25, np.float32),
+    )
+    model.shares[0] = 0.85
+    model.shares[:, :, -1] = 0
+
+    def count_votes(flat: np.ndarray) -> Iterator[np.ndarray]:
+        x, c = model.named(flat)
+        for back in range(1, DEPTH):
+            yield np.bincount(x[DEPTH - 1 - back : len(x) - 1 - back] * classes + c[DEPTH:], minlength=symbols * classes)
+
+    votes = added_up(ids, end_id, n_ids, count_votes, model.votes.size).reshape(model.votes.shape)
+    model.votes = padded(_share_out(votes[:, :-1, :-1], frequency[:-1], 1))
+    others = padded(others)
+
+    def count_shares(flat: np.ndarray) -> Iterator[np.ndarray]:
+        """How much each share kept of the weight that reached it, given the ids that came."""
+        parts, places = model.weigh(*model.named(flat), others)
+        total = sum(parts)
+        reached, total = total, np.maximum(total, 1e-30)
+        for part, place in zip(parts, places):
+            yield np.bincount(place, part / total, classes * symbols)
+            yield np.bincount(place, reached / total, classes * symbols)
+            reached = np.maximum(reached - part, 0)
+
+    for _ in range(rounds):
+        kept, reached = np.moveaxis(added_up(ids, end_id, n_ids, count_shares, 2 * model.shares.size).reshape(DEPTH, 2, classes, symbols), 1, 0)
+        usual = kept.sum(axis=(1, 2), keepdims=True) / np.maximum(1, reached.sum(axis=(1, 2), keepdims=True))
+        model.shares = np.minimum((kept + 5 * usual) / (reached + 5), 0.99).astype(np.float32)
+        model.shares[:, :, -1] = 0
+    return model
 
 
 def fit_attention_model(
-    docs: DataFrame, tokenizer_json: str, end_id: int, n_ids: int, work_path: str, least_docs: int = 1_200,
-    id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, tokenizer_json: str, end_id: int, n_ids: int, work_path: str, text_col: str = "text"
 ) -> AttentionModel:
-    """Count the ids of all texts, and train on a sample drawn by hash. Null texts take no part.
-
-    The sample has four times the square root of the number of texts, but ``least_docs`` at least, and the steps
-    grow with it. Counts are stored below ``work_path``, which must be a new folder that all executors share.
-    """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    count_pairs(texts, tokenizer_json, end_id).write.parquet(f"{work_path}/pairs")
-    pairs = docs.sparkSession.read.parquet(f"{work_path}/pairs")
-    model = untrained(pairs, end_id, n_ids)
-    ends = pairs.where(F.col("next") == end_id).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    sample_docs = max(least_docs, int(4 * ends**0.5))
-    drawn = sorted(r["text"] for r in sample_rows(texts, "id", sample_docs).select("text").collect())
-    train(model, ids_of(byte_level_encoder(tokenizer_json), drawn, end_id)[0], steps=300 * sample_docs // least_docs)
-    return model
-
-
-def score(model: AttentionModel, tokenizer_json: str, texts: list[str | None]) -> Iterator[float]:
-    """Log10 probability of each text, a bounded number of characters at a time."""
-    encode, first = byte_level_encoder(tokenizer_json), 0
-    while first < len(texts):
-        last, size = first, 0
-        while last < len(texts) and size < 1_000_000:
-            size += len(texts[last] or "")
-            last += 1
-        yield from model.log10_probability(*ids_of(encode, texts[first:last], model.end_id)).tolist()
-        first = last
+    """Learn from all texts; null texts take no part. Ids and counts are stored below ``work_path`` (see ``fit_to_ids``)."""
+    texts = docs.where(F.col(text_col).isNotNull())
+    texts.select(encode_column(F.col(text_col), tokenizer_json, n_ids).alias("ids")).write.parquet(f"{work_path}/ids")
+    return fit_to_ids(docs.sparkSession.read.parquet(f"{work_path}/ids"), end_id, n_ids, work_path)

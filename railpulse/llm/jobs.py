@@ -118,12 +118,14 @@ def scan_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log10 likelihood of every document under word frequencies and an attention model of four fifths of them."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
-    training = docs.where(fold("doc_id", 5) != 1)
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
     path = work_dir(spark, "likelihood")
-    model = attention.fit_attention_model(training, tokenizer, end_id=50256, n_ids=50257, work_path=path)
-    scored = likelihood.score_texts(docs, training, model, tokenizer, path)
+    docs.withColumn("ids", attention.encode_column(F.col("text"), tokenizer, n_ids=50257)).write.parquet(f"{path}/encoded", compression="zstd")
+    encoded = spark.read.parquet(f"{path}/encoded")
+    training = encoded.where(fold("doc_id", 5) != 1)
+    model = attention.fit_to_ids(training, end_id=50256, n_ids=50257, work_path=path)
+    scored = likelihood.score_texts(encoded, training, model, path)
     return scored.withColumn("held_out", fold("doc_id", 5) == 1)
 
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railpulse.llm.attention import AttentionModel, score
+from railpulse.llm.attention import AttentionModel
 from railpulse.llm.text import text_udf
 
 #: Stands for the end of a text, which counts as a token; no word is empty.
@@ -56,13 +56,13 @@ def frequent_tokens(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, model: AttentionModel, tokenizer_json: str, work_path: str,
-    most_frequent: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, training: DataFrame, model: AttentionModel, work_path: str,
+    most_frequent: int = 1_000_000, id_col: str = "doc_id", text_col: str = "text", ids_col: str = "ids",
 ) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     ``base_score`` is the log10 likelihood under smoothed word frequencies of ``training``, ``score`` that of the
-    attention model. Null and empty texts consist of their end only. Repeated rows are scored one by one.
+    attention model for the text's ids in ``ids_col`` (see ``attention.encode_column``). Null and empty texts consist of their end only. Repeated rows are scored one by one.
     Counts and scores are stored below ``work_path``, which must be a new folder that all executors share.
     """
     spark = docs.sparkSession
@@ -70,12 +70,12 @@ def score_texts(
     counts = spark.read.parquet(f"{work_path}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (distinct + 1)
-    shared = spark.sparkContext.broadcast((*frequent_tokens(counts, most_frequent), model, tokenizer_json))
+    shared = spark.sparkContext.broadcast((*frequent_tokens(counts, most_frequent), model))
 
-    def describe(texts: list[str | None]) -> Iterator[tuple]:
-        tokens, n, attention, tokenizer = shared.value
+    def describe(rows: list[tuple[str | None, bytes]]) -> Iterator[tuple]:
+        tokens, n, attention = shared.value
         logs = np.log10((n + 0.5) / scale)
-        for text, probability in zip(texts, score(attention, tokenizer, texts)):
+        for (text, _), probability in zip(rows, attention.scores([ids for _, ids in rows])):
             own = token_hashes(text)
             at = np.minimum(np.searchsorted(tokens, own), max(0, len(tokens) - 1))
             known = tokens[at] == own if len(tokens) else np.zeros(len(own), bool)
@@ -83,7 +83,7 @@ def score_texts(
 
     found = text_udf("n_tokens long, n_frequent long, frequent double, score double, others array<long>", describe)
     docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), found(F.col(text_col)).alias("s")
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), found(F.struct(text_col, ids_col)).alias("s")
     ).select("row", "doc_id", "s.*").write.parquet(f"{work_path}/scores")
     scored = spark.read.parquet(f"{work_path}/scores")
 

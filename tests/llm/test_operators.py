@@ -291,6 +291,49 @@ def test_attention_model_counts_the_ids_of_all_texts(spark):
     assert set(common[seen[common] > 1]) == set(np.flatnonzero(model.symbol < model.symbol.max()))
 
 
+def encoded_folds(spark, folder):
+    """Ids of the training texts and of the others, as the likelihood query splits them."""
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        ids = attention.encode_column(F.col("text"), f.read(), 50257)
+    docs = jobs.read(spark, folder, "documents").select((F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held"), ids.alias("ids"))
+    return docs.where("not held"), [bytes(r.ids) for r in docs.where("held").collect()]
+
+
+def test_attention_beats_a_bigram_on_other_texts(spark, data_root):
+    training, others = encoded_folds(spark, f"{data_root}/sf0.01")
+    model = attention.fit_to_ids(training, 50256, 50257, work_dir(spark, "test"))
+    with_ends = lambda texts: [np.r_[50256, np.frombuffer(t, np.uint16), 50256].astype(np.int64) for t in texts]
+    pairs_of = lambda texts: np.concatenate([t[:-1] * 50257 + t[1:] for t in with_ends(texts)])
+    pairs, n = np.unique(pairs_of([bytes(r.ids) for r in training.collect()]), return_counts=True)
+    single = np.bincount(pairs % 50257, n, 50257) + 0.1
+    single /= single.sum()
+    before, kinds = np.bincount(pairs // 50257, n, 50257), np.bincount(pairs // 50257, minlength=50257)
+    wanted = pairs_of(others)
+    at = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
+    seen, x, backoff = np.where(pairs[at] == wanted, n[at], 0), wanted // 50257, single[wanted % 50257]
+    bigram = np.where(before[x] > 0, (np.maximum(seen - 0.75, 0) + 0.75 * kinds[x] * backoff) / np.maximum(before[x], 1), backoff)
+    assert sum(model.scores(others)) > np.log10(bigram).sum()
+    # After any ids, the probabilities of all ids add up to one.
+    for ids in ([50256], [50256, *np.frombuffer(others[0], np.uint16)[:3]], [50256, 50000, 7]):
+        rows = np.array([[50257] * attention.DEPTH + [*ids, y] for y in range(50257)])
+        parts, _ = model.weigh(*model.named(rows.ravel()), model.following)
+        last = np.append(np.zeros(attention.DEPTH), sum(parts)).reshape(rows.shape)[:, -1]
+        assert (last * 10**model.within).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_attention_learns_from_every_text(spark):
+    """Made-up texts: one of 5,000 alone shows what follows a word."""
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        ids = attention.encode_column(F.col("text"), f.read(), 50257).alias("ids")
+    texts = [f"word {i % 7} stands here" for i in range(5_000)]
+    ask = [bytes(r.ids) for r in documents(spark, ["zebra crossing"]).select(ids).collect()]
+    found = []
+    for extra in ("zebra crossing", "crossing zebra"):
+        given = documents(spark, [*texts, *[extra] * 3]).select(ids)
+        found += attention.fit_to_ids(given, 50256, 50257, work_dir(spark, "test")).scores(ask)
+    assert found[0] > found[1] + 1
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(400, 8))
